@@ -29,23 +29,6 @@ def decode_records(records: DataFrame, schema: T.StructType, keep: list[str] | N
     return records.select(*keep, *decoded_fields(F.col("value"), schema))
 
 
-def stream_distinct_records(records: DataFrame, max_lateness: str | None,
-                            watermarked: bool = False) -> DataFrame:
-    """Collapse copies of a record in a stream.
-
-    With ``max_lateness`` the collapse keeps state only while the watermark on
-    ``published_at`` is within that delay, so state stays bounded; records
-    later than the watermark are dropped by Spark.  ``None`` means the source
-    never replays (a broker read by offsets) and nothing is collapsed.
-    ``watermarked`` says the stream already carries that watermark.
-    """
-    if max_lateness is None:
-        return records
-    if not watermarked:
-        records = records.withWatermark("published_at", max_lateness)
-    return records.dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
 def _json_string_field(variant: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant")) == F.lit("STRING")
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from topiclens.operators import analytics as A
 from topiclens.operators import insights as I
 from topiclens.operators.lexicon import lexicon_entries
-from topiclens.plans.tables import archived_hits, lexicon
+from topiclens.plans.tables import archived_hits, lexicon, table_path
+from topiclens.schemas import RELEVANCE_REPORT
+from topiclens.session import scratch_dir
 
 THRESHOLD = A.DEFAULT_THRESHOLD
 
@@ -298,3 +300,15 @@ def source_topics_by_topic_share(spark: SparkSession, tables_dir: str) -> DataFr
     """Membership by the share of the topic's own keywords found in the source."""
     entries = lexicon_entries(lexicon(spark, tables_dir)).distinct()
     return I.source_topics_by_topic_share(_summary(spark, tables_dir), entries, THRESHOLD)
+
+
+ANALYTICS_REPORTS_SQL = KEYWORD_RELEVANCE_SQL
+
+
+def analytics_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the analytics job into a scratch folder; return the relevance report it wrote."""
+    from topiclens.plans import jobs
+
+    out = scratch_dir(spark, "reports")
+    jobs.analytics_job(spark, table_path(tables_dir, "hit_archive"), out, THRESHOLD)
+    return jobs.read_report(spark, out, RELEVANCE_REPORT)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topiclens.operators.records import decode_records
 from topiclens.plans.queue_queries import _OBJ, _WORDS_CTE
@@ -19,10 +20,15 @@ from topiclens.schemas import HIT_MESSAGE, HITS_QUEUE, MENTION_MESSAGE, MENTIONS
 from topiclens.session import scratch_dir
 from topiclens.sources.queues import FolderQueues
 from topiclens.streaming import archive, counts, route
+from topiclens.streaming.batches import read_batches, start_batches, write_batch
 
 #: Bound on how long one entry point waits for its streaming run.
 RUN_TIMEOUT_S = 1800
 
+SUBSCRIBED_WORDS = T.StructType([
+    T.StructField("partition_id", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
+    T.StructField("source", T.StringType()), T.StructField("word", T.StringType())])
+
 # --- reference SQL: a finished stream equals the batch result ---------------
 
 _HITS_CTE = _WORDS_CTE + """,
@@ -94,13 +100,15 @@ def _route_into(spark: SparkSession, tables_dir: str, out: str):
 def subscribe_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words queue read as a stream and decoded, one row per record."""
     out = scratch_dir(spark, "subscribe")
-    stream = route._collapse(route.word_stream(spark, exported_queues(tables_dir)),
-                             exported_queues(tables_dir), route.DEFAULT_MAX_LATENESS)
-    q = (stream.select("partition_id", "msg_offset", "source", "word").writeStream.format("parquet")
-         .option("path", f"{out}/words").option("checkpointLocation", f"{out}/checkpoints/words")
-         .trigger(availableNow=True).start())
+    transport = exported_queues(tables_dir)
+    stream = route.word_stream(spark, transport).select("partition_id", "msg_offset", "source", "word")
+
+    def keep(batch, batch_id):
+        write_batch(route.collapse(batch, transport), f"{out}/words", batch_id)
+
+    q = start_batches(stream, keep, f"{out}/checkpoints/words", "subscribe_words", available_now=True)
     route.await_all([q], RUN_TIMEOUT_S)
-    return spark.read.parquet(f"{out}/words")
+    return read_batches(spark, f"{out}/words", SUBSCRIBED_WORDS)
 
 
 def route_word_queue_to_topic_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,14 +139,14 @@ def archive_topic_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the archive job over both topic queues; return the word_topics table."""
     out = scratch_dir(spark, "archive")
     _archive_into(spark, tables_dir, out, (HITS_QUEUE, MENTIONS_QUEUE))
-    return spark.read.schema(HIT_MESSAGE).parquet(f"{out}/base/{HITS_QUEUE}")
+    return read_batches(spark, f"{out}/base/{HITS_QUEUE}", HIT_MESSAGE)
 
 
 def stream_archive_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the file_topic stream to ``BASE/file_topic``; return that table."""
     out = scratch_dir(spark, "archive")
     _archive_into(spark, tables_dir, out, (MENTIONS_QUEUE,))
-    return spark.read.schema(MENTION_MESSAGE).parquet(f"{out}/base/{MENTIONS_QUEUE}")
+    return read_batches(spark, f"{out}/base/{MENTIONS_QUEUE}", MENTION_MESSAGE)
 
 
 def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +154,7 @@ def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "drain")
     archive.drain_queue(spark, exported_queues(tables_dir), HITS_QUEUE, HIT_MESSAGE, f"{out}/{HITS_QUEUE}",
                         f"{out}/checkpoints/{HITS_QUEUE}", timeout_s=RUN_TIMEOUT_S)
-    return spark.read.schema(HIT_MESSAGE).parquet(f"{out}/{HITS_QUEUE}")
+    return read_batches(spark, f"{out}/{HITS_QUEUE}", HIT_MESSAGE)
 
 
 def _rows_per_queue(spark: SparkSession, base: str, queues) -> DataFrame:
@@ -178,7 +186,8 @@ def stream_keyword_occurrences(spark: SparkSession, tables_dir: str) -> DataFram
     q = counts.start_keyword_occurrence_counts(spark, exported_queues(tables_dir), lexicon(spark, tables_dir),
                                                f"{out}/counts", f"{out}/checkpoint", available_now=True)
     route.await_all([q], RUN_TIMEOUT_S)
-    return counts.latest_rows(spark, f"{out}/counts", ["source", "word"], ["nbr_occurrences"])
+    return counts.current_counts(spark, f"{out}/counts", ["source", "word"], "nbr_occurrences",
+                                 counts.OCCURRENCE_PARTIALS)
 
 
 def stream_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +196,8 @@ def stream_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = counts.start_mention_counts(spark, exported_queues(tables_dir), f"{out}/counts",
                                     f"{out}/checkpoint", available_now=True)
     route.await_all([q], RUN_TIMEOUT_S)
-    return counts.latest_rows(spark, f"{out}/counts", ["source", "topic"], ["nbr_mentions"])
+    return counts.current_counts(spark, f"{out}/counts", ["source", "topic"], "nbr_mentions",
+                                 counts.MENTION_PARTIALS)
 
 
 def hourly_topic_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,4 +206,5 @@ def hourly_topic_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = counts.start_hourly_topic_hits(spark, exported_queues(tables_dir), lexicon(spark, tables_dir),
                                        f"{out}/counts", f"{out}/checkpoint", available_now=True)
     route.await_all([q], RUN_TIMEOUT_S)
-    return counts.latest_rows(spark, f"{out}/counts", ["window_start", "topic"], ["nbr_hits"])
+    return counts.current_counts(spark, f"{out}/counts", ["window_start", "topic"], "nbr_hits",
+                                 counts.HOURLY_PARTIALS)

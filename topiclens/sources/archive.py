@@ -23,7 +23,7 @@ def load_hits(spark: SparkSession, path: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], HITS)
     try:
-        return spark.read.schema(HITS).parquet(path)
+        return spark.read.schema(HITS).parquet(path).select(*HITS.fieldNames())
     except Exception as err:  # an existing folder holding no data files yet
         if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], HITS)

@@ -63,6 +63,10 @@ class KafkaQueues:
          .option("kafka.bootstrap.servers", self.bootstrap_servers).option("topic", queue)
          .options(**self.options).save())
 
+    def write_batch_once(self, messages: DataFrame, queue: str, batch_id: int) -> None:
+        """Publish one micro-batch (Kafka writes are at-least-once)."""
+        self.write_batch(messages, queue)
+
     def stream_writer(self, messages: DataFrame, queue: str, checkpoint: str) -> DataStreamWriter:
         return (messages.select("value").writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", self.bootstrap_servers).option("topic", queue)
@@ -87,7 +91,7 @@ class FolderQueues:
         return loc if loc.startswith("/") or "://" in loc else f"{self.root.rstrip('/')}/{loc}"
 
     def read_batch(self, spark: SparkSession, queue: str) -> DataFrame:
-        return spark.read.schema(QUEUE_RECORD).parquet(self.location(queue))
+        return spark.read.schema(QUEUE_RECORD).parquet(self.location(queue)).select(*QUEUE_RECORD.fieldNames())
 
     def read_stream(self, spark: SparkSession, queue: str, starting: str = "earliest") -> DataFrame:
         """Stream the queue from its first record (folders keep no offsets to skip to)."""
@@ -96,7 +100,7 @@ class FolderQueues:
         if status is not None and status.isFile():
             parent, _, name = loc.rpartition("/")
             loc = f"{parent}/{{{name}}}"  # a file source needs a folder or a glob
-        return spark.readStream.schema(QUEUE_RECORD).parquet(loc)
+        return spark.readStream.schema(QUEUE_RECORD).parquet(loc).select(*QUEUE_RECORD.fieldNames())
 
     @staticmethod
     def _batch_records(messages: DataFrame) -> DataFrame:
@@ -112,6 +116,19 @@ class FolderQueues:
     def write_batch(self, messages: DataFrame, queue: str) -> None:
         self._batch_records(messages).write.mode("append").parquet(self.location(queue))
 
+    def write_batch_once(self, messages: DataFrame, queue: str, batch_id: int) -> None:
+        """Write one micro-batch of messages carrying ``partition_id, msg_offset``.
+
+        The record ids of the input are kept, and the batch's folder is
+        overwritten, so a replayed batch does not publish twice.
+        """
+        from topiclens.streaming.batches import write_batch
+
+        records = messages.select(
+            F.col("partition_id").cast("int"), F.col("msg_offset").cast("bigint"),
+            F.col("value").cast("binary"), F.current_timestamp().alias("published_at"))
+        write_batch(records, self.location(queue), batch_id)
+
     def stream_writer(self, messages: DataFrame, queue: str, checkpoint: str) -> DataStreamWriter:
         """Append messages; rows carrying ``partition_id, msg_offset`` keep them as record ids."""
         records = messages.select(

@@ -1,103 +1,94 @@
-"""Running counts over streams.
-
-Counts are kept in Spark's state store and emitted in update mode: each
-micro-batch appends the rows it changed, tagged with the batch id, to a
-Parquet folder.  The current table is the latest row of each key
-(:func:`latest_rows`).  Rewriting a batch after a retry appends identical rows,
-so the read-back stays exact.
+"""Running counts over streams, kept as per-batch partial counts.
+
+Each micro-batch collapses its copies of a record, counts its own rows per
+key and writes those partial counts as its ``batch_id=N`` partition.  The
+current table sums the partials per key (:func:`current_counts`).  No state
+store is involved, so a record counts in its own key (its own hour, for the
+hourly view) however late it arrives, and nothing is held in memory between
+batches.  A periodic batch job can compact the partials by summing them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
 from topiclens.schemas import MENTION_MESSAGE, MENTIONS_QUEUE, WORDS_QUEUE
-from topiclens.streaming.route import DEFAULT_MAX_LATENESS, hit_stream, word_stream
-
-
-def _append_batches(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-    return write
-
-
-def start_update_sink(counts: DataFrame, path: str, checkpoint: str, name: str,
-                      available_now: bool = False) -> StreamingQuery:
-    """Emit an aggregating stream in update mode into ``path``, batch by batch."""
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_append_batches(path))
-              .option("checkpointLocation", checkpoint).queryName(name))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
+from topiclens.streaming.batches import start_batches, summed_partials, write_batch
+from topiclens.streaming.route import collapse, word_stream
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table of an update-mode folder: the latest row of each key."""
-    emitted = spark.read.parquet(path)
-    latest = emitted.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+OCCURRENCE_PARTIALS = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("word", T.StringType()),
+    T.StructField("nbr_occurrences", T.LongType())])
+MENTION_PARTIALS = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("topic", T.StringType()),
+    T.StructField("nbr_mentions", T.LongType())])
+HOURLY_PARTIALS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("topic", T.StringType()),
+    T.StructField("nbr_hits", T.LongType())])
 
 
 def keyword_occurrence_counts(hits: DataFrame) -> DataFrame:
-    """Running hit records per ``(source, word)``."""
+    """Hit records per ``(source, word)``."""
     return hits.groupBy("source", "word").agg(F.count(F.lit(1)).alias("nbr_occurrences"))
 
 
 def mention_counts(mentions: DataFrame) -> DataFrame:
-    """Running mention records per ``(source, topic)``, null keys left out."""
+    """Mention records per ``(source, topic)``, null keys left out."""
     return (mentions.where(F.col("source").isNotNull() & F.col("topic").isNotNull())
             .groupBy("source", "topic").agg(F.count(F.lit(1)).alias("nbr_mentions")))
 
 
 def hourly_topic_counts(hits: DataFrame) -> DataFrame:
-    """Hits per topic and UTC hour of ``published_at``.
+    """Hits per topic and UTC hour of ``published_at``, once per distinct topic of a keyword."""
+    per_topic = hits.select(F.date_trunc("hour", "published_at").alias("window_start"),
+                            F.explode(F.array_distinct("topics")).alias("topic"))
+    return per_topic.groupBy("window_start", "topic").agg(F.count(F.lit(1)).alias("nbr_hits"))
 
-    A hit counts once for every distinct topic of its keyword.  ``hits`` must
-    carry a watermark on ``published_at``: it keeps each hour's count open for
-    the allowed lateness after later records, so late records still land in
-    their own hour while state stays bounded.
-    """
-    per_topic = hits.select("published_at", F.explode(F.array_distinct("topics")).alias("topic"))
-    return (per_topic
-            .groupBy(F.window("published_at", "1 hour").alias("w"), "topic")
-            .agg(F.count(F.lit(1)).alias("nbr_hits"))
-            .select(F.col("w.start").alias("window_start"), "topic", "nbr_hits"))
 
+def _partials(transport, count, folder: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(count(collapse(batch, transport)), folder, batch_id)
+    return write
 
-def start_keyword_occurrence_counts(spark: SparkSession, transport, lexicon: DataFrame, path: str,
+
+def start_keyword_occurrence_counts(spark: SparkSession, transport, lexicon: DataFrame, folder: str,
                                     checkpoint: str, queue: str = WORDS_QUEUE,
-                                    max_lateness: str | None = DEFAULT_MAX_LATENESS,
                                     available_now: bool = False) -> StreamingQuery:
-    """Keep running keyword counts per source from the words stream."""
+    """Keep keyword counts per source from the words stream."""
     index = L.broadcast_if_small(L.keyword_index(lexicon))
-    hits = hit_stream(word_stream(spark, transport, queue, "earliest"), index, transport, max_lateness)
-    return start_update_sink(keyword_occurrence_counts(hits), path, checkpoint,
-                             "keyword_occurrence_counts", available_now)
+    hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
+    return start_batches(hits, _partials(transport, keyword_occurrence_counts, folder), checkpoint,
+                         "keyword_occurrence_counts", available_now)
+
 
+def start_mention_counts(spark: SparkSession, transport, folder: str, checkpoint: str,
+                         queue: str = MENTIONS_QUEUE, available_now: bool = False) -> StreamingQuery:
+    """Keep mention counts per source and topic from the file_topic stream."""
+    records = transport.read_stream(spark, queue, "earliest")
 
-def start_mention_counts(spark: SparkSession, transport, path: str, checkpoint: str,
-                         queue: str = MENTIONS_QUEUE, max_lateness: str | None = DEFAULT_MAX_LATENESS,
-                         available_now: bool = False) -> StreamingQuery:
-    """Keep running mention counts per source and topic from the file_topic stream."""
-    records = R.stream_distinct_records(transport.read_stream(spark, queue, "earliest"),
-                                        max_lateness if transport.replays else None)
-    mentions = R.decode_records(records, MENTION_MESSAGE, keep=[])
-    return start_update_sink(mention_counts(mentions), path, checkpoint, "mention_counts", available_now)
+    def count(batch: DataFrame) -> DataFrame:
+        return mention_counts(R.decode_records(batch, MENTION_MESSAGE, keep=[]))
 
+    return start_batches(records, _partials(transport, count, folder), checkpoint,
+                         "mention_counts", available_now)
 
-def start_hourly_topic_hits(spark: SparkSession, transport, lexicon: DataFrame, path: str,
+
+def start_hourly_topic_hits(spark: SparkSession, transport, lexicon: DataFrame, folder: str,
                             checkpoint: str, queue: str = WORDS_QUEUE,
-                            max_lateness: str = DEFAULT_MAX_LATENESS,
                             available_now: bool = False) -> StreamingQuery:
     """Keep hourly hit counts per topic from the words stream, late records included."""
     index = L.broadcast_if_small(L.keyword_index(lexicon))
-    words = word_stream(spark, transport, queue, "earliest").withWatermark("published_at", max_lateness)
-    tagged = L.tag_keywords(words, index)
-    if transport.replays:
-        tagged = R.stream_distinct_records(tagged, max_lateness, watermarked=True)
-    return start_update_sink(hourly_topic_counts(tagged), path, checkpoint,
-                             "hourly_topic_hits", available_now)
+    hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
+    return start_batches(hits, _partials(transport, hourly_topic_counts, folder), checkpoint,
+                         "hourly_topic_hits", available_now)
+
+
+def current_counts(spark: SparkSession, folder: str, keys: list[str], count: str,
+                   schema: T.StructType) -> DataFrame:
+    """The running totals: partial counts summed per key."""
+    return summed_partials(spark, folder, keys, count, schema)

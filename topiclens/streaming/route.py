@@ -3,7 +3,8 @@
 One definition of the words stream feeds two independent queries, each with
 its own checkpoint next to its output, so either can restart from its own
 saved offsets.  The lexicon is a static table joined to every micro-batch;
-its index is broadcast only after a bounded size check.
+its index is broadcast only after a bounded size check.  Matching runs before
+copies of a record are collapsed, so only hits and mentions are shuffled.
 """
 
 from __future__ import annotations
@@ -15,9 +16,7 @@ from topiclens.functions.messages import encode
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
 from topiclens.schemas import HITS_QUEUE, MENTIONS_QUEUE, WORD_MESSAGE, WORDS_QUEUE
-
-#: Longest delay after which a record may still arrive, relative to later ones.
-DEFAULT_MAX_LATENESS = "3 days"
+from topiclens.streaming.batches import start_batches
 
 
 def word_stream(spark: SparkSession, transport, queue: str = WORDS_QUEUE,
@@ -27,28 +26,22 @@ def word_stream(spark: SparkSession, transport, queue: str = WORDS_QUEUE,
     return R.decode_records(records, WORD_MESSAGE, keep=["partition_id", "msg_offset", "published_at"])
 
 
-def _collapse(df: DataFrame, transport, max_lateness: str | None) -> DataFrame:
-    return R.stream_distinct_records(df, max_lateness if transport.replays else None)
-
-
-def hit_stream(words: DataFrame, index: DataFrame, transport,
-               max_lateness: str | None = DEFAULT_MAX_LATENESS) -> DataFrame:
-    """Keyword hits of a decoded word stream, one per record."""
-    return _collapse(L.tag_keywords(words, index), transport, max_lateness).select(
-        "partition_id", "msg_offset", "published_at", "source", "word", "topics")
+def collapse(batch: DataFrame, transport) -> DataFrame:
+    """One row per record within a micro-batch, when the transport can replay records."""
+    return R.distinct_records(batch) if transport.replays else batch
 
 
-def mention_stream(words: DataFrame, names: DataFrame, transport,
-                   max_lateness: str | None = DEFAULT_MAX_LATENESS) -> DataFrame:
-    """Topic-name mentions of a decoded word stream, one per record."""
-    return _collapse(L.topic_mentions(words, names), transport, max_lateness).select(
-        "partition_id", "msg_offset", "published_at", "source", "topic")
+def _publisher(transport, sink, queue: str, fields: list[str]):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = collapse(batch, transport)
+        messages = rows.select("partition_id", "msg_offset", encode(*fields).alias("value"))
+        sink.write_batch_once(messages, queue, batch_id)
+    return publish
 
 
 def start_route(spark: SparkSession, transport, lexicon: DataFrame, checkpoint_root: str, *,
                 words_queue: str = WORDS_QUEUE, hits_queue: str = HITS_QUEUE,
                 mentions_queue: str = MENTIONS_QUEUE, starting_offsets: str = "latest",
-                max_lateness: str | None = DEFAULT_MAX_LATENESS,
                 available_now: bool = False, sink_transport=None) -> list[StreamingQuery]:
     """Start the routing job and return its two running queries.
 
@@ -64,19 +57,14 @@ def start_route(spark: SparkSession, transport, lexicon: DataFrame, checkpoint_r
     index = L.broadcast_if_small(L.keyword_index(lexicon))
     names = L.broadcast_if_small(L.topic_names(lexicon))
     words = word_stream(spark, transport, words_queue, starting_offsets)
-
-    hits = hit_stream(words, index, transport, max_lateness).select(
-        "partition_id", "msg_offset", encode("source", "word", "topics").alias("value"))
-    mentions = mention_stream(words, names, transport, max_lateness).select(
-        "partition_id", "msg_offset", encode("source", "topic").alias("value"))
-
-    queries = []
-    for queue, stream in ((hits_queue, hits), (mentions_queue, mentions)):
-        writer = sink.stream_writer(stream, queue, f"{checkpoint_root}/{queue}").outputMode("append")
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.queryName(f"route_{queue}").start())
-    return queries
+    hits = L.tag_keywords(words, index)
+    mentions = L.topic_mentions(words, names)
+    return [
+        start_batches(hits, _publisher(transport, sink, hits_queue, ["source", "word", "topics"]),
+                      f"{checkpoint_root}/{hits_queue}", f"route_{hits_queue}", available_now),
+        start_batches(mentions, _publisher(transport, sink, mentions_queue, ["source", "topic"]),
+                      f"{checkpoint_root}/{mentions_queue}", f"route_{mentions_queue}", available_now),
+    ]
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
