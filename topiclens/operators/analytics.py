@@ -103,14 +103,6 @@ def word_presence(summary: DataFrame) -> DataFrame:
     return summary.groupBy("word").agg(F.count("source").alias("global_nbr_presence"))
 
 
-def source_count_column(summary: DataFrame) -> Column:
-    """``N`` as a scalar-subquery column: distinct sources, null counting as one."""
-    return summary.agg(
-        (F.count_distinct("source")
-         + F.coalesce(F.max(F.when(F.col("source").isNull(), 1).otherwise(0)), F.lit(0))
-         ).cast("bigint").alias("nbr_sources")).scalar()
-
-
 def source_count(summary: DataFrame) -> DataFrame:
     """One row: ``nbr_sources`` = ``N``."""
     return summary.agg(
@@ -254,8 +246,12 @@ def relevance_rates(summary: DataFrame, membership: DataFrame) -> DataFrame:
     p, g, b = (F.col("nbr_presence_in_belonged_sources"), F.col("global_nbr_presence"),
                F.col("nbr_belonged_sources"))
     presence = F.try_divide(p.cast("double"), b.cast("double"))
+    # N is a global aggregate, so exactly one row: pairing every row with it
+    # multiplies nothing, and as a join (unlike a scalar subquery) it shares
+    # the summary's shuffle with the rest of the plan instead of recomputing it.
+    total = F.broadcast(source_count(summary))
     return (join_topic_sizes(summary, membership)
-            .withColumn("nbr_sources", source_count_column(summary))
+            .crossJoin(total)
             .withColumn("presence_rate_in_belonged_sources", presence)
             .withColumn("absence_rate_in_belonged_sources",
                         F.lit(1.0) - F.col("presence_rate_in_belonged_sources"))

@@ -55,7 +55,7 @@ def tag_keywords(words: DataFrame, index: DataFrame) -> DataFrame:
 def topic_mentions(words: DataFrame, names: DataFrame) -> DataFrame:
     """Keep words equal to a topic name, renamed ``topic``."""
     kept = words.join(names.withColumnRenamed("topic", "word"), "word", "left_semi")
-    return kept.withColumnRenamed("word", "topic")
+    return kept.select(*[F.col(c).alias("topic") if c == "word" else F.col(c) for c in words.columns])
 
 
 def lexicon_coverage(lexicon: DataFrame, words: DataFrame) -> DataFrame:
