@@ -26,7 +26,15 @@ def decode(value: Column, schema: T.StructType) -> Column:
 
 
 def decoded_fields(value: Column, schema: T.StructType) -> list[Column]:
-    """One column per schema field, decoded from ``value``."""
+    """Columns for the schema's fields, decoded from ``value``.
+
+    A schema of string fields only is read with ``json_tuple``, a generator
+    that parses each payload once; a struct parse would be repeated for every
+    field and for every filter that references one.  Both give the same values.
+    """
+    names = schema.fieldNames()
+    if all(isinstance(f.dataType, T.StringType) for f in schema.fields):
+        return [F.json_tuple(payload_text(value), *names).alias(*names)]
     parsed = decode(value, schema)
     return [parsed.getField(f.name).alias(f.name) for f in schema.fields]
 
