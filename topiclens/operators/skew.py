@@ -28,3 +28,19 @@ def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = EXPAND_CHUNK_
                           "_chunk")
     spread = sized.repartition(*[F.col(c) for c in keep], F.col("_chunk"))
     return spread.select(*keep, F.explode(F.sequence(F.lit(1), F.col("_len").cast("int"))).alias("_i")).drop("_i")
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that the scan splits into fewer parts than the cluster has cores.
+
+    A table written as one file or row group is read by a single task; a
+    round-robin repartition lets every core work on it.  Inputs already split
+    at least that finely (any large table) are returned unchanged, so they
+    never pay the extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -184,7 +184,8 @@ def words_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word records per source, copies counted once."""
     words = decoded_words(spark, tables_dir).where(
         F.col("source").isNotNull() & F.col("word").isNotNull() & (F.col("word") != ""))
-    return R.distinct_records(words).groupBy("source").agg(F.count(F.lit(1)).alias("nbr_words"))
+    keyed = words.select("partition_id", "msg_offset", "source")
+    return R.distinct_records(keyed).groupBy("source").agg(F.count(F.lit(1)).alias("nbr_words"))
 
 
 def reports_from_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topiclens.operators.skew import spread_thin_input
 from topiclens.schemas import LEXICON, QUEUE_RECORD
 from topiclens.sources.archive import load_hits
 
@@ -29,8 +30,8 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def queue_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An exported queue table as records ``(partition_id, msg_offset, value, published_at)``."""
-    return spark.read.schema(QUEUE_RECORD).parquet(table_path(tables_dir, name))
+    return spread_thin_input(spark.read.schema(QUEUE_RECORD).parquet(table_path(tables_dir, name)))
 
 
 def corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_files")
+    return spread_thin_input(read_table(spark, tables_dir, "corpus_files"))
