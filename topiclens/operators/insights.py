@@ -101,3 +101,26 @@ def source_topics_by_topic_share(summary: DataFrame, lexicon_keywords: DataFrame
             .select("source", "topic",
                     F.try_divide(F.col("nbr_found").cast("double"), F.col("nbr_keywords").cast("double")).alias("share"))
             .where(F.col("share") > F.lit(float(threshold))))
+
+
+def keyword_false_positive_rate(groups: DataFrame, membership: DataFrame) -> DataFrame:
+    """How often each keyword's hits in member sources are false positives.
+
+    Over hit rows whose source belongs to at least one topic:
+    ``nbr_member_hits`` counts the rows of the word, ``nbr_false_positive_hits``
+    those whose non-null ``topics`` lacks at least one member topic of the
+    source, and ``false_positive_rate`` is their ratio.  A keyword with a high
+    rate tags sources that the lexicon assigns to other topics, a hint that it
+    is ambiguous.  Works on folded hit groups, so repeated rows cost nothing.
+    """
+    per_source = membership.groupBy("source").agg(F.collect_set("topic").alias("member_topics"))
+    joined = groups.where(F.col("source").isNotNull() & F.col("word").isNotNull()).join(per_source, "source")
+    missing = F.size(F.array_except("member_topics", F.coalesce("topics", F.array().cast("array<string>"))))
+    off = F.col("topics").isNotNull() & (missing > 0)
+    return (joined.groupBy("word")
+            .agg(F.sum("nbr_rows").alias("nbr_member_hits"),
+                 F.sum(F.when(off, F.col("nbr_rows")).otherwise(0)).alias("nbr_false_positive_hits"))
+            .select("word", F.col("nbr_member_hits").cast("bigint"),
+                    F.col("nbr_false_positive_hits").cast("bigint"),
+                    F.try_divide(F.col("nbr_false_positive_hits").cast("double"),
+                                 F.col("nbr_member_hits").cast("double")).alias("false_positive_rate")))

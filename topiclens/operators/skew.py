@@ -40,7 +40,9 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view of the plan
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df

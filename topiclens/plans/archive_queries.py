@@ -138,6 +138,16 @@ sw AS (SELECT DISTINCT source, word FROM hit_archive WHERE source IS NOT NULL AN
 f AS (SELECT source, topic, count(*) AS f FROM sw JOIN kw ON sw.word = kw.keyword GROUP BY source, topic)
 SELECT source, topic, f::DOUBLE / size AS share FROM f JOIN size USING (topic) WHERE f::DOUBLE / size > 0.6"""
 
+KEYWORD_FALSE_POSITIVE_RATE_SQL = "WITH" + _COUNTS_CTE + """,
+ms AS (SELECT source, list(topic) AS member_topics FROM membership GROUP BY source),
+rows AS (SELECT h.word, h.topics IS NOT NULL
+                AND len(list_filter(ms.member_topics, lambda t: NOT list_contains(h.topics, t))) > 0 AS off
+         FROM hit_archive h JOIN ms USING (source) WHERE h.word IS NOT NULL)
+SELECT word, count(*)::BIGINT AS nbr_member_hits,
+       count(*) FILTER (WHERE off)::BIGINT AS nbr_false_positive_hits,
+       (count(*) FILTER (WHERE off))::DOUBLE / count(*) AS false_positive_rate
+FROM rows GROUP BY word"""
+
 # --- entry points ----------------------------------------------------------
 
 
@@ -296,6 +306,12 @@ def topic_keyword_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame
     return I.topic_keyword_occurrences(archived_hits(spark, tables_dir))
 
 
+def keyword_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword, the share of its hits in member sources that are false positives."""
+    groups, _, membership = _membership_parts(spark, tables_dir)
+    return I.keyword_false_positive_rate(groups, membership)
+
+
 def source_topics_by_topic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership by the share of the topic's own keywords found in the source."""
     entries = lexicon_entries(lexicon(spark, tables_dir)).distinct()
