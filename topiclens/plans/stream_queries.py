@@ -20,7 +20,7 @@ from topiclens.schemas import HIT_MESSAGE, HITS_QUEUE, MENTION_MESSAGE, MENTIONS
 from topiclens.session import scratch_dir
 from topiclens.sources.queues import FolderQueues
 from topiclens.streaming import archive, counts, route
-from topiclens.streaming.batches import read_batches, start_batches, write_batch
+from topiclens.streaming.batches import read_batches, start_record_batches, write_batch
 
 #: Bound on how long one entry point waits for its streaming run.
 RUN_TIMEOUT_S = 1800
@@ -103,10 +103,11 @@ def subscribe_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     transport = exported_queues(tables_dir)
     stream = route.word_stream(spark, transport).select("partition_id", "msg_offset", "source", "word")
 
-    def keep(batch, batch_id):
-        write_batch(route.collapse(batch, transport), f"{out}/words", batch_id)
+    def keep(records, batch_id):
+        write_batch(records, f"{out}/words", batch_id)
 
-    q = start_batches(stream, keep, f"{out}/checkpoints/words", "subscribe_words", available_now=True)
+    q = start_record_batches(stream, transport, keep, f"{out}/checkpoints/words", "subscribe_words",
+                             available_now=True)
     route.await_all([q], RUN_TIMEOUT_S)
     return read_batches(spark, f"{out}/words", SUBSCRIBED_WORDS)
 

@@ -1,7 +1,8 @@
 """Running counts over streams, kept as per-batch partial counts.
 
-Each micro-batch collapses its copies of a record, counts its own rows per
-key and writes those partial counts as its ``batch_id=N`` partition.  The
+Each micro-batch takes only records not delivered before (see
+:mod:`topiclens.streaming.batches`), counts its own rows per key and writes
+those partial counts as its ``batch_id=N`` partition.  The
 current table sums the partials per key (:func:`current_counts`).  No state
 store is involved, so a record counts in its own key (its own hour, for the
 hourly view) however late it arrives, and nothing is held in memory between
@@ -18,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
 from topiclens.schemas import MENTION_MESSAGE, MENTIONS_QUEUE, WORDS_QUEUE
-from topiclens.streaming.batches import start_batches, summed_partials, write_batch
-from topiclens.streaming.route import collapse, word_stream
+from topiclens.streaming.batches import start_record_batches, summed_partials, write_batch
+from topiclens.streaming.route import word_stream
 
 OCCURRENCE_PARTIALS = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("word", T.StringType()),
@@ -50,9 +51,9 @@ def hourly_topic_counts(hits: DataFrame) -> DataFrame:
     return per_topic.groupBy("window_start", "topic").agg(F.count(F.lit(1)).alias("nbr_hits"))
 
 
-def _partials(transport, count, folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(count(collapse(batch, transport)), folder, batch_id)
+def _partials(count, folder: str):
+    def write(records: DataFrame, batch_id: int) -> None:
+        write_batch(count(records), folder, batch_id)
     return write
 
 
@@ -62,8 +63,8 @@ def start_keyword_occurrence_counts(spark: SparkSession, transport, lexicon: Dat
     """Keep keyword counts per source from the words stream."""
     index = L.broadcast_if_small(L.keyword_index(lexicon))
     hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
-    return start_batches(hits, _partials(transport, keyword_occurrence_counts, folder), checkpoint,
-                         "keyword_occurrence_counts", available_now)
+    return start_record_batches(hits, transport, _partials(keyword_occurrence_counts, folder), checkpoint,
+                                "keyword_occurrence_counts", available_now)
 
 
 def start_mention_counts(spark: SparkSession, transport, folder: str, checkpoint: str,
@@ -74,8 +75,8 @@ def start_mention_counts(spark: SparkSession, transport, folder: str, checkpoint
     def count(batch: DataFrame) -> DataFrame:
         return mention_counts(R.decode_records(batch, MENTION_MESSAGE, keep=[]))
 
-    return start_batches(records, _partials(transport, count, folder), checkpoint,
-                         "mention_counts", available_now)
+    return start_record_batches(records, transport, _partials(count, folder), checkpoint,
+                                "mention_counts", available_now)
 
 
 def start_hourly_topic_hits(spark: SparkSession, transport, lexicon: DataFrame, folder: str,
@@ -84,8 +85,8 @@ def start_hourly_topic_hits(spark: SparkSession, transport, lexicon: DataFrame,
     """Keep hourly hit counts per topic from the words stream, late records included."""
     index = L.broadcast_if_small(L.keyword_index(lexicon))
     hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
-    return start_batches(hits, _partials(transport, hourly_topic_counts, folder), checkpoint,
-                         "hourly_topic_hits", available_now)
+    return start_record_batches(hits, transport, _partials(hourly_topic_counts, folder), checkpoint,
+                                "hourly_topic_hits", available_now)
 
 
 def current_counts(spark: SparkSession, folder: str, keys: list[str], count: str,

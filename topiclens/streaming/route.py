@@ -16,7 +16,7 @@ from topiclens.functions.messages import encode
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
 from topiclens.schemas import HITS_QUEUE, MENTIONS_QUEUE, WORD_MESSAGE, WORDS_QUEUE
-from topiclens.streaming.batches import start_batches
+from topiclens.streaming.batches import start_record_batches
 
 
 def word_stream(spark: SparkSession, transport, queue: str = WORDS_QUEUE,
@@ -26,15 +26,9 @@ def word_stream(spark: SparkSession, transport, queue: str = WORDS_QUEUE,
     return R.decode_records(records, WORD_MESSAGE, keep=["partition_id", "msg_offset", "published_at"])
 
 
-def collapse(batch: DataFrame, transport) -> DataFrame:
-    """One row per record within a micro-batch, when the transport can replay records."""
-    return R.distinct_records(batch) if transport.replays else batch
-
-
-def _publisher(transport, sink, queue: str, fields: list[str]):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = collapse(batch, transport)
-        messages = rows.select("partition_id", "msg_offset", encode(*fields).alias("value"))
+def _publisher(sink, queue: str, fields: list[str]):
+    def publish(records: DataFrame, batch_id: int) -> None:
+        messages = records.select("partition_id", "msg_offset", encode(*fields).alias("value"))
         sink.write_batch_once(messages, queue, batch_id)
     return publish
 
@@ -60,10 +54,10 @@ def start_route(spark: SparkSession, transport, lexicon: DataFrame, checkpoint_r
     hits = L.tag_keywords(words, index)
     mentions = L.topic_mentions(words, names)
     return [
-        start_batches(hits, _publisher(transport, sink, hits_queue, ["source", "word", "topics"]),
-                      f"{checkpoint_root}/{hits_queue}", f"route_{hits_queue}", available_now),
-        start_batches(mentions, _publisher(transport, sink, mentions_queue, ["source", "topic"]),
-                      f"{checkpoint_root}/{mentions_queue}", f"route_{mentions_queue}", available_now),
+        start_record_batches(hits, transport, _publisher(sink, hits_queue, ["source", "word", "topics"]),
+                             f"{checkpoint_root}/{hits_queue}", f"route_{hits_queue}", available_now),
+        start_record_batches(mentions, transport, _publisher(sink, mentions_queue, ["source", "topic"]),
+                             f"{checkpoint_root}/{mentions_queue}", f"route_{mentions_queue}", available_now),
     ]
 
 
