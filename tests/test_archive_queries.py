@@ -32,6 +32,7 @@ CASES = [
     (Q.load_archived_hits, Q.LOAD_ARCHIVED_HITS_SQL),
     (Q.source_topics_by_topic_share, Q.SOURCE_TOPICS_BY_TOPIC_SHARE_SQL),
     (Q.keyword_false_positive_rate, Q.KEYWORD_FALSE_POSITIVE_RATE_SQL),
+    (Q.membership_changes, Q.MEMBERSHIP_CHANGES_SQL),
 ]
 
 

@@ -124,3 +124,19 @@ def keyword_false_positive_rate(groups: DataFrame, membership: DataFrame) -> Dat
                     F.col("nbr_false_positive_hits").cast("bigint"),
                     F.try_divide(F.col("nbr_false_positive_hits").cast("double"),
                                  F.col("nbr_member_hits").cast("double")).alias("false_positive_rate")))
+
+
+def membership_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Memberships gained and lost between two membership tables.
+
+    ``source, topic, change`` with ``change`` either ``gained`` (only in
+    ``after``) or ``lost`` (only in ``before``).  Both inputs are deduplicated
+    ``(source, topic)`` pairs, so a full outer join on the pair finds both
+    directions in one shuffle.
+    """
+    b = before.select("source", "topic", F.lit(True).alias("_before"))
+    a = after.select("source", "topic", F.lit(True).alias("_after"))
+    both = b.join(a, ["source", "topic"], "full_outer")
+    change = (F.when(F.col("_before").isNull(), F.lit("gained"))
+              .when(F.col("_after").isNull(), F.lit("lost")))
+    return both.select("source", "topic", change.alias("change")).where(F.col("change").isNotNull())

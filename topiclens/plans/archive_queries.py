@@ -148,6 +148,30 @@ SELECT word, count(*)::BIGINT AS nbr_member_hits,
        (count(*) FILTER (WHERE off))::DOUBLE / count(*) AS false_positive_rate
 FROM rows GROUP BY word"""
 
+# Membership (as in _COUNTS_CTE) over a hits relation named hits_all.
+_MEMBERS_OF = """
+  (SELECT k.source, k.topic FROM
+     (SELECT source, topic, count(DISTINCT word) AS k FROM
+        (SELECT source, word, unnest(topics) AS topic FROM {hits} WHERE source IS NOT NULL AND word IS NOT NULL)
+      WHERE topic IS NOT NULL GROUP BY source, topic) k
+   JOIN (SELECT source, count(DISTINCT word) AS n FROM {hits}
+         WHERE source IS NOT NULL AND word IS NOT NULL GROUP BY source) n USING (source)
+   WHERE k::DOUBLE / n > 0.6)"""
+
+_HIT_QUEUE_RECORDS = """
+SELECT json_extract_string(o, '$.source') AS source, json_extract_string(o, '$.word') AS word,
+       CASE WHEN json_type(o, '$.topics') = 'ARRAY' THEN json_extract(o, '$.topics')::VARCHAR[] END AS topics
+FROM (SELECT CASE WHEN json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT'
+                  THEN decode(value) END AS o
+      FROM (SELECT DISTINCT partition_id, msg_offset, value FROM hit_queue))"""
+
+MEMBERSHIP_CHANGES_SQL = ("WITH updated AS (SELECT source, word, topics FROM hit_archive UNION ALL "
+                          + _HIT_QUEUE_RECORDS + "),\nbefore AS " + _MEMBERS_OF.format(hits="hit_archive")
+                          + ",\nafter AS " + _MEMBERS_OF.format(hits="updated") + """
+SELECT source, topic, 'gained' AS change FROM (SELECT * FROM after EXCEPT SELECT * FROM before)
+UNION ALL
+SELECT source, topic, 'lost' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM after)""")
+
 # --- entry points ----------------------------------------------------------
 
 
@@ -328,3 +352,20 @@ def analytics_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "reports")
     jobs.analytics_job(spark, table_path(tables_dir, "hit_archive"), out, THRESHOLD)
     return jobs.read_report(spark, out, RELEVANCE_REPORT)
+
+
+def membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships that appending the pending word_topics queue to the archive would change.
+
+    Compares membership over ``hit_archive`` with membership over the archive
+    plus every distinct ``hit_queue`` record, decoded: ``source, topic, change``.
+    """
+    from topiclens.operators.records import decode_records, distinct_records
+    from topiclens.plans.tables import queue_table
+    from topiclens.schemas import HIT_MESSAGE
+
+    archived = archived_hits(spark, tables_dir)
+    pending = decode_records(distinct_records(queue_table(spark, tables_dir, "hit_queue")), HIT_MESSAGE, keep=[])
+    before = A.membership_from_hits(archived, THRESHOLD)
+    after = A.membership_from_hits(archived.unionByName(pending), THRESHOLD)
+    return I.membership_changes(before, after)
