@@ -213,3 +213,16 @@ def test_message_round_trip_and_malformed_payloads(spark):
         '{"source":"a\\u0001\\"b","topics":["x","x"]}', "{}", '{"source":"s","word":"w","topics":[]}']
     back = encoded.select(decode(F.col("value"), HITS).alias("m")).select("m.*")
     assert rows(back) == rows(hits)
+
+
+def test_feature_transformer_in_place_matches_column_function(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from topiclens.functions.text import remove_stop_words
+
+    df = spark.createDataFrame([(1, ["The", "cat", "THE,", "", "a", "Dog"], "x")],
+                               "id int, words array<string>, tail string")
+    by_transformer = W.transform_in_place(df, StopWordsRemover(), "words")
+    assert by_transformer.columns == ["id", "words", "tail"]
+    by_function = df.withColumn("words", remove_stop_words(F.col("words")))
+    assert by_transformer.collect() == by_function.collect()
