@@ -15,7 +15,7 @@ from topiclens.operators import insights as I
 from topiclens.operators.lexicon import lexicon_entries
 from topiclens.plans.tables import archived_hits, lexicon, table_path
 from topiclens.schemas import RELEVANCE_REPORT
-from topiclens.session import scratch_dir
+from topiclens.session import checkpoint_root, scratch_dir
 
 THRESHOLD = A.DEFAULT_THRESHOLD
 
@@ -184,8 +184,16 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _membership_parts(spark: SparkSession, tables_dir: str):
+    """Folded hit groups, word summary and membership for multi-branch reports.
+
+    Each branch of these reports prunes different columns, so Spark would scan
+    and fold the raw archive once per branch.  The folded groups are
+    checkpointed to the shared checkpoint folder instead: the archive is read
+    once and every branch reads the (smaller) groups.
+    """
+    checkpoint_root(spark)
     hits = archived_hits(spark, tables_dir)
-    groups = A.hit_groups(hits)
+    groups = A.hit_groups(hits).checkpoint()
     summary = A.word_summary(groups)
     membership = A.source_topics(A.source_topic_counts(summary), THRESHOLD)
     return groups, summary, membership
