@@ -8,7 +8,6 @@ both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topiclens.operators import analytics as A
 from topiclens.operators import insights as I

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from topiclens.operators.records import decode_records
 from topiclens.plans.queue_queries import _OBJ, _WORDS_CTE
 from topiclens.plans.tables import QUEUE_TABLES, lexicon
-from topiclens.schemas import HIT_MESSAGE, HITS_QUEUE, MENTION_MESSAGE, MENTIONS_QUEUE, WORD_MESSAGE
+from topiclens.schemas import HIT_MESSAGE, HITS_QUEUE, MENTION_MESSAGE, MENTIONS_QUEUE
 from topiclens.session import scratch_dir
 from topiclens.sources.queues import FolderQueues
 from topiclens.streaming import archive, counts, route
