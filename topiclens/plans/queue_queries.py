@@ -206,10 +206,10 @@ def reports_from_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_job(records: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write valid words-queue records decoded to ``clean_path`` and the others,
-    unchanged, to ``quarantine_path``."""
+    unchanged, to ``quarantine_path``.  Both paths must not exist yet."""
     clean, quarantine = R.split_word_records(records)
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.mode("errorifexists").parquet(clean_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
 
 
 def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
