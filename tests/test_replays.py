@@ -35,3 +35,20 @@ def test_replays_in_later_batches_are_dropped(spark):
     rows = sorted((r.source, r.word) for r in read_batches(spark, f"{base}/word_topics", HIT_MESSAGE).collect())
     want = sorted([("doc_0", f"w{o}") for o in range(7)] + [("doc_1", f"w{o}") for o in range(4)])
     assert rows == want
+
+
+def test_one_file_per_batch_still_copies_each_record_once(spark):
+    out = scratch_dir(spark, "replays")
+    queues = FolderQueues(f"{out}/queues", max_files_per_trigger=1)
+    deliveries = [[record(0, o) for o in range(4)],
+                  [record(0, 2), record(0, 3), record(0, 4)],   # re-read of 2-3, new 4
+                  [record(0, 4), record(0, 5), record(0, 5)]]   # re-read of 4, new 5 twice
+    for rows in deliveries:
+        spark.createDataFrame(rows, QUEUE_RECORD).coalesce(1).write.mode("append").parquet(
+            queues.location("word_topics"))
+    base = f"{out}/base"
+    archive.run_archive(spark, queues, base, f"{out}/ck", queues=("word_topics",), timeout_s=600)
+    batches = spark.read.parquet(f"{base}/word_topics").select("batch_id").distinct().count()
+    rows = sorted(r.word for r in read_batches(spark, f"{base}/word_topics", HIT_MESSAGE).collect())
+    assert rows == [f"w{o}" for o in range(6)]
+    assert batches == 3

@@ -30,7 +30,12 @@ def _fs_status(spark: SparkSession, path: str):
 
 @dataclass(frozen=True)
 class KafkaQueues:
-    """Queues on a Kafka broker."""
+    """Queues on a Kafka broker.
+
+    ``options`` passes further source and sink options through; on a large
+    backlog set ``maxOffsetsPerTrigger`` so each micro-batch stays a bounded
+    slice of the queue.
+    """
 
     bootstrap_servers: str
     fail_on_data_loss: bool = True
@@ -79,6 +84,8 @@ class FolderQueues:
     root: str
     locations: dict = field(default_factory=dict)
     replays: bool = True
+    #: Upper bound on files per micro-batch (all new files when None).
+    max_files_per_trigger: int | None = None
 
     def location(self, queue: str) -> str:
         loc = self.locations.get(queue, queue)
@@ -94,7 +101,10 @@ class FolderQueues:
         if status is not None and status.isFile():
             parent, _, name = loc.rpartition("/")
             loc = f"{parent}/{{{name}}}"  # a file source needs a folder or a glob
-        return spark.readStream.schema(QUEUE_RECORD).parquet(loc).select(*QUEUE_RECORD.fieldNames())
+        reader = spark.readStream.schema(QUEUE_RECORD)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        return reader.parquet(loc).select(*QUEUE_RECORD.fieldNames())
 
     @staticmethod
     def _batch_records(messages: DataFrame) -> DataFrame:
