@@ -65,8 +65,15 @@ def word_summary(groups: DataFrame) -> DataFrame:
 
 
 def summarize(hits: DataFrame) -> DataFrame:
-    """:func:`word_summary` straight from hits."""
-    return word_summary(hit_groups(hits))
+    """:func:`word_summary` straight from hits, in one shuffle.
+
+    The distinct ``topics`` arrays of a pair are gathered map-side with
+    ``collect_set``, so a heavily repeated pair ships a handful of arrays per
+    task, never its rows.
+    """
+    return hits.groupBy("source", "word").agg(
+        F.count(F.lit(1)).alias("nbr_occurrences"),
+        F.array_distinct(F.flatten(F.collect_set("topics"))).alias("topic_set"))
 
 
 # ---------------------------------------------------------------------------
