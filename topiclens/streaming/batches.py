@@ -8,7 +8,7 @@ record lands exactly once.
 
 Queues that can hold re-read copies of records (:attr:`replays`) are cleaned
 in two steps.  Copies inside one micro-batch are collapsed with a distributed
-``dropDuplicates`` on ``(partition_id, msg_offset)``.  Copies of records from
+aggregate on ``(partition_id, msg_offset)``.  Copies of records from
 earlier micro-batches are recognised by offset: a queue partition delivers its
 records in offset order, so a record at or below the highest offset already
 taken from its partition is a replay.  Those high-water marks, one row per
@@ -84,7 +84,9 @@ def previous_marks(spark: SparkSession, folder: str, batch_id: int) -> DataFrame
 
 def new_records(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
     """Records of a micro-batch not delivered before: copies collapsed, replays dropped."""
-    rows = batch.dropDuplicates(["partition_id", "msg_offset"])
+    from topiclens.operators.records import distinct_records
+
+    rows = distinct_records(batch)
     if marks is None:
         return rows
     # One row per queue partition: the broadcast is bounded by the queue's partition count.
