@@ -10,7 +10,7 @@ from topiclens.operators import analytics as A
 
 SOURCES = st.sampled_from(["s1", "s2", "s3", "S1", None])
 WORDS = st.sampled_from(["a", "b", "c", "A", "", None])
-TOPICS = st.one_of(st.none(), st.lists(st.sampled_from(["x", "y", "z"]), max_size=3))
+TOPICS = st.one_of(st.none(), st.lists(st.sampled_from(["x", "y", "z", None]), max_size=3))
 HITS = st.lists(st.tuples(SOURCES, WORDS, TOPICS), max_size=25)
 
 
@@ -20,7 +20,7 @@ def py_membership(rows, threshold=0.6):
         if s is None or w is None:
             continue
         words.setdefault(s, set()).add(w)
-        for t in set(ts or []):
+        for t in set(ts or []) - {None}:
             tagged.setdefault((s, t), set()).add(w)
     return {(s, t) for (s, t), ws in tagged.items() if len(ws) / len(words[s]) > threshold}
 
@@ -63,7 +63,7 @@ def run(spark):
     return go
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=HITS)
 def test_analytics_match_bruteforce(run, rows):
     members, fps, rel = run(rows)

@@ -226,3 +226,10 @@ def test_feature_transformer_in_place_matches_column_function(spark):
     assert by_transformer.columns == ["id", "words", "tail"]
     by_function = df.withColumn("words", remove_stop_words(F.col("words")))
     assert by_transformer.collect() == by_function.collect()
+
+
+def test_null_topic_element_does_not_hide_a_false_positive(spark):
+    h = hits_df(spark, [("s", "a", ["x"]), ("s", "b", ["y", None]), ("s", "c", ["x", None])])
+    m = spark.createDataFrame([("s", "x")], "source string, topic string")
+    got = A.false_positives(A.hit_groups(h), m)
+    assert rows(got) == Counter({("s", "b", "x"): 1})

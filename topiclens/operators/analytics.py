@@ -186,7 +186,10 @@ def join_hits_membership(groups: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 def _off_topic(joined: DataFrame) -> DataFrame:
-    return joined.where(F.col("topics").isNotNull() & ~F.array_contains("topics", F.col("topic")))
+    # array_contains is NULL, not false, for an array holding a null element
+    # and not the topic; such a row still lacks the topic.
+    lacks = ~F.coalesce(F.array_contains("topics", F.col("topic")), F.lit(False))
+    return joined.where(F.col("topics").isNotNull() & lacks)
 
 
 def off_topic_filter(groups: DataFrame, membership: DataFrame) -> DataFrame:
