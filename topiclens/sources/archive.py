@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.schemas import HITS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from topiclens.sources.paths import path_exists
 
 
 def load_hits(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +14,7 @@ def load_hits(spark: SparkSession, path: str) -> DataFrame:
     Columns bind by name.  A missing folder, or one without data files, gives
     an empty DataFrame of the same schema instead of an error.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], HITS)
     try:
         return spark.read.schema(HITS).parquet(path).select(*HITS.fieldNames())

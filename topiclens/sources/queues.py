@@ -19,13 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.schemas import QUEUE_RECORD
-
-
-def _fs_status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+from topiclens.sources.paths import is_file
 
 
 @dataclass(frozen=True)
@@ -97,8 +91,7 @@ class FolderQueues:
     def read_stream(self, spark: SparkSession, queue: str, starting: str = "earliest") -> DataFrame:
         """Stream the queue from its first record (folders keep no offsets to skip to)."""
         loc = self.location(queue)
-        status = _fs_status(spark, loc)
-        if status is not None and status.isFile():
+        if is_file(spark, loc):
             parent, _, name = loc.rpartition("/")
             loc = f"{parent}/{{{name}}}"  # a file source needs a folder or a glob
         reader = spark.readStream.schema(QUEUE_RECORD)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from topiclens.sources.paths import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -68,16 +70,10 @@ def marks_folder(checkpoint: str) -> str:
     return f"{checkpoint}/high_water"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def previous_marks(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     """The marks left by batch ``batch_id - 1``, or None before the first batch."""
     path = batch_folder(folder, batch_id - 1)
-    if batch_id == 0 or not _exists(spark, path):
+    if batch_id == 0 or not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 
