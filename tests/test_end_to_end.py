@@ -44,7 +44,7 @@ def word_record(partition, offset, word, when):
 
 def test_running_counts_across_runs_keep_late_records_in_their_hour(spark):
     out = scratch_dir(spark, "hourly")
-    queues = FolderQueues(f"{out}/queues")
+    queues = FolderQueues(f"{out}/queues", replays=True)
     lex = spark.createDataFrame([("weather", ["rain"]), ("music", ["tempo"])], "topic string, keywords array<string>")
     first = [word_record(0, 0, "rain", T0), word_record(0, 1, "tempo", T0 + dt.timedelta(hours=80)),
              word_record(0, 1, "tempo", T0 + dt.timedelta(hours=80))]

@@ -21,7 +21,7 @@ def record(partition, offset, minutes_late=0):
 
 def test_replays_in_later_batches_are_dropped(spark):
     out = scratch_dir(spark, "replays")
-    queues = FolderQueues(f"{out}/queues")
+    queues = FolderQueues(f"{out}/queues", replays=True)
     first = [record(0, o) for o in range(5)] + [record(1, o) for o in range(3)] + [record(0, 2)]
     # The second delivery re-reads offsets 3-4 and 2, adds new ones, and carries
     # one record published three days before its neighbours.
@@ -39,7 +39,7 @@ def test_replays_in_later_batches_are_dropped(spark):
 
 def test_one_file_per_batch_still_copies_each_record_once(spark):
     out = scratch_dir(spark, "replays")
-    queues = FolderQueues(f"{out}/queues", max_files_per_trigger=1)
+    queues = FolderQueues(f"{out}/queues", replays=True, max_files_per_trigger=1)
     deliveries = [[record(0, o) for o in range(4)],
                   [record(0, 2), record(0, 3), record(0, 4)],   # re-read of 2-3, new 4
                   [record(0, 4), record(0, 5), record(0, 5)]]   # re-read of 4, new 5 twice

@@ -80,7 +80,7 @@ FROM (SELECT published_at, unnest(list_distinct(topics)) AS topic FROM hits) GRO
 
 def exported_queues(tables_dir: str) -> FolderQueues:
     """The exported queue tables of ``tables_dir`` as a queue transport."""
-    return FolderQueues(tables_dir, {q: f"{t}.parquet" for q, t in QUEUE_TABLES.items()})
+    return FolderQueues(tables_dir, {q: f"{t}.parquet" for q, t in QUEUE_TABLES.items()}, replays=True)
 
 
 def read_queue_messages(spark: SparkSession, transport: FolderQueues, queue: str, schema) -> DataFrame:
@@ -209,3 +209,4 @@ def hourly_topic_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     route.await_all([q], RUN_TIMEOUT_S)
     return counts.current_counts(spark, f"{out}/counts", ["window_start", "topic"], "nbr_hits",
                                  counts.HOURLY_PARTIALS)
+

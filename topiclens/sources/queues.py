@@ -71,13 +71,20 @@ class FolderQueues:
     """Queues kept as folders of Parquet records under ``root``.
 
     ``locations`` maps a queue name to another path (absolute, or relative to
-    ``root``), for instance an exported table file.  Exported data may hold
-    re-read copies of records, so streams collapse them by record key.
+    ``root``), for instance an exported table file.  The writers here give
+    every record its own ``(partition_id, msg_offset)`` and never write a
+    record twice, so by default nothing is collapsed.  Set ``replays`` for data
+    that holds re-read copies of records, such as a broker export: streams then
+    collapse copies within a micro-batch and drop records at or below their
+    partition's high-water offset from earlier micro-batches.  That requires
+    each queue partition's records to arrive in offset order across
+    micro-batches, as from a broker: write such data one file per queue
+    partition, in offset order (see :func:`offset_ordered`).
     """
 
     root: str
     locations: dict = field(default_factory=dict)
-    replays: bool = True
+    replays: bool = False
     #: Upper bound on files per micro-batch (all new files when None).
     max_files_per_trigger: int | None = None
 
@@ -126,3 +133,8 @@ class FolderQueues:
             F.col("value").cast("binary"), F.current_timestamp().alias("published_at"))
         write_batch(records, self.location(queue), batch_id)
 
+
+
+def offset_ordered(records: DataFrame) -> DataFrame:
+    """Queue records arranged one output file per queue partition, in offset order."""
+    return records.repartition("partition_id").sortWithinPartitions("msg_offset")

@@ -55,6 +55,12 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(folder).select(*schema.fieldNames())
 
 
+def read_batches_with_id(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_batches`, keeping the ``batch_id`` column."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(full).parquet(folder)
+
+
 def summed_partials(spark: SparkSession, folder: str, keys: list[str], count: str,
                     schema: T.StructType) -> DataFrame:
     """The current totals of a folder of per-batch partial counts."""

@@ -19,7 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
 from topiclens.schemas import MENTION_MESSAGE, MENTIONS_QUEUE, WORDS_QUEUE
-from topiclens.streaming.batches import start_record_batches, summed_partials, write_batch
+from topiclens.streaming.batches import (
+    BATCH_COLUMN,
+    read_batches_with_id,
+    start_record_batches,
+    summed_partials,
+    write_batch,
+)
 from topiclens.streaming.route import word_stream
 
 OCCURRENCE_PARTIALS = T.StructType([
@@ -90,6 +96,33 @@ def start_hourly_topic_hits(spark: SparkSession, transport, lexicon: DataFrame,
 
 
 def current_counts(spark: SparkSession, folder: str, keys: list[str], count: str,
-                   schema: T.StructType) -> DataFrame:
-    """The running totals: partial counts summed per key."""
-    return summed_partials(spark, folder, keys, count, schema)
+                   schema: T.StructType, snapshot: str | None = None) -> DataFrame:
+    """The running totals: partial counts summed per key.
+
+    With ``snapshot`` (written by :func:`snapshot_counts`), the snapshot's
+    totals are combined with only the batches written after it, so reads stay
+    proportional to the keys rather than to the number of batches.
+    """
+    if snapshot is None:
+        return summed_partials(spark, folder, keys, count, schema)
+    snap = spark.read.parquet(snapshot)
+    covered = snap.agg(F.max(BATCH_COLUMN)).first()[0]
+    later = read_batches_with_id(spark, folder, schema).where(F.col(BATCH_COLUMN) > F.lit(covered))
+    both = snap.select(*schema.fieldNames()).unionByName(later.select(*schema.fieldNames()))
+    return both.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+
+
+def snapshot_counts(spark: SparkSession, folder: str, keys: list[str], count: str,
+                    schema: T.StructType, snapshot: str) -> int:
+    """Write the totals of every batch so far to the new table ``snapshot``.
+
+    Returns the last batch id the snapshot covers.  Nothing is removed: the
+    partial folder stays as written, and readers skip the covered batches.
+    """
+    partials = read_batches_with_id(spark, folder, schema)
+    covered = partials.agg(F.max(BATCH_COLUMN)).first()[0]
+    totals = (partials.where(F.col(BATCH_COLUMN) <= F.lit(covered)).groupBy(*keys)
+              .agg(F.sum(count).cast("bigint").alias(count))
+              .withColumn(BATCH_COLUMN, F.lit(covered).cast("bigint")))
+    totals.write.mode("errorifexists").parquet(snapshot)
+    return int(covered)
