@@ -19,6 +19,7 @@ reads the same marks again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,13 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str, available_now: bool = False) -> StreamingQuery:
-    """Run ``handle(batch, batch_id)`` on every micro-batch of ``stream``."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
+    """Run ``handle(batch, batch_id)`` on every micro-batch of ``stream``.
+
+    The query is named ``<name>-<random suffix>``: Spark refuses two active
+    queries with one name, and the same job may run twice in a session.
+    """
+    unique = f"{name}-{uuid.uuid4().hex[:8]}"
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(unique)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
