@@ -19,16 +19,17 @@ RECORD_KEY = ["partition_id", "msg_offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per broker record; copies of a record agree in every column.
-
-    Written as a grouped aggregate (the plan ``dropDuplicates`` would build):
-    the hash aggregate collapses copies map-side before the shuffle.  The
-    explicit form also composes safely with ``exceptAll``, which fails on a
-    ``dropDuplicates`` input in this Spark version.
+    """One row per broker record.
+
+    Copies of a record agree in every column (and so do columns derived from
+    them), so collapsing whole rows gives one row per ``(partition_id,
+    msg_offset)``.  Whole-row ``distinct`` runs as a hash aggregate with a
+    map-side partial step; keeping one value per key instead (``dropDuplicates``
+    or ``any_value``) needs a sort-based aggregate for string and array
+    columns, and ``dropDuplicates`` also breaks a later ``exceptAll`` in this
+    Spark version.
     """
-    others = [c for c in records.columns if c not in RECORD_KEY]
-    collapsed = records.groupBy(*RECORD_KEY).agg(*[F.any_value(c).alias(c) for c in others])
-    return collapsed.select(*records.columns)
+    return records.distinct()
 
 
 def decode_records(records: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
