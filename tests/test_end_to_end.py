@@ -60,3 +60,19 @@ def test_running_counts_across_runs_keep_late_records_in_their_hour(spark):
     got = Counter({(r.window_start, r.topic): r.nbr_hits for r in counts.current_counts(
         spark, f"{out}/counts", ["window_start", "topic"], "nbr_hits", counts.HOURLY_PARTIALS).collect()})
     assert got == Counter({(T0, "weather"): 2, (T0 + dt.timedelta(hours=80), "music"): 1})
+
+
+def test_hourly_windows_are_utc_hours_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hits = spark.createDataFrame([(T0 + dt.timedelta(minutes=m), ["weather"]) for m in (0, 20, 50, 70)],
+                                     "published_at timestamp, topics array<string>")
+        got = counts.hourly_topic_counts(hits).select(
+            (F.col("window_start").cast("long") % 3600).alias("offset"), "nbr_hits").collect()
+        assert {r.offset for r in got} == {0}
+        assert sum(r.nbr_hits for r in got) == 4 and len(got) == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -51,8 +51,12 @@ def mention_counts(mentions: DataFrame) -> DataFrame:
 
 
 def hourly_topic_counts(hits: DataFrame) -> DataFrame:
-    """Hits per topic and UTC hour of ``published_at``, once per distinct topic of a keyword."""
-    per_topic = hits.select(F.date_trunc("hour", "published_at").alias("window_start"),
+    """Hits per topic and UTC hour of ``published_at``, once per distinct topic of a keyword.
+
+    Hourly windows are aligned to the epoch, so they are UTC hours whatever
+    the session time zone.
+    """
+    per_topic = hits.select(F.window("published_at", "1 hour").start.alias("window_start"),
                             F.explode(F.array_distinct("topics")).alias("topic"))
     return per_topic.groupBy("window_start", "topic").agg(F.count(F.lit(1)).alias("nbr_hits"))
 
