@@ -74,7 +74,7 @@ SELECT source, topic, count(*)::BIGINT AS nbr_mentions FROM m
 WHERE source IS NOT NULL AND topic IS NOT NULL GROUP BY source, topic"""
 
 HOURLY_TOPIC_HITS_SQL = "WITH" + _HITS_CTE + """
-SELECT date_trunc('hour', published_at) AS window_start, topic, count(*)::BIGINT AS nbr_hits
+SELECT date_trunc('hour', published_at AT TIME ZONE 'UTC') AS window_start, topic, count(*)::BIGINT AS nbr_hits
 FROM (SELECT published_at, unnest(list_distinct(topics)) AS topic FROM hits) GROUP BY ALL"""
 
 
