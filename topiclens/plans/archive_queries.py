@@ -185,16 +185,18 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _membership_parts(spark: SparkSession, tables_dir: str):
     """Folded hit groups, word summary and membership for multi-branch reports.
 
-    Each branch of these reports prunes different columns, so Spark would scan
-    and fold the raw archive once per branch.  The folded groups are
+    Each branch of these reports prunes different columns, so Spark would
+    scan and fold the raw archive, and sort the pairs by source for the
+    membership window, once per branch.  The three intermediate tables are
     checkpointed to the shared checkpoint folder instead: the archive is read
-    once and every branch reads the (smaller) groups.
+    once, the membership is computed once, and each branch reads the (small)
+    checkpoints.  Checkpoints also cut the lineage, so a lost executor costs a
+    re-read rather than a recomputation from the archive.
     """
     checkpoint_root(spark)
-    hits = archived_hits(spark, tables_dir)
-    groups = A.hit_groups(hits).checkpoint()
-    summary = A.word_summary(groups)
-    membership = A.source_topics(A.source_topic_counts(summary), THRESHOLD)
+    groups = A.hit_groups(archived_hits(spark, tables_dir)).checkpoint()
+    summary = A.word_summary(groups).checkpoint()
+    membership = A.source_topics(A.source_topic_counts(summary), THRESHOLD).checkpoint()
     return groups, summary, membership
 
 
