@@ -5,7 +5,6 @@ The streaming jobs (routing and archiving) live in :mod:`topiclens.streaming`.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from topiclens.operators import analytics as A
 from topiclens.operators import lexicon as L
 from topiclens.operators.words import corpus_words, extract_words
 from topiclens.schemas import FALSE_POSITIVES_REPORT, OCCURRENCES_REPORT, RELEVANCE_REPORT, WORDS_QUEUE
+from topiclens.session import checkpoint_root
 from topiclens.sources.archive import load_hits, write_report
 from topiclens.sources.files import scan_text
 
@@ -55,20 +55,18 @@ def analytics_reports(hits: DataFrame, output_path: str, threshold: float = A.DE
     ``key-words-occurrences-nbr`` (source, word, nbr_occurrences),
     ``false-positive`` (source, word, topic) and ``words-relevance`` (topic,
     word and three rates); each folder is replaced.  The folded hit groups,
-    the word summary and the membership are kept for the three writes and
-    released afterwards; lost cached blocks are recomputed from the input.
+    the pair summary and the membership are checkpointed to the session's
+    shared checkpoint folder, so the input is read once, the membership is
+    computed once for all three writes, and a lost executor costs a re-read of
+    a checkpoint rather than a recomputation from the input.
     """
-    groups = A.hit_groups(hits).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = A.word_summary(groups).persist(StorageLevel.MEMORY_AND_DISK)
-    membership = A.source_topics(A.source_topic_counts(summary), threshold).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_report(A.keyword_occurrences(summary), f"{output_path}/{OCCURRENCES_REPORT}")
-        write_report(A.false_positives(groups, membership), f"{output_path}/{FALSE_POSITIVES_REPORT}")
-        write_report(A.keyword_relevance(summary, membership), f"{output_path}/{RELEVANCE_REPORT}")
-    finally:
-        membership.unpersist()
-        summary.unpersist()
-        groups.unpersist()
+    checkpoint_root(hits.sparkSession)
+    groups = A.hit_groups(hits).checkpoint()
+    summary = A.word_summary(groups).checkpoint()
+    membership = A.source_topics(A.source_topic_counts(summary), threshold).checkpoint()
+    write_report(A.keyword_occurrences(summary), f"{output_path}/{OCCURRENCES_REPORT}")
+    write_report(A.false_positives(groups, membership), f"{output_path}/{FALSE_POSITIVES_REPORT}")
+    write_report(A.keyword_relevance(summary, membership), f"{output_path}/{RELEVANCE_REPORT}")
 
 
 def analytics_job(spark: SparkSession, hits_path: str, output_path: str,
