@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from topiclens.operators import analytics as A
 from topiclens.operators import insights as I
 from topiclens.operators.lexicon import lexicon_entries
+from topiclens.plans import jobs
+from topiclens.plans.jobs import folded_parts
 from topiclens.plans.tables import archived_hits, lexicon, table_path
 from topiclens.schemas import RELEVANCE_REPORT
-from topiclens.session import checkpoint_root, scratch_dir
+from topiclens.session import scratch_dir
 
 THRESHOLD = A.DEFAULT_THRESHOLD
 
@@ -183,21 +185,8 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _membership_parts(spark: SparkSession, tables_dir: str):
-    """Folded hit groups, word summary and membership for multi-branch reports.
-
-    Each branch of these reports prunes different columns, so Spark would
-    scan and fold the raw archive, and sort the pairs by source for the
-    membership window, once per branch.  The three intermediate tables are
-    checkpointed to the shared checkpoint folder instead: the archive is read
-    once, the membership is computed once, and each branch reads the (small)
-    checkpoints.  Checkpoints also cut the lineage, so a lost executor costs a
-    re-read rather than a recomputation from the archive.
-    """
-    checkpoint_root(spark)
-    groups = A.hit_groups(archived_hits(spark, tables_dir)).checkpoint()
-    summary = A.word_summary(groups).checkpoint()
-    membership = A.source_topics(A.source_topic_counts(summary), THRESHOLD).checkpoint()
-    return groups, summary, membership
+    """Checkpointed folded groups, pair summary and membership of the archive."""
+    return folded_parts(archived_hits(spark, tables_dir), THRESHOLD)
 
 
 def load_archived_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,8 +345,6 @@ ANALYTICS_REPORTS_SQL = KEYWORD_RELEVANCE_SQL
 
 def analytics_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the analytics job into a scratch folder; return the relevance report it wrote."""
-    from topiclens.plans import jobs
-
     out = scratch_dir(spark, "reports")
     jobs.analytics_job(spark, table_path(tables_dir, "hit_archive"), out, THRESHOLD)
     return jobs.read_report(spark, out, RELEVANCE_REPORT)

@@ -16,9 +16,10 @@ from topiclens.functions.messages import encode
 from topiclens.operators import analytics as A
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
+from topiclens.plans.jobs import folded_parts
 from topiclens.plans.tables import archived_hits, lexicon, queue_table
 from topiclens.schemas import HIT_MESSAGE, MENTION_MESSAGE, WORD_MESSAGE
-from topiclens.session import checkpoint_root, scratch_dir
+from topiclens.session import scratch_dir
 
 # --- reference SQL ---------------------------------------------------------
 
@@ -191,16 +192,12 @@ def words_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reports_from_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword relevance report computed straight from the words queue.
 
-    The tagged hits feed several branches of the report (membership, presence
-    counts, the source total), each pruning different columns, so Spark would
-    decode and tag the words queue once per branch.  The hits, a small share of
-    the words, are checkpointed to the shared checkpoint folder first, which
-    also cuts the lineage back to the queue.
+    The words queue is decoded and tagged once: the folded hits, pair summary
+    and membership are checkpointed (see :func:`topiclens.plans.jobs.folded_parts`)
+    before the report's branches read them.
     """
-    checkpoint_root(spark)
-    hits = tagged_records(spark, tables_dir).select("source", "word", "topics").checkpoint()
-    summary = A.summarize(hits)
-    membership = A.source_topics(A.source_topic_counts(summary), A.DEFAULT_THRESHOLD)
+    hits = tagged_records(spark, tables_dir).select("source", "word", "topics")
+    _, summary, membership = folded_parts(hits, A.DEFAULT_THRESHOLD)
     return A.keyword_relevance(summary, membership)
 
 
