@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.text import (
     base_name,
+    default_stop_words,
     is_hidden_name,
-    remove_stop_words,
     split_lines,
     split_on_space,
-    strip_punctuation,
+    strip_punctuation_word,
 )
 
 
@@ -59,15 +59,22 @@ def extract_words(lines: DataFrame, lowercase: bool = False, strip: bool = False
                   column: str = "value") -> DataFrame:
     """Lines to one row per word, keeping the other columns; ``word`` replaces ``column``.
 
-    The disabled steps are left out of the plan entirely.
+    Lines are split first and the pieces exploded, so punctuation stripping and
+    the stop-word test run on the ``word`` column as plain expressions inside
+    whole-stage code generation (array lambdas would be interpreted).  The rows
+    are the same as stripping and filtering the arrays before flattening.
+    Disabled steps are left out of the plan entirely.
     """
     df = lowercase_lines(lines, column) if lowercase else lines
-    arrays = df.withColumn("_words", split_on_space(F.col(column))).drop(column)
+    keep = [c for c in df.columns if c != column]
+    words = df.select(*keep, F.explode(split_on_space(F.col(column))).alias("word"))
     if strip:
-        arrays = arrays.withColumn("_words", strip_punctuation(F.col("_words")))
+        words = words.withColumn("word", strip_punctuation_word(F.col("word")))
+    kept = F.col("word") != F.lit("")
     if drop_stop_words:
-        arrays = arrays.withColumn("_words", remove_stop_words(F.col("_words"), stop_words))
-    return flatten_words(arrays, "_words", "word")
+        stop = [w.lower() for w in (stop_words if stop_words is not None else default_stop_words())]
+        kept = kept & ~F.lower(F.col("word")).isin(stop)
+    return words.where(kept)
 
 
 def corpus_words(files: DataFrame, lowercase: bool = False, strip: bool = False,
