@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from topiclens.plans import archive_queries as aq
 from topiclens.plans import corpus_queries as cq
 from topiclens.plans import queue_queries as qq
@@ -47,3 +49,15 @@ def test_extraction_keeps_word_tests_out_of_array_lambdas(spark, sf_small):
     plan = plan_of(cq.extract_words(spark, sf_small))
     assert "lambdafunction" not in plan.lower()
     assert "Generate explode" in plan
+
+
+def test_broadcast_hint_only_below_the_row_bound(spark):
+    from topiclens.operators.lexicon import broadcast_if_small
+
+    small = spark.range(5)
+    big = spark.range(50)
+    other = spark.range(100).withColumnRenamed("id", "k")
+    hinted = other.join(broadcast_if_small(small, max_rows=10), other["k"] == F.col("id"))
+    unhinted = other.join(broadcast_if_small(big, max_rows=10), other["k"] == F.col("id"))
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in unhinted._jdf.queryExecution().logical().toString().lower()
