@@ -84,3 +84,14 @@ def test_encode_mention_messages_round_trip(spark, request, which):
     mentions = qq.topic_mentions(spark, d)
     assert back.exceptAll(mentions).count() == 0 and mentions.exceptAll(back).count() == 0
     assert all(v.startswith('{"source":') or v.startswith('{"topic":') for v in (r.value for r in encoded.collect()))
+
+
+def test_merged_sketches_estimate_the_whole_archive(spark, sf_small):
+    hits = archived_hits(spark, sf_small)
+    first, second = hits.randomSplit([0.5, 0.5], seed=3)
+    merged = I.merge_word_presence_sketches(I.word_presence_sketches(first), I.word_presence_sketches(second))
+    approx = {r.word: r.approx_sources for r in merged.collect()}
+    exact = {r.word: r.global_nbr_presence for r in aq.word_presence(spark, sf_small).collect() if r.word is not None}
+    assert set(approx) == set(exact)
+    for word, g in exact.items():
+        assert abs(approx[word] - g) <= 0.1 * g

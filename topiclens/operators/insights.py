@@ -71,6 +71,26 @@ def approx_word_presence(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", lg_k)).cast("double").alias("approx_sources")))
 
 
+def word_presence_sketches(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One HLL sketch of sources per non-null word: ``word, sources_sketch`` (binary).
+
+    Sketches can be stored and merged with :func:`merge_word_presence_sketches`
+    when new hits arrive, so estimates for a growing archive never rescan it.
+    """
+    return (hits.where(F.col("word").isNotNull())
+            .groupBy("word").agg(F.hll_sketch_agg("source", lg_k).alias("sources_sketch")))
+
+
+def merge_word_presence_sketches(*sketch_tables: DataFrame) -> DataFrame:
+    """Merge stored sketch tables and estimate: ``word, approx_sources``."""
+    union = sketch_tables[0]
+    for table in sketch_tables[1:]:
+        union = union.unionByName(table)
+    return (union.groupBy("word")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sources_sketch", True)).cast("double")
+                 .alias("approx_sources")))
+
+
 def approx_keywords_per_source(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated ``n(s)`` per non-null source from mergeable HLL sketches."""
     return (hits.where(F.col("source").isNotNull())
