@@ -16,7 +16,7 @@ from topiclens.plans import jobs
 from topiclens.plans.jobs import folded_parts
 from topiclens.plans.tables import archived_hits, lexicon, table_path
 from topiclens.schemas import RELEVANCE_REPORT
-from topiclens.session import scratch_dir
+from topiclens.session import checkpoint_root, scratch_dir
 
 THRESHOLD = A.DEFAULT_THRESHOLD
 
@@ -355,13 +355,19 @@ def membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Compares membership over ``hit_archive`` with membership over the archive
     plus every distinct ``hit_queue`` record, decoded: ``source, topic, change``.
+    The archive is folded once (checkpointed); the pending records' folded
+    groups are added to it for the second membership.
     """
     from topiclens.operators.records import decode_records, distinct_records
     from topiclens.plans.tables import queue_table
     from topiclens.schemas import HIT_MESSAGE
 
-    archived = archived_hits(spark, tables_dir)
+    checkpoint_root(spark)
+    archived = A.hit_groups(archived_hits(spark, tables_dir)).checkpoint()
     pending = decode_records(distinct_records(queue_table(spark, tables_dir, "hit_queue")), HIT_MESSAGE, keep=[])
-    before = A.membership_from_hits(archived, THRESHOLD)
-    after = A.membership_from_hits(archived.unionByName(pending), THRESHOLD)
-    return I.membership_changes(before, after)
+    combined = archived.unionByName(A.hit_groups(pending))
+
+    def members(groups: DataFrame) -> DataFrame:
+        return A.source_topics(A.source_topic_counts(A.word_summary(groups)), THRESHOLD)
+
+    return I.membership_changes(members(archived), members(combined))
