@@ -55,3 +55,18 @@ def test_load_hits_of_missing_or_empty_folder_is_empty(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     df = load_hits(spark, str(tmp_path / "empty"))
     assert df.schema == HITS and df.count() == 0
+
+
+def test_kafka_rows_map_to_queue_records(spark):
+    import datetime as dt
+
+    from topiclens.schemas import QUEUE_RECORD
+
+    # A DataFrame shaped like Spark's Kafka source output, made up for the test.
+    kafka_rows = spark.createDataFrame(
+        [(None, b'{"source":"s","word":"w"}', "words", 3, 42, dt.datetime(2026, 10, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    records = KafkaQueues._records(kafka_rows)
+    assert records.schema == QUEUE_RECORD
+    row = records.first()
+    assert (row.partition_id, row.msg_offset, bytes(row.value)) == (3, 42, b'{"source":"s","word":"w"}')
