@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.llm import lines, packing, quality, simhash
+from topiclens.llm import decontaminate, lines, packing, quality, simhash
 from topiclens.llm.queries import tokenizer_file
 from topiclens.plans.tables import read_table
 from topiclens.session import scratch_dir
@@ -22,9 +22,8 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that others hold too; ``n_chars`` follows the text."""
-    cleaned = lines.drop_common_lines(docs).select("doc_id", "text")
-    texts = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.drop("text", "n_chars").join(texts, "doc_id").select(docs.columns)
+    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return lines.drop_common_lines(docs).withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,6 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return simhash.keep_one_of_each(docs, shingle_words=3).select(docs.columns)
 
 
+def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents in which no passage of the table ``benchmark`` occurs."""
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return decontaminate.drop_contaminated(docs, benchmark).select(docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The tokens of all documents, packed into sequences."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -41,6 +46,7 @@ STAGES = [
     ("quality rules", reject_low_quality),
     ("line dedup", drop_common_lines),
     ("near-duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_leaked),
     ("packing", pack_sequences),
 ]
 

@@ -1,4 +1,3 @@
-import hashlib
 from collections import defaultdict
 
 from topiclens.llm import lines
@@ -28,7 +27,7 @@ def test_matches_plain_rule_whatever_the_batches(spark):
     made = texts()
     for batches in (1, 5):
         found = lines.drop_common_lines(documents(spark), batches=batches)
-        assert {row[0]: tuple(row[1:]) for row in found.collect()} == expected(made)
+        assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in found.collect()} == expected(made)
     assert sum(row[2] for row in expected(made).values()) > 20
 
 
@@ -38,4 +37,3 @@ def test_no_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(None, line), (1, line), (2, line), (2, line)], "doc_id long, text string")
     found = sorted((row.doc_id or 0, row.text) for row in lines.drop_common_lines(docs).collect())
     assert found == [(0, ""), (1, ""), (2, line), (2, line)]
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0")

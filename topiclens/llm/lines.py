@@ -127,13 +127,14 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str, min_chars: int = MIN_C
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
                       batches: int = BATCHES) -> DataFrame:
-    """``id_col, text_col, n_lines, n_dropped``: every row without its common lines.
+    """Every row without its common lines, with its ``n_lines`` before and ``n_dropped``.
 
     A line of at least ``min_chars`` code points that at least ``min_docs``
     documents hold stays only in the one with the largest id, each time it
     occurs there.  The other lines stay in order, joined by a line feed.  A null
     text counts as one empty line.  A row is a document; rows that share an id
-    keep and lose lines together, and a null id is smaller than any other.
+    keep and lose lines together, and a null id is smaller than any other.  The
+    other columns stay, but for any named ``n_lines`` or ``n_dropped`` before.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -152,10 +153,13 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .groupBy("id").agg(F.collect_set("key").alias("common")).checkpoint())
     index.close()
 
+    columns = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
+    body = columns.index(text_col)
+
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, dropped = [], [], []
-            for text, common in zip(texts_of(batch, 1), batch.column(2).to_pylist()):
+            for text, common in zip(texts_of(batch, body), batch.column(len(columns)).to_pylist()):
                 all_lines = text.split(b"\n")
                 kept = all_lines
                 if common:
@@ -164,17 +168,17 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 texts.append(b"\n".join(kept))
                 counts.append(len(all_lines))
                 dropped.append(len(all_lines) - len(kept))
+            made = batch.columns[:len(columns)]
+            made[body] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pa.array(counts, pa.int64()), pa.array(dropped, pa.int64())],
-                [id_col, text_col, "n_lines", "n_dropped"])
-
-    rows = docs.select(F.col(f"`{id_col}`").alias("row_id"), utf8(text_col).alias("body"))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return (rows.join(losers, F.col("row_id").eqNullSafe(F.col("id")), "left")
-            .select("row_id", "body", "common")
-            .mapInArrow(rewrite, f"`{id_col}` {id_type}, `{text_col}` string, "
-                                 "n_lines long, n_dropped long"))
+                [*made, pa.array(counts, pa.int64()), pa.array(dropped, pa.int64())],
+                [*columns, "n_lines", "n_dropped"])
+
+    rows = docs.select(*(utf8(c).alias(c) if c == text_col else F.col(f"`{c}`") for c in columns))
+    losers = losers.select(F.col("id").alias("__line_owner"), F.col("common").alias("__common_lines"))
+    joined = rows.join(losers, F.col(f"`{id_col}`").eqNullSafe(F.col("__line_owner")), "left")
+    return (joined.drop("__line_owner")
+            .mapInArrow(rewrite, f"{_ddl(docs.select(columns))}, n_lines long, n_dropped long"))
 
 
 def _ddl(df: DataFrame) -> str:

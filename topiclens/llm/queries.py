@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.llm import lines, packing, quality, simhash
+from topiclens.llm import chat, decontaminate, lines, packing, quality, simhash, urls
 from topiclens.plans.tables import read_table
 
 
@@ -44,3 +44,30 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles and its near-duplicate group."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document are benchmark passages, and of which items."""
+    found = decontaminate.find_passages(read_table(spark, tables_dir, "documents"),
+                                        read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of ``turns (conv_id, turn, role, text)``, read back from the formatted conversations."""
+    back = (chat.format_conversations(turns)
+            .withColumn("turns", chat.read_turns(F.col("formatted")))
+            .withColumn("loss", chat.learned_text(F.col("formatted"), F.col("learned"))))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(said, 256).alias("turns_sha256"),
+                       F.char_length("loss").cast("long").alias("loss_chars"),
+                       F.sha2("loss", 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def url_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Host, path, winning rule and verdict of every page's URL."""
+    return urls.judge_urls(pages, rules)
