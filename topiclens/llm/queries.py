@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.llm import chat, decontaminate, lines, packing, quality, simhash, urls
+from topiclens.llm import chat, decontaminate, html, lines, packing, quality, simhash, tokens, urls
 from topiclens.plans.tables import read_table
 
 
@@ -71,3 +71,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def url_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Host, path, winning rule and verdict of every page's URL."""
     return urls.judge_urls(pages, rules)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html.main_text(read_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    return tokens.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
