@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.llm import chat, decontaminate, html, lines, packing, quality, simhash, tokens, urls
+from topiclens.llm import (chat, decontaminate, html, lines, packing, quality, repeats, simhash, tokens,
+                           urls)
 from topiclens.plans.tables import read_table
 
 
@@ -82,3 +83,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of unigram tokens of every document."""
     return tokens.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier documents, and a digest of the rest."""
+    cut = repeats.cut_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
