@@ -11,6 +11,7 @@ which is at the ends of repeated passages, are single strings compared.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from topiclens.session import checkpoint_root
 
 #: Bytes of the shortest repeat, and of the grams that anchor it (a power of two).
 MIN_BYTES, GRAM = 50, 16
+#: Bytes by which a repeat exceeds its anchor on one side at least.
+REACH = (MIN_BYTES - GRAM + 1) // 2
 #: A span is one number: its first byte times SPAN plus its length in strings.
 SPAN = 64
 
@@ -102,16 +105,41 @@ def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(known)], ["anchor", "context", "id", "span", "known"])
 
 
-def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``string, id, span``: the single strings of each text's listed spans."""
+def _ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, id, span, body``: the listed contexts of each text under longer strings than the anchor.
+
+    A repeat reaches ``REACH`` bytes beyond the anchor on one side at least, so
+    contexts have a repeat in common only if they share the anchor with that many
+    bytes before it or after it.
+    """
     for batch in batches:
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        found = []
         for doc, text, spans in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2).to_pylist()):
-            at = _positions(np.array(spans, np.int64))
-            found.append((string_hashes(text, MIN_BYTES)[at], np.full(len(at), doc, np.int64), at * SPAN + 1))
-        string, doc, span = map(np.concatenate, zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(string.view(np.int64)), pa.array(doc), pa.array(span)],
-                                         ["string", "id", "span"])
+            grams, longer = string_hashes(text, GRAM), string_hashes(text, GRAM + REACH)
+            for span in spans:
+                at, end = span // SPAN, span // SPAN + span % SPAN + MIN_BYTES - 1
+                anchor = grams[at:at + MIN_BYTES - GRAM + 1].min()
+                places = at + np.flatnonzero(grams[at:end - GRAM + 1] == anchor)
+                before = places[places - REACH >= at] - REACH
+                after = places[places + GRAM + REACH <= end]
+                found += [(key, doc, span, text[at:end]) for key in
+                          set(longer[before].view(np.int64).tolist()) | set(longer[after].view(np.int64).tolist())]
+        key, doc, span, body = zip(*found) if found else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(span, pa.int64()), pa.array(body, pa.binary())],
+            ["key", "id", "span", "body"])
+
+
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``string, id, span``: the single strings of each context."""
+    for batch in batches:
+        hashes = [string_hashes(body, MIN_BYTES) for body in texts_of(batch, 2)]
+        sizes = np.array([len(own) for own in hashes], np.int64)
+        string = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        at = _positions(batch.column(1).to_numpy() // SPAN * SPAN + sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(string.view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
+             pa.array(at * SPAN + 1)], ["string", "id", "span"])
 
 
 def _positions(spans: np.ndarray) -> np.ndarray:
@@ -162,12 +190,32 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .withColumn("repeat", F.col("known") | (F.col("id") > F.col("first")))
              .where("repeat or least < most").select("id", "span", "repeat").checkpoint())
 
-    ends = marks.where("not repeat").groupBy("id").agg(F.collect_list("span").alias("spans"))
-    strings = texts.join(ends, "id").mapInArrow(_strings, "string long, id long, span long")
-    repeated = (strings.withColumn("first", F.min("id").over(Window.partitionBy("string")))
-                .where("id > first").select("id", "span"))
+    _release_shuffles(docs)
+
+    listed = marks.where("not repeat").groupBy("id").agg(F.collect_list("span").alias("spans"))
+    ends = texts.join(listed, "id").mapInArrow(_ends, "key long, id long, span long, body binary").checkpoint()
+    close = ends.join(_shared(ends, "key"), "key", "left_semi").select("id", "span", "body").distinct()
+    strings = close.mapInArrow(_strings, "string long, id long, span long").checkpoint()
+    repeated = strings.join(_shared(strings, "string"), "string").where("id > first").select("id", "span")
     spans = (marks.where("repeat").select("id", "span").unionByName(repeated)
-             .groupBy("id").agg(F.collect_list("span").alias("spans")))
+             .groupBy("id").agg(F.collect_list("span").alias("spans")).checkpoint())
+    _release_shuffles(docs)
     cut = texts.join(spans, "id", "left").mapInArrow(
         _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return cut.withColumnRenamed("id", id_col)
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """``key, first``: the keys that several documents have, with the smallest id."""
+    return (rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+            .where("first < last").drop("last"))
+
+
+def _release_shuffles(df: DataFrame) -> None:
+    """Free the disk that finished steps hold.
+
+    Spark deletes shuffle files once the plans that made them are collected as
+    garbage, which may otherwise be long after a checkpoint has replaced them.
+    """
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
