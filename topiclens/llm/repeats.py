@@ -195,7 +195,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     listed = marks.where("not repeat").groupBy("id").agg(F.collect_list("span").alias("spans"))
     ends = texts.join(listed, "id").mapInArrow(_ends, "key long, id long, span long, body binary").checkpoint()
     close = ends.join(_shared(ends, "key"), "key", "left_semi").select("id", "span", "body").distinct()
-    strings = close.mapInArrow(_strings, "string long, id long, span long").checkpoint()
+    strings = close.mapInArrow(_strings, "string long, id long, span long")
     repeated = strings.join(_shared(strings, "string"), "string").where("id > first").select("id", "span")
     spans = (marks.where("repeat").select("id", "span").unionByName(repeated)
              .groupBy("id").agg(F.collect_list("span").alias("spans")).checkpoint())
