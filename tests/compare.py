@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["lexicon", "corpus_files", "word_queue", "hit_queue", "mention_queue", "hit_archive"]
+TABLES = ["lexicon", "lexicon_versions", "corpus_files", "word_queue", "hit_queue", "mention_queue", "hit_archive"]
 
 
 def _norm(v):

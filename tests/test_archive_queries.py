@@ -32,6 +32,8 @@ CASES = [
     (Q.load_archived_hits, Q.LOAD_ARCHIVED_HITS_SQL),
     (Q.source_topics_by_topic_share, Q.SOURCE_TOPICS_BY_TOPIC_SHARE_SQL),
     (Q.keyword_false_positive_rate, Q.KEYWORD_FALSE_POSITIVE_RATE_SQL),
+    (Q.retag_archive, Q.RETAG_ARCHIVE_SQL),
+    (Q.lexicon_change_impact, Q.LEXICON_CHANGE_IMPACT_SQL),
     (Q.membership_changes, Q.MEMBERSHIP_CHANGES_SQL),
 ]
 

@@ -53,11 +53,10 @@ def py_relevance(rows, members):
 def run(spark):
     def go(rows):
         hits = spark.createDataFrame(rows, "source string, word string, topics array<string>")
-        groups = A.hit_groups(hits)
-        summary = A.word_summary(groups)
+        summary = A.summarize(hits)
         membership = A.source_topics(A.source_topic_counts(summary))
         members = {tuple(r) for r in membership.collect()}
-        fps = Counter(tuple(r) for r in A.false_positives(groups, membership).collect())
+        fps = Counter(tuple(r) for r in A.false_positives(hits, membership).collect())
         rel = {(r[0], r[1]): (r[2], r[3], r[4]) for r in A.keyword_relevance(summary, membership).collect()}
         return members, fps, rel
     return go
@@ -81,11 +80,10 @@ def test_hot_source_with_repeated_rows(spark):
     rows = ([("hot", "a", ["x"])] * 9000 + [("hot", "b", ["y"])] * 3000 + [("hot", "c", ["x"])] * 50
             + [("cold", "a", ["x"])])
     hits = spark.createDataFrame(rows, "source string, word string, topics array<string>")
-    groups = A.hit_groups(hits)
-    summary = A.word_summary(groups)
+    summary = A.summarize(hits)
     membership = A.source_topics(A.source_topic_counts(summary), 0.5)
     assert {tuple(r) for r in membership.collect()} == {("hot", "x"), ("cold", "x")}
-    fps = Counter(tuple(r) for r in A.false_positives(groups, membership).collect())
+    fps = Counter(tuple(r) for r in A.false_positives(hits, membership).collect())
     assert fps == Counter({("hot", "b", "x"): 3000})
     occ = {(r[0], r[1]): r[2] for r in A.keyword_occurrences(summary).collect()}
     assert occ[("hot", "a")] == 9000

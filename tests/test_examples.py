@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.messages import decode, encode
 from topiclens.operators import analytics as A
+from topiclens.operators import insights as I
 from topiclens.operators import lexicon as L
 from topiclens.operators import words as W
 from topiclens.schemas import HITS, LEXICON, WORD_MESSAGE
@@ -21,7 +22,7 @@ def words_of(spark, line, **flags):
 
 
 def test_split_keeps_case_and_punctuation(spark):
-    assert words_of(spark, "This a line!") == ["This", "a", "line!"]
+    assert words_of(spark, "Bake THE bread, slowly?") == ["Bake", "THE", "bread,", "slowly?"]
 
 
 def test_empty_line_gives_no_words(spark):
@@ -29,15 +30,15 @@ def test_empty_line_gives_no_words(spark):
 
 
 def test_lower_case(spark):
-    assert words_of(spark, "This a line!", lowercase=True) == ["this", "a", "line!"]
+    assert words_of(spark, "Bake THE bread, slowly?", lowercase=True) == ["bake", "the", "bread,", "slowly?"]
 
 
 def test_punctuation_removal_drops_lone_mark(spark):
-    assert words_of(spark, "This ; a line!", strip=True) == ["This", "a", "line"]
+    assert words_of(spark, "Bake , bread. slowly!", strip=True) == ["Bake", "bread", "slowly"]
 
 
 def test_stop_words_ignore_case(spark):
-    assert words_of(spark, "This a line", drop_stop_words=True) == ["line"]
+    assert words_of(spark, "Bake the bread with THE yeast", drop_stop_words=True) == ["Bake", "bread", "yeast"]
 
 
 def test_tabs_stay_inside_tokens(spark):
@@ -53,9 +54,9 @@ def test_stop_words_keep_punctuated_forms(spark):
 
 
 def test_keyword_index_inverts_with_shared_keyword(spark):
-    lex = spark.createDataFrame([("1", ["a", "b"]), ("2", ["b", "c"]), ("3", [])], LEXICON)
+    lex = spark.createDataFrame([("tea", ["assam", "mint", "oolong"]), ("herb", ["mint", "thyme"]), ("soup", [])], LEXICON)
     got = {r.word: r.topics for r in L.keyword_index(lex).collect()}
-    assert got == {"a": ["1"], "b": ["1", "2"], "c": ["2"]}
+    assert got == {"mint": ["herb", "tea"], "thyme": ["herb"], "assam": ["tea"], "oolong": ["tea"]}
 
 
 def test_keyword_listed_twice_repeats_topic(spark):
@@ -88,20 +89,35 @@ def membership(spark, rows_, threshold=0.6):
 
 
 def test_occurrence_counts(spark):
-    h = hits_df(spark, [("f1", "w1", []), ("f1", "w1", []), ("f1", "w2", []), ("f2", "w1", [])])
+    h = hits_df(spark, [("menu", "mint", ["tea"])] * 3 + [("menu", "assam", None)] + [("recipe", "mint", [])] * 2)
     assert rows(A.keyword_occurrences_from_hits(h)) == Counter(
-        {("f1", "w1", 2): 1, ("f1", "w2", 1): 1, ("f2", "w1", 1): 1})
+        {("menu", "mint", 3): 1, ("menu", "assam", 1): 1, ("recipe", "mint", 2): 1})
 
 
 def test_membership_at_threshold(spark):
-    m = membership(spark, [("f1", "w1", ["sport", "color"]), ("f1", "w2", ["sport"]), ("f1", "w3", ["sport"]),
-                           ("f1", "w4", ["food"]), ("f2", "w4", ["food"]), ("f2", "w5", ["food"]),
-                           ("f2", "w5", ["color"])])
-    assert rows(m) == Counter({("f1", "sport"): 1, ("f2", "food"): 1})
+    # menu: tea 3 of 4, herb 2 of 4; recipe: herb 2 of 3, tea 1 of 3.
+    m = membership(spark, [("menu", "mint", ["herb", "tea"]), ("menu", "assam", ["tea"]), ("menu", "oolong", ["tea"]),
+                           ("menu", "basil", ["herb"]), ("recipe", "thyme", ["herb"]), ("recipe", "basil", ["herb"]),
+                           ("recipe", "oolong", ["tea"])])
+    assert rows(m) == Counter({("menu", "tea"): 1, ("recipe", "herb"): 1})
+
+
+def test_topic_of_null_words_only_counts_zero(spark):
+    hits = hits_df(spark, [("menu", "mint", ["herb"]), ("menu", None, ["tea"]), ("blank", None, ["tea"])])
+    counts = A.source_topic_counts(A.summarize(hits))
+    assert rows(counts) == Counter({("menu", "herb", 1, 1): 1, ("menu", "tea", 0, 1): 1, ("blank", "tea", 0, 0): 1})
+    assert rows(A.source_topics(counts)) == Counter({("menu", "herb"): 1})
+    assert rows(I.keyword_sources_outside_topic(counts)) == Counter({("tea", "menu", 0): 1, ("tea", "blank", 0): 1})
+
+
+def test_sketches_count_empty_strings(spark):
+    hits = hits_df(spark, [("menu", "", []), ("menu", None, []), ("", "mint", []), ("recipe", None, [])])
+    assert rows(I.approx_keywords_per_source(hits)) == Counter({("menu", 1.0): 1, ("", 1.0): 1, ("recipe", 0.0): 1})
+    assert rows(I.approx_word_presence(hits)) == Counter({("", 1.0): 1, ("mint", 1.0): 1})
 
 
 def test_repeated_word_counts_once(spark):
-    m = membership(spark, [("f1", "w1", ["sport"]), ("f1", "w1", ["sport"]), ("f1", "w2", ["color"])])
+    m = membership(spark, [("menu", "assam", ["tea"])] * 3 + [("menu", "thyme", ["herb"])])
     assert m.count() == 0
 
 
@@ -111,44 +127,34 @@ def test_three_of_five_is_not_above_point_six(spark):
 
 
 def test_shared_keyword_gives_two_memberships(spark):
-    m = membership(spark, [("s", "striker", ["plane", "sport"])])
-    assert rows(m) == Counter({("s", "plane"): 1, ("s", "sport"): 1})
+    m = membership(spark, [("menu", "mint", ["herb", "tea"])])
+    assert rows(m) == Counter({("menu", "herb"): 1, ("menu", "tea"): 1})
 
 
 def test_false_positives_with_two_topics(spark):
-    h = hits_df(spark, [("f1", "w1", ["sport", "color"]), ("f1", "w0", ["color"]), ("f1", "w2", ["sport"]),
-                        ("f2", "w3", ["color"]), ("f2", "w4", ["color", "sport"])])
-    m = spark.createDataFrame([("f1", "sport"), ("f1", "color"), ("f2", "sport")], "source string, topic string")
-    got = A.false_positives(A.hit_groups(h), m)
-    assert rows(got) == Counter({("f1", "w0", "sport"): 1, ("f1", "w2", "color"): 1, ("f2", "w3", "sport"): 1})
+    h = hits_df(spark, [("menu", "mint", ["herb", "tea"]), ("menu", "assam", ["tea"]), ("menu", "thyme", ["herb"]),
+                        ("recipe", "oolong", ["tea"]), ("recipe", "basil", ["herb"]), ("other", "assam", ["tea"])])
+    m = spark.createDataFrame([("menu", "tea"), ("menu", "herb"), ("recipe", "herb")], "source string, topic string")
+    assert rows(A.false_positives(h, m)) == Counter(
+        {("menu", "assam", "herb"): 1, ("menu", "thyme", "tea"): 1, ("recipe", "oolong", "herb"): 1})
 
 
 def test_false_positives_keep_repeats_empty_and_skip_null_topics(spark):
     h = hits_df(spark, [("s", "a", ["x"]), ("s", "b", []), ("s", "b", []), ("s", "c", None)])
     m = spark.createDataFrame([("s", "x")], "source string, topic string")
-    got = A.false_positives(A.hit_groups(h), m)
+    got = A.false_positives(h, m)
     assert rows(got) == Counter({("s", "b", "x"): 2})
 
 
-def test_expanding_large_counts_is_exact(spark):
-    from topiclens.operators.skew import expand_counts
-
-    df = spark.createDataFrame([("hot", 10_001), ("cold", 1), ("none", 0)], "k string, n long")
-    got = expand_counts(df, "n", chunk_rows=1000).groupBy("k").count()
-    assert rows(got) == Counter({("hot", 10_001): 1, ("cold", 1): 1})
-
-
 def test_relevance_rates(spark):
-    present = {"w1": ["f1", "f2", "f3", "f5"], "w2": ["f4", "f6"]}
-    hits = hits_df(spark, [(s, w, []) for w, ss in present.items() for s in ss])
-    m = spark.createDataFrame([("f1", "sport"), ("f2", "sport"), ("f4", "sport"), ("f1", "color"),
-                               ("f6", "color"), ("f3", "food")], "source string, topic string")
-    got = {(r.topic, r.word): (r.presence_rate_in_belonged_sources, r.absence_rate_in_belonged_sources,
-                               r.presence_rate_in_non_belonged_sources)
-           for r in A.keyword_relevance(A.summarize(hits), m).collect()}
-    want = {("sport", "w1"): (2 / 3, 1 / 3, 2 / 3), ("color", "w1"): (1 / 2, 1 / 2, 3 / 4),
-            ("food", "w1"): (1.0, 0.0, 3 / 5), ("sport", "w2"): (1 / 3, 2 / 3, 1 / 3),
-            ("color", "w2"): (1 / 2, 1 / 2, 1 / 4)}
+    # Five sources; three belong to herb, two to tea.
+    present = {"mint": "abc", "thyme": "cd", "assam": "e"}
+    hits = hits_df(spark, [(source, word, []) for word, sources in present.items() for source in sources])
+    m = spark.createDataFrame([("a", "herb"), ("c", "herb"), ("d", "herb"), ("b", "tea"), ("e", "tea")],
+                              "source string, topic string")
+    got = {(r.topic, r.word): tuple(r)[2:] for r in A.keyword_relevance(A.summarize(hits), m).collect()}
+    want = {("herb", "mint"): (2 / 3, 1 / 3, 1 / 2), ("herb", "thyme"): (2 / 3, 1 / 3, 0.0),
+            ("tea", "mint"): (1 / 2, 1 / 2, 2 / 3), ("tea", "assam"): (1 / 2, 1 / 2, 0.0)}
     assert set(got) == set(want)
     for key, rates in want.items():
         assert got[key] == pytest.approx(rates, abs=1e-9)
@@ -172,33 +178,26 @@ def test_reports_of_empty_input_are_empty(spark, tmp_path):
         assert spark.read.parquet(f"{out}/{name}").count() == 0
 
 
-def test_end_to_end_sample(spark):
-    # The two small sample files and three-topic lexicon used as the product's worked example.
+def test_from_lines_to_reports(spark):
     lines = spark.createDataFrame(
-        [("file_1", "My Way IS red the1 Hard color way tennis"), ("file_1", "green was wood"),
-         ("file_1", "Sometime s"), ("file_2", "Here is an example of football"),
-         ("file_2", "a plane should never crash but it does"), ("file_2", "striker")],
-        "source string, value string")
-    lex = spark.createDataFrame([("color", ["red", "blue", "green"]),
-                                 ("sport", ["football", "tennis", "horseriding", "striker"]),
-                                 ("plane", ["wing", "pilot", "propeller", "striker"])], LEXICON)
+        [("market", "Fresh mint and thyme today"), ("market", "no oolong left herb"),
+         ("kettle", "pour the assam over mint"), ("kettle", "tea")], "source string, value string")
+    lex = spark.createDataFrame([("herb", ["mint", "thyme", "basil"]), ("tea", ["assam", "oolong", "mint"])], LEXICON)
     words = W.extract_words(lines)
-    assert words.count() == 29
+    assert words.count() == 15
     hits = L.tag_keywords(words, L.keyword_index(lex)).select("source", "word", "topics")
-    assert rows(hits) == Counter({("file_1", "red", ("color",)): 1, ("file_1", "tennis", ("sport",)): 1,
-                                  ("file_1", "green", ("color",)): 1, ("file_2", "football", ("sport",)): 1,
-                                  ("file_2", "striker", ("plane", "sport")): 1})
-    mentions = L.topic_mentions(words, L.topic_names(lex))
-    assert rows(mentions) == Counter({("file_1", "color"): 1, ("file_2", "plane"): 1})
-    groups = A.hit_groups(hits)
-    summary = A.word_summary(groups)
+    assert rows(hits) == Counter({
+        ("market", "mint", ("herb", "tea")): 1, ("market", "thyme", ("herb",)): 1, ("market", "oolong", ("tea",)): 1,
+        ("kettle", "assam", ("tea",)): 1, ("kettle", "mint", ("herb", "tea")): 1})
+    assert rows(L.topic_mentions(words, L.topic_names(lex))) == Counter({("market", "herb"): 1, ("kettle", "tea"): 1})
+    summary = A.summarize(hits)
     m = A.source_topics(A.source_topic_counts(summary))
-    assert rows(m) == Counter({("file_1", "color"): 1, ("file_2", "sport"): 1})
-    assert rows(A.false_positives(groups, m)) == Counter({("file_1", "tennis", "color"): 1})
-    rel = A.keyword_relevance(summary, m).collect()
-    assert {(r.topic, r.word) for r in rel} == {("color", "red"), ("color", "green"), ("color", "tennis"),
-                                                ("sport", "football"), ("sport", "striker")}
-    assert all((r[2], r[3], r[4]) == (1.0, 0.0, 0.0) for r in rel)
+    assert rows(m) == Counter({("market", "herb"): 1, ("market", "tea"): 1, ("kettle", "tea"): 1})
+    assert rows(A.false_positives(hits, m)) == Counter({("market", "thyme", "tea"): 1, ("market", "oolong", "herb"): 1})
+    assert rows(A.keyword_relevance(summary, m)) == Counter({
+        ("herb", "mint", 1.0, 0.0, 1.0): 1, ("herb", "thyme", 1.0, 0.0, 0.0): 1, ("herb", "oolong", 1.0, 0.0, 0.0): 1,
+        ("tea", "mint", 1.0, 0.0, None): 1, ("tea", "thyme", 0.5, 0.5, None): 1, ("tea", "oolong", 0.5, 0.5, None): 1,
+        ("tea", "assam", 0.5, 0.5, None): 1})
 
 
 def test_message_round_trip_and_malformed_payloads(spark):
@@ -231,5 +230,5 @@ def test_feature_transformer_in_place_matches_column_function(spark):
 def test_null_topic_element_does_not_hide_a_false_positive(spark):
     h = hits_df(spark, [("s", "a", ["x"]), ("s", "b", ["y", None]), ("s", "c", ["x", None])])
     m = spark.createDataFrame([("s", "x")], "source string, topic string")
-    got = A.false_positives(A.hit_groups(h), m)
+    got = A.false_positives(h, m)
     assert rows(got) == Counter({("s", "b", "x"): 1})

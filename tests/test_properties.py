@@ -46,10 +46,9 @@ def test_occurrence_counts_add_up_to_rows(spark, odd_dir):
 
 def test_false_positives_are_off_topic_pairs_without_topics(spark, odd_dir):
     hits = archived_hits(spark, odd_dir)
-    groups = A.hit_groups(hits)
-    membership = A.source_topics(A.source_topic_counts(A.word_summary(groups)))
-    pairs = A.off_topic_filter(groups, membership).drop("topics")
-    assert bag(pairs) == bag(A.false_positives(groups, membership))
+    membership = A.source_topics(A.source_topic_counts(A.summarize(hits)))
+    pairs = A.off_topic_filter(hits, membership).drop("topics")
+    assert bag(pairs) == bag(A.false_positives(hits, membership))
 
 
 def test_relevance_counts_are_bounded(spark, odd_dir):

@@ -3,12 +3,17 @@ micro-batch or a later one."""
 
 import datetime as dt
 import json
+import os
+import random
+
+import pytest
 
 from topiclens.schemas import HIT_MESSAGE, QUEUE_RECORD
 from topiclens.session import scratch_dir
 from topiclens.sources.queues import FolderQueues
-from topiclens.streaming import archive
-from topiclens.streaming.batches import read_batches
+from topiclens.sources.archive import load_hits
+from topiclens.streaming import archive, counts, route
+from topiclens.streaming.batches import read_batches, write_batch
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -48,7 +53,70 @@ def test_one_file_per_batch_still_copies_each_record_once(spark):
             queues.location("word_topics"))
     base = f"{out}/base"
     archive.run_archive(spark, queues, base, f"{out}/ck", queues=("word_topics",), timeout_s=600)
-    batches = spark.read.parquet(f"{base}/word_topics").select("batch_id").distinct().count()
     rows = sorted(r.word for r in read_batches(spark, f"{base}/word_topics", HIT_MESSAGE).collect())
     assert rows == [f"w{o}" for o in range(6)]
-    assert batches == 3
+    assert spark.read.parquet(f"{base}/word_topics").columns == ["source", "word", "topics"]
+
+
+def test_records_out_of_offset_order_are_all_kept(spark):
+    out = scratch_dir(spark, "replays")
+    queues = FolderQueues(f"{out}/queues", replays=True, max_files_per_trigger=1)
+    offsets = list(range(120))
+    random.Random(4).shuffle(offsets)
+    for start in range(0, 120, 40):
+        rows = [record(o % 3, o) for o in [*offsets[start:start + 40], *offsets[:5]]]
+        spark.createDataFrame(rows, QUEUE_RECORD).coalesce(1).write.mode("append").parquet(queues.location("word_topics"))
+    archive.run_archive(spark, queues, f"{out}/base", f"{out}/ck", queues=("word_topics",), timeout_s=600)
+    assert sorted(r.word for r in spark.read.parquet(f"{out}/base/word_topics").collect()) == sorted(f"w{o}" for o in offsets)
+
+
+def test_writers_share_a_queue(spark):
+    # Made-up words; two routing jobs and two publishes add to the same queue.
+    out = scratch_dir(spark, "writers")
+    queues = FolderQueues(f"{out}/queues")
+    lexicon = spark.createDataFrame([("harbours", ["quay"])], "topic string, keywords array<string>")
+    message = lambda word: spark.createDataFrame([('{"source": "s", "word": "%s"}' % word,)], "value string")
+    queues.write_batch(message("quay"), "words")
+    for job in ("one", "two"):
+        route.await_all(route.start_route(spark, queues, lexicon, f"{out}/{job}", starting_offsets="earliest",
+                                          available_now=True), 600)
+    queues.write_batch(message("quay"), "word_topics")
+    queues.write_batch(message("quay"), "word_topics")
+    hits = queues.read_batch(spark, "word_topics")
+    assert hits.count() == 4 and hits.select("partition_id", "msg_offset").distinct().count() == 4
+
+
+def test_retried_append_adds_nothing_twice(spark):
+    out = scratch_dir(spark, "append")
+    queues = FolderQueues(f"{out}/queues")
+    spark.createDataFrame([record(0, o) for o in range(5)], QUEUE_RECORD).write.parquet(queues.location("word_topics"))
+    load_hits(spark, f"{out}/none").write.parquet(f"{out}/archive")
+    archive.append_queue_to_archive(spark, queues, f"{out}/archive", f"{out}/ck")
+    # Losing the commit of the last batch is what a failure after its write looks like.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(out.removeprefix("file:"), "ck", "commits", name))
+    archive.append_queue_to_archive(spark, queues, f"{out}/archive", f"{out}/ck")
+    assert load_hits(spark, f"{out}/archive").count() == 5
+    assert load_hits(spark, f"{out}/arch*").count() == 5
+
+
+def test_first_failure_ends_every_query(spark):
+    def fail(batch, batch_id):
+        raise ValueError("made up for the test")
+
+    rate = spark.readStream.format("rate").load()
+    running = rate.writeStream.format("noop").start()
+    failing = rate.writeStream.foreachBatch(fail).start()
+    with pytest.raises(Exception, match="made up"):
+        route.await_all([running, failing], 120)
+    assert not running.isActive
+
+
+def test_snapshot_without_counts_hides_nothing(spark):
+    out = scratch_dir(spark, "snapshot")
+    keys, schema = ["source", "word"], counts.OCCURRENCE_PARTIALS
+    write_batch(spark.createDataFrame([], schema), f"{out}/counts", 0)
+    assert counts.snapshot_counts(spark, f"{out}/counts", keys, "nbr_occurrences", schema, f"{out}/snapshot") == -1
+    write_batch(spark.createDataFrame([("s", "w", 1)], schema), f"{out}/counts", 1)
+    now = counts.current_counts(spark, f"{out}/counts", keys, "nbr_occurrences", schema, f"{out}/snapshot")
+    assert [tuple(r) for r in now.collect()] == [("s", "w", 1)]

@@ -11,14 +11,12 @@ Definitions, for a non-null source ``s``:
 * ``g(w)``   distinct non-null sources having a row with word ``w``
 * ``p(t,w)`` member sources of ``t`` having a row with word ``w``
 
-Plan shape.  Raw hits are shuffled once, by :func:`hit_groups`, after a
-map-side partial aggregation that folds repeated rows into a count.  A source
-holding a third of all rows therefore sends at most one row per distinct
-``(word, topics)`` from each map task.  Every other step works on these
-reduced groups, whose size is bounded by distinct source-word pairs rather
-than by the raw row count.  Joins carry no broadcast hint: adaptive execution
-broadcasts a side only once its measured size is below the threshold and
-falls back to a shuffle join otherwise.
+Plan shape.  Counts work on one row per distinct source and word, made by
+:func:`summarize` with a map-side partial aggregation, so a source holding a
+third of all rows sends at most one row per distinct word from each map task.
+Reports on single hits join them to the membership table, which is far smaller;
+adaptive execution broadcasts it when it is measured small and splits a hot
+source otherwise.
 """
 
 from __future__ import annotations
@@ -26,8 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclens.operators.skew import expand_counts
-
 #: Default membership threshold: the share of a source's keywords a topic must exceed.
 DEFAULT_THRESHOLD = 0.6
 
@@ -46,27 +42,18 @@ def source_words(hits: DataFrame) -> DataFrame:
 def hit_groups(hits: DataFrame) -> DataFrame:
     """Identical hit rows folded together: ``(source, word, topics, nbr_rows)``.
 
-    The only step that shuffles raw hits.  Nulls form their own groups and
+    Nulls form their own groups and
     ``topics`` is kept exactly as stored (element order and repeats).
     """
     return hits.groupBy("source", "word", "topics").agg(F.count(F.lit(1)).alias("nbr_rows"))
 
 
-def word_summary(groups: DataFrame) -> DataFrame:
-    """One row per distinct ``(source, word)``, nulls included.
+def summarize(hits: DataFrame) -> DataFrame:
+    """One row per distinct ``(source, word)``, nulls included, in one shuffle.
 
     Columns: ``source, word, nbr_occurrences`` (rows with the pair) and
     ``topic_set`` (distinct topics over all its rows; null and empty arrays
     contribute nothing).
-    """
-    return groups.groupBy("source", "word").agg(
-        F.sum("nbr_rows").alias("nbr_occurrences"),
-        F.array_distinct(F.flatten(F.collect_list("topics"))).alias("topic_set"))
-
-
-def summarize(hits: DataFrame) -> DataFrame:
-    """:func:`word_summary` straight from hits, in one shuffle.
-
     The distinct ``topics`` arrays of a pair are gathered map-side with
     ``collect_set``, so a heavily repeated pair ships a handful of arrays per
     task, never its rows.
@@ -128,16 +115,16 @@ def source_topic_counts(summary: DataFrame) -> DataFrame:
     Columns: ``source, topic, nbr_words_by_topic_by_source, nbr_words_by_source``.
     ``n`` is a window count over the source's distinct words, and the per-topic
     count reuses the same source partitioning, so this step adds one shuffle of
-    distinct pairs only.
+    distinct pairs only.  A topic whose rows all have a null word has ``k = 0``.
     """
-    pairs = summary.where(F.col("source").isNotNull() & F.col("word").isNotNull())
+    pairs = summary.where(F.col("source").isNotNull())
     per_source = Window.partitionBy("source")
-    return (pairs.select("source", "topic_set",
-                         F.count(F.lit(1)).over(per_source).alias("nbr_words_by_source"))
-            .select("source", "nbr_words_by_source", F.explode("topic_set").alias("topic"))
+    return (pairs.select("source", "word", "topic_set",
+                         F.count("word").over(per_source).alias("nbr_words_by_source"))
+            .select("source", "word", "nbr_words_by_source", F.explode("topic_set").alias("topic"))
             .where(F.col("topic").isNotNull())
             .groupBy("source", "topic", "nbr_words_by_source")
-            .agg(F.count(F.lit(1)).alias("nbr_words_by_topic_by_source"))
+            .agg(F.count("word").alias("nbr_words_by_topic_by_source"))
             .select("source", "topic", "nbr_words_by_topic_by_source", "nbr_words_by_source"))
 
 
@@ -172,44 +159,31 @@ def sources_per_topic(membership: DataFrame) -> DataFrame:
 # False positives
 # ---------------------------------------------------------------------------
 
-def _groups_with_membership(groups: DataFrame, membership: DataFrame) -> DataFrame:
-    return groups.where(F.col("source").isNotNull()).join(membership, "source")
-
-
-def join_hits_membership(groups: DataFrame, membership: DataFrame) -> DataFrame:
+def join_hits_membership(hits: DataFrame, membership: DataFrame) -> DataFrame:
     """Each hit row paired with every topic its source belongs to.
 
     Columns ``source, word, topics, topic``; repeated rows give repeated pairs.
     """
-    joined = _groups_with_membership(groups, membership)
-    return expand_counts(joined.select("source", "word", "topics", "topic", "nbr_rows"), "nbr_rows")
+    return (hits.where(F.col("source").isNotNull()).join(membership, "source")
+            .select("source", "word", "topics", "topic"))
 
 
-def _off_topic(joined: DataFrame) -> DataFrame:
+def off_topic_filter(hits: DataFrame, membership: DataFrame) -> DataFrame:
+    """Hit-membership pairs whose own non-null ``topics`` lack the member topic."""
     # array_contains is NULL, not false, for an array holding a null element
     # and not the topic; such a row still lacks the topic.
     lacks = ~F.coalesce(F.array_contains("topics", F.col("topic")), F.lit(False))
-    return joined.where(F.col("topics").isNotNull() & lacks)
-
-
-def off_topic_filter(groups: DataFrame, membership: DataFrame) -> DataFrame:
-    """Hit-membership pairs whose own non-null ``topics`` lack the member topic.
-
-    The filter runs on the folded groups, before the rows are multiplied out.
-    """
-    kept = _off_topic(_groups_with_membership(groups, membership))
-    return expand_counts(kept.select("source", "word", "topics", "topic", "nbr_rows"), "nbr_rows")
+    return join_hits_membership(hits, membership).where(F.col("topics").isNotNull() & lacks)
 
 
-def false_positives(groups: DataFrame, membership: DataFrame) -> DataFrame:
+def false_positives(hits: DataFrame, membership: DataFrame) -> DataFrame:
     """Hits whose word is not a keyword of a member topic of their source.
 
     One row per hit row and member topic missing from its ``topics``:
     ``source, word, topic`` (the source's topic).  Repeats are kept; a null
     ``topics`` is never reported; an empty one is reported for every membership.
     """
-    kept = _off_topic(_groups_with_membership(groups, membership))
-    return expand_counts(kept.select("source", "word", "topic", "nbr_rows"), "nbr_rows")
+    return off_topic_filter(hits, membership).select("source", "word", "topic")
 
 
 # ---------------------------------------------------------------------------

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.operators.analytics import DEFAULT_THRESHOLD, topic_share
+from topiclens.operators.lexicon import broadcast_if_small
 
 #: Thresholds tried by :func:`membership_threshold_sweep` by default.
 SWEEP_THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9)
@@ -35,10 +36,11 @@ def membership_threshold_sweep(counts: DataFrame,
 def keyword_sources_outside_topic(counts: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Sources with keywords of a topic that still do not belong to it.
 
-    ``topic, source, nbr_words`` with ``nbr_words = k(s,t) >= 1`` and
-    ``k/n`` not above the threshold.
+    ``topic, source, nbr_words`` with ``nbr_words = k(s,t)`` and ``k/n`` not
+    above the threshold; a source without words belongs to nothing.
     """
-    return (counts.where(~(topic_share(counts) > F.lit(float(threshold))))
+    belongs = F.coalesce(topic_share(counts) > F.lit(float(threshold)), F.lit(False))
+    return (counts.where(~belongs)
             .select("topic", "source", F.col("nbr_words_by_topic_by_source").alias("nbr_words")))
 
 
@@ -60,6 +62,11 @@ def top_relevant_keywords(relevance: DataFrame, k: int = 3) -> DataFrame:
                     "presence_rate_in_belonged_sources", "presence_rate_in_non_belonged_sources"))
 
 
+def _sketched(name: str) -> Column:
+    """A column as sketches count it: hashed, because they skip empty strings; nulls stay null."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+
 def approx_word_presence(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated ``g(w)`` per non-null word from mergeable HLL sketches.
 
@@ -68,7 +75,7 @@ def approx_word_presence(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """
     return (hits.where(F.col("word").isNotNull())
             .groupBy("word")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", lg_k)).cast("double").alias("approx_sources")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_sketched("source"), lg_k)).cast("double").alias("approx_sources")))
 
 
 def word_presence_sketches(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -78,7 +85,7 @@ def word_presence_sketches(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     when new hits arrive, so estimates for a growing archive never rescan it.
     """
     return (hits.where(F.col("word").isNotNull())
-            .groupBy("word").agg(F.hll_sketch_agg("source", lg_k).alias("sources_sketch")))
+            .groupBy("word").agg(F.hll_sketch_agg(_sketched("source"), lg_k).alias("sources_sketch")))
 
 
 def merge_word_presence_sketches(*sketch_tables: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def approx_keywords_per_source(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
     """Estimated ``n(s)`` per non-null source from mergeable HLL sketches."""
     return (hits.where(F.col("source").isNotNull())
             .groupBy("source")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("approx_words")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_sketched("word"), lg_k)).cast("double").alias("approx_words")))
 
 
 def topic_keyword_occurrences(hits: DataFrame) -> DataFrame:
@@ -160,3 +167,40 @@ def membership_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     change = (F.when(F.col("_before").isNull(), F.lit("gained"))
               .when(F.col("_after").isNull(), F.lit("lost")))
     return both.select("source", "topic", change.alias("change")).where(F.col("change").isNotNull())
+
+
+def lexicon_change_impact(summary: DataFrame, membership: DataFrame, versions: DataFrame,
+                          threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Memberships that re-tagging with each lexicon version would change.
+
+    ``versions (version, topic, keywords)`` holds whole lexicons.  Returns
+    ``version, source, topic, change``: ``gained`` if the source belongs only
+    after, ``lost`` if only before.  Words that a version does not list no
+    longer count for their source.
+    """
+    index = (versions.select("version", "topic", F.explode("keywords").alias("word"))
+             .groupBy("version", "word").agg(F.collect_set("topic").alias("topics")))
+    words = summary.where(F.col("source").isNotNull()).select("source", "word")
+    tagged = words.join(broadcast_if_small(index), "word")
+    totals = tagged.groupBy("version", "source").agg(F.count(F.lit(1)).alias("nbr_words_by_source"))
+    counts = (tagged.select("version", "source", F.explode("topics").alias("topic"))
+              .groupBy("version", "source", "topic").agg(F.count(F.lit(1)).alias("nbr_words_by_topic_by_source"))
+              .join(totals, ["version", "source"]))
+    after = counts.where(topic_share(counts) > F.lit(float(threshold))).select("version", "source", "topic")
+    labels = versions.agg(F.collect_set("version")).first()[0]
+    before = membership.withColumn("version", F.explode(F.lit(labels).cast("array<string>")))
+    key = ["version", "source", "topic"]
+    return (after.join(before, key, "left_anti").withColumn("change", F.lit("gained"))
+            .unionByName(before.join(after, key, "left_anti").withColumn("change", F.lit("lost"))))
+
+
+def membership_versus_mentions(membership: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per topic, the number of sources that belong to it, that name it, and that do both."""
+    belongs = membership.select("source", "topic", F.lit(1).alias("belongs"), F.lit(0).alias("names"))
+    names = mentions.dropna().select("source", "topic", F.lit(0).alias("belongs"), F.lit(1).alias("names"))
+    per_source = (belongs.unionByName(names).groupBy("topic", "source")
+                  .agg(F.max("belongs").alias("belongs"), F.max("names").alias("names")))
+    total = lambda flag, name: F.sum(flag).cast("bigint").alias(name)
+    return per_source.groupBy("topic").agg(
+        total(F.col("belongs"), "nbr_belonged_sources"), total(F.col("names"), "nbr_naming_sources"),
+        total(F.col("belongs") * F.col("names"), "nbr_both"))

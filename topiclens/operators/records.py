@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topiclens.functions.messages import decoded_fields, encode, payload_text
+from topiclens.functions.messages import decode_columns, encode, one_object, payload_text
+from topiclens.schemas import WORD_MESSAGE
 
 RECORD_KEY = ["partition_id", "msg_offset"]
 
@@ -35,7 +36,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def decode_records(records: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
     """Decode ``value`` with ``schema`` beside the ``keep`` columns (the record key by default)."""
     keep = RECORD_KEY if keep is None else keep
-    return records.select(*keep, *decoded_fields(F.col("value"), schema))
+    return decode_columns(records, keep, schema)
 
 
 def _json_string_field(variant: Column, name: str) -> Column:
@@ -47,7 +48,7 @@ def word_record_is_valid(value: Column) -> Column:
     ``word`` are JSON strings and ``word`` is not empty."""
     text = payload_text(value)
     parsed = F.try_parse_json(text)
-    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
+    is_object = F.size(one_object(value, WORD_MESSAGE)) == 1
     word = F.try_variant_get(parsed, "$.word", "string")
     return F.coalesce(
         value.isNotNull() & F.is_valid_utf8(text) & parsed.isNotNull() & is_object
@@ -64,8 +65,6 @@ def split_word_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     (``partition_id, msg_offset, published_at, value``).  Each record lands in
     exactly one of the two, once.
     """
-    from topiclens.schemas import WORD_MESSAGE
-
     flagged = distinct_records(records).withColumn("_valid", word_record_is_valid(F.col("value")))
     clean = decode_records(flagged.where("_valid"), WORD_MESSAGE)
     quarantine = flagged.where(~F.col("_valid")).select("partition_id", "msg_offset", "published_at", "value")

@@ -1,35 +1,10 @@
-"""Helpers that keep hot keys from landing whole in one task."""
+"""Spreading inputs that arrive in few pieces."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows generated per chunk when a count is turned back into rows.
-EXPAND_CHUNK_ROWS = 4096
-
-
-def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
-    """Replace each row carrying a count by that many copies of the row.
-
-    Aggregating repeated rows into ``(row, count)`` before a join keeps hot
-    keys cheap to shuffle; this restores the multiplicity afterwards.  A count
-    is first cut into chunks of at most ``chunk_rows``; the chunks are spread
-    over the cluster by a hash of the row and the chunk number, so one heavily
-    repeated row is expanded by many tasks and never builds a large array.
-    """
-    keep = [c for c in df.columns if c != count_col]
-    n = F.col(count_col)
-    chunks = df.where(n > 0).select(
-        *keep, n.alias("_n"),
-        F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk_rows).cast("bigint"))).alias("_chunk"))
-    sized = chunks.select(*keep, F.least(F.lit(chunk_rows).cast("bigint"),
-                                         F.col("_n") - F.col("_chunk") * chunk_rows).alias("_len"),
-                          "_chunk")
-    spread = sized.repartition(*[F.col(c) for c in keep], F.col("_chunk"))
-    return spread.select(*keep, F.explode(F.sequence(F.lit(1), F.col("_len").cast("int"))).alias("_i")).drop("_i")
-
-
 def spread_thin_input(df: DataFrame) -> DataFrame:
     """Spread a batch input that the scan splits into fewer parts than the cluster has cores.
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.operators import analytics as A
 from topiclens.operators import insights as I
-from topiclens.operators.lexicon import lexicon_entries
+from topiclens.operators.lexicon import broadcast_if_small, keyword_index, lexicon_entries, tag_keywords
+from topiclens.operators.records import decode_records, distinct_records
 from topiclens.plans import jobs
-from topiclens.plans.jobs import folded_parts
-from topiclens.plans.tables import archived_hits, lexicon, table_path
-from topiclens.schemas import RELEVANCE_REPORT
-from topiclens.session import checkpoint_root, scratch_dir
+from topiclens.plans.jobs import membership_parts
+from topiclens.plans.tables import archived_hits, lexicon, queue_table, table_path
+from topiclens.schemas import HIT_MESSAGE, RELEVANCE_REPORT
+from topiclens.session import scratch_dir
+from topiclens.sources.archive import load_hits
 
 THRESHOLD = A.DEFAULT_THRESHOLD
 
@@ -27,13 +29,13 @@ THRESHOLD = A.DEFAULT_THRESHOLD
 _COUNTS_CTE = """
 sw AS (SELECT DISTINCT source, word FROM hit_archive
        WHERE source IS NOT NULL AND word IS NOT NULL),
-n AS (SELECT source, count(*) AS n FROM sw GROUP BY source),
+n AS (SELECT source, count(DISTINCT word) AS n FROM hit_archive WHERE source IS NOT NULL GROUP BY source),
 swt AS (SELECT DISTINCT source, word, topic FROM (
           SELECT source, word, unnest(topics) AS topic FROM hit_archive
-          WHERE source IS NOT NULL AND word IS NOT NULL) WHERE topic IS NOT NULL),
-k AS (SELECT source, topic, count(*) AS k FROM swt GROUP BY source, topic),
+          WHERE source IS NOT NULL) WHERE topic IS NOT NULL),
+k AS (SELECT source, topic, count(word) AS k FROM swt GROUP BY source, topic),
 counts AS (SELECT source, topic, k, n FROM k JOIN n USING (source)),
-membership AS (SELECT source, topic FROM counts WHERE k::DOUBLE / n > 0.6)"""
+membership AS (SELECT source, topic FROM counts WHERE k::DOUBLE / nullif(n, 0) > 0.6)"""
 
 _RELEVANCE_CTE = _COUNTS_CTE + """,
 nn AS (SELECT count(DISTINCT source) + max(CASE WHEN source IS NULL THEN 1 ELSE 0 END) AS nn
@@ -67,7 +69,7 @@ SELECT word, count(DISTINCT source)::BIGINT AS global_nbr_presence FROM hit_arch
 SOURCE_TOPICS_SQL = "WITH" + _COUNTS_CTE + "\nSELECT source, topic FROM membership"
 
 SHARE_ABOVE_THRESHOLD_SQL = "WITH" + _COUNTS_CTE + """
-SELECT source, topic, k::DOUBLE / n AS share FROM counts WHERE k::DOUBLE / n > 0.6"""
+SELECT source, topic, k::DOUBLE / nullif(n, 0) AS share FROM counts WHERE k::DOUBLE / nullif(n, 0) > 0.6"""
 
 JOIN_SOURCE_TOTALS_SQL = "WITH" + _COUNTS_CTE + """
 SELECT source, topic, k::BIGINT AS nbr_words_by_topic_by_source, n::BIGINT AS nbr_words_by_source FROM counts"""
@@ -77,10 +79,10 @@ SELECT topic, count(*)::BIGINT AS nbr_belonged_sources FROM membership GROUP BY
 
 MEMBERSHIP_THRESHOLD_SWEEP_SQL = "WITH" + _COUNTS_CTE + """
 SELECT x AS threshold, source, topic
-FROM counts, (SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS x) xs WHERE k::DOUBLE / n > x"""
+FROM counts, (SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS x) xs WHERE k::DOUBLE / nullif(n, 0) > x"""
 
 KEYWORD_SOURCES_OUTSIDE_TOPIC_SQL = "WITH" + _COUNTS_CTE + """
-SELECT topic, source, k::BIGINT AS nbr_words FROM counts WHERE NOT (k::DOUBLE / n > 0.6)"""
+SELECT topic, source, k::BIGINT AS nbr_words FROM counts WHERE NOT coalesce(k::DOUBLE / nullif(n, 0) > 0.6, false)"""
 
 JOIN_HITS_MEMBERSHIP_SQL = "WITH" + _COUNTS_CTE + """
 SELECT h.source, h.word, h.topics, m.topic FROM hit_archive h JOIN membership m USING (source)"""
@@ -157,7 +159,7 @@ _MEMBERS_OF = """
       WHERE topic IS NOT NULL GROUP BY source, topic) k
    JOIN (SELECT source, count(DISTINCT word) AS n FROM {hits}
          WHERE source IS NOT NULL AND word IS NOT NULL GROUP BY source) n USING (source)
-   WHERE k::DOUBLE / n > 0.6)"""
+   WHERE k::DOUBLE / nullif(n, 0) > 0.6)"""
 
 _HIT_QUEUE_RECORDS = """
 SELECT json_extract_string(o, '$.source') AS source, json_extract_string(o, '$.word') AS word,
@@ -173,6 +175,22 @@ SELECT source, topic, 'gained' AS change FROM (SELECT * FROM after EXCEPT SELECT
 UNION ALL
 SELECT source, topic, 'lost' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM after)""")
 
+RETAG_ARCHIVE_SQL = """
+SELECT source, word, idx.topics FROM hit_archive JOIN (
+  SELECT word, list_sort(list(topic)) AS topics FROM (SELECT topic, unnest(keywords) AS word FROM lexicon) GROUP BY word) idx
+USING (word)"""
+
+LEXICON_CHANGE_IMPACT_SQL = "WITH" + _COUNTS_CTE + """,
+idx AS (SELECT DISTINCT version, topic, unnest(keywords) AS word FROM lexicon_versions),
+tagged AS (SELECT DISTINCT version, source, word, topic FROM sw JOIN idx USING (word)),
+after AS (SELECT version, source, topic FROM (SELECT version, source, topic, count(*) AS k FROM tagged GROUP BY ALL)
+          JOIN (SELECT version, source, count(DISTINCT word) AS n FROM tagged GROUP BY ALL) USING (version, source)
+          WHERE k::DOUBLE / n > 0.6),
+before AS (SELECT version, source, topic FROM membership, (SELECT DISTINCT version FROM lexicon_versions))
+SELECT version, source, topic, 'gained' AS change FROM (SELECT * FROM after EXCEPT SELECT * FROM before)
+UNION ALL
+SELECT version, source, topic, 'lost' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM after)"""
+
 # --- entry points ----------------------------------------------------------
 
 
@@ -185,8 +203,8 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _membership_parts(spark: SparkSession, tables_dir: str):
-    """Checkpointed folded groups, pair summary and membership of the archive."""
-    return folded_parts(archived_hits(spark, tables_dir), THRESHOLD)
+    """Checkpointed pair summary and membership of the archive."""
+    return membership_parts(archived_hits(spark, tables_dir), THRESHOLD)
 
 
 def load_archived_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,55 +264,55 @@ def sources_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_hits_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hit paired with every topic its source belongs to."""
-    groups, _, membership = _membership_parts(spark, tables_dir)
-    return A.join_hits_membership(groups, membership)
+    hits = archived_hits(spark, tables_dir)
+    return A.join_hits_membership(hits, A.membership_from_hits(hits, THRESHOLD))
 
 
 def off_topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit-membership pairs whose own topics lack the member topic."""
-    groups, _, membership = _membership_parts(spark, tables_dir)
-    return A.off_topic_filter(groups, membership)
+    hits = archived_hits(spark, tables_dir)
+    return A.off_topic_filter(hits, A.membership_from_hits(hits, THRESHOLD))
 
 
 def false_positives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits whose word is not a keyword of a topic their source belongs to."""
-    groups, _, membership = _membership_parts(spark, tables_dir)
-    return A.false_positives(groups, membership)
+    hits = archived_hits(spark, tables_dir)
+    return A.false_positives(hits, A.membership_from_hits(hits, THRESHOLD))
 
 
 def join_words_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct source-word pairs with each member topic of the source."""
-    _, summary, membership = _membership_parts(spark, tables_dir)
+    summary, membership = _membership_parts(spark, tables_dir)
     return A.join_words_membership(summary, membership)
 
 
 def topic_word_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member sources of each topic containing each word: ``p(t,w)``."""
-    _, summary, membership = _membership_parts(spark, tables_dir)
+    summary, membership = _membership_parts(spark, tables_dir)
     return A.topic_word_presence(summary, membership)
 
 
 def join_word_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``p(t,w)`` beside ``g(w)``."""
-    _, summary, membership = _membership_parts(spark, tables_dir)
+    summary, membership = _membership_parts(spark, tables_dir)
     return A.join_word_presence(summary, membership)
 
 
 def join_topic_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``p(t,w)``, ``g(w)`` and ``b(t)``."""
-    _, summary, membership = _membership_parts(spark, tables_dir)
+    summary, membership = _membership_parts(spark, tables_dir)
     return A.join_topic_sizes(summary, membership)
 
 
 def relevance_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence counts, ``N`` and the three relevance rates."""
-    _, summary, membership = _membership_parts(spark, tables_dir)
+    summary, membership = _membership_parts(spark, tables_dir)
     return A.relevance_rates(summary, membership)
 
 
 def keyword_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword relevance report."""
-    _, summary, membership = _membership_parts(spark, tables_dir)
+    summary, membership = _membership_parts(spark, tables_dir)
     return A.keyword_relevance(summary, membership)
 
 
@@ -330,7 +348,8 @@ def topic_keyword_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def keyword_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword, the share of its hits in member sources that are false positives."""
-    groups, _, membership = _membership_parts(spark, tables_dir)
+    hits = archived_hits(spark, tables_dir)
+    groups, membership = A.hit_groups(hits), A.membership_from_hits(hits, THRESHOLD)
     return I.keyword_false_positive_rate(groups, membership)
 
 
@@ -355,19 +374,24 @@ def membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Compares membership over ``hit_archive`` with membership over the archive
     plus every distinct ``hit_queue`` record, decoded: ``source, topic, change``.
-    The archive is folded once (checkpointed); the pending records' folded
-    groups are added to it for the second membership.
     """
-    from topiclens.operators.records import decode_records, distinct_records
-    from topiclens.plans.tables import queue_table
-    from topiclens.schemas import HIT_MESSAGE
-
-    checkpoint_root(spark)
-    archived = A.hit_groups(archived_hits(spark, tables_dir)).checkpoint()
+    archived = archived_hits(spark, tables_dir)
     pending = decode_records(distinct_records(queue_table(spark, tables_dir, "hit_queue")), HIT_MESSAGE, keep=[])
-    combined = archived.unionByName(A.hit_groups(pending))
+    return I.membership_changes(A.membership_from_hits(archived, THRESHOLD),
+                                A.membership_from_hits(archived.unionByName(pending), THRESHOLD))
+
+
+def retag_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive re-tagged with the current lexicon, written as a new table and read back."""
+    path = f"{scratch_dir(spark, 'retag')}/archive"
+    index = broadcast_if_small(keyword_index(lexicon(spark, tables_dir)))
+    words = A.source_words(archived_hits(spark, tables_dir))
+    tag_keywords(words, index).select("source", "word", "topics").write.parquet(path)
+    return load_hits(spark, path)
 
-    def members(groups: DataFrame) -> DataFrame:
-        return A.source_topics(A.source_topic_counts(A.word_summary(groups)), THRESHOLD)
 
-    return I.membership_changes(members(archived), members(combined))
+def lexicon_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships gained and lost when the archive is re-tagged with each saved lexicon version."""
+    summary, membership = _membership_parts(spark, tables_dir)
+    versions = spark.read.parquet(table_path(tables_dir, "lexicon_versions"))
+    return I.lexicon_change_impact(summary, membership, versions, THRESHOLD)

@@ -49,22 +49,17 @@ def ingest_text_files(spark: SparkSession, glob: str, transport, queue: str = WO
     return publish_words(words, transport, queue)
 
 
-def folded_parts(hits: DataFrame, threshold: float = A.DEFAULT_THRESHOLD):
-    """``(groups, summary, membership)`` of ``hits``, each checkpointed once.
-
-    Reports with several branches (membership, presence counts, the source
-    total, false positives) prune different columns per branch, so Spark would
-    fold the hits, and sort the pairs by source for the membership window, once
-    per branch.  Checkpointing the three intermediate tables to the session's
-    shared checkpoint folder reads the hits once and computes the membership
-    once; it also cuts the lineage, so a lost executor costs a re-read of a
-    checkpoint rather than a recomputation from the input.
+def membership_parts(hits: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The checkpointed ``(summary, membership)`` of ``hits``.
+
+    Reports use both in several branches, which Spark would otherwise compute
+    once for each.  Checkpoints lie in shared storage, so a lost executor costs
+    a re-read; Spark removes them with the DataFrames if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
     checkpoint_root(hits.sparkSession)
-    groups = A.hit_groups(hits).checkpoint()
-    summary = A.word_summary(groups).checkpoint()
-    membership = A.source_topics(A.source_topic_counts(summary), threshold).checkpoint()
-    return groups, summary, membership
+    summary = A.summarize(hits).checkpoint()
+    return summary, A.source_topics(A.source_topic_counts(summary), threshold).checkpoint()
 
 
 def analytics_reports(hits: DataFrame, output_path: str, threshold: float = A.DEFAULT_THRESHOLD) -> None:
@@ -72,12 +67,11 @@ def analytics_reports(hits: DataFrame, output_path: str, threshold: float = A.DE
 
     ``key-words-occurrences-nbr`` (source, word, nbr_occurrences),
     ``false-positive`` (source, word, topic) and ``words-relevance`` (topic,
-    word and three rates); each folder is replaced.  All three derive from
-    :func:`folded_parts`.
+    word and three rates); each folder is replaced.
     """
-    groups, summary, membership = folded_parts(hits, threshold)
+    summary, membership = membership_parts(hits, threshold)
     write_report(A.keyword_occurrences(summary), f"{output_path}/{OCCURRENCES_REPORT}")
-    write_report(A.false_positives(groups, membership), f"{output_path}/{FALSE_POSITIVES_REPORT}")
+    write_report(A.false_positives(hits, membership), f"{output_path}/{FALSE_POSITIVES_REPORT}")
     write_report(A.keyword_relevance(summary, membership), f"{output_path}/{RELEVANCE_REPORT}")
 
 

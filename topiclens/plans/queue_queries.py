@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.messages import encode
 from topiclens.operators import analytics as A
+from topiclens.operators import insights as I
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
-from topiclens.plans.jobs import folded_parts
+from topiclens.plans.jobs import membership_parts
 from topiclens.plans.tables import archived_hits, lexicon, queue_table
 from topiclens.schemas import HIT_MESSAGE, MENTION_MESSAGE, WORD_MESSAGE
 from topiclens.session import scratch_dir
@@ -121,6 +122,21 @@ def mention_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_records(kept).select("partition_id", "msg_offset", "source", "topic")
 
 
+MEMBERSHIP_VERSUS_MENTIONS_SQL = f"""
+WITH hits AS (SELECT json_extract_string(o, '$.source') AS source, json_extract_string(o, '$.word') AS word,
+                CASE WHEN json_type(o, '$.topics') = 'ARRAY' THEN json_extract(o, '$.topics')::VARCHAR[] END AS topics
+              FROM (SELECT {_OBJ} AS o FROM hit_queue)),
+n AS (SELECT source, count(DISTINCT word) AS n FROM hits WHERE source IS NOT NULL GROUP BY source),
+k AS (SELECT source, topic, count(DISTINCT word) AS k FROM (SELECT source, word, unnest(topics) AS topic FROM hits)
+      WHERE source IS NOT NULL AND topic IS NOT NULL GROUP BY source, topic),
+belongs AS (SELECT source, topic FROM k JOIN n USING (source) WHERE k::DOUBLE / nullif(n, 0) > 0.6),
+names AS (SELECT DISTINCT source, topic FROM (SELECT json_extract_string(o, '$.source') AS source,
+            json_extract_string(o, '$.topic') AS topic FROM (SELECT {_OBJ} AS o FROM mention_queue))
+          WHERE source IS NOT NULL AND topic IS NOT NULL)
+SELECT topic, count(b.source) AS nbr_belonged_sources, count(m.source) AS nbr_naming_sources,
+       count(CASE WHEN b.source = m.source THEN 1 END) AS nbr_both
+FROM belongs b FULL JOIN names m USING (source, topic) GROUP BY topic"""
+
 # --- entry points ----------------------------------------------------------
 
 
@@ -193,11 +209,11 @@ def reports_from_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword relevance report computed straight from the words queue.
 
     The words queue is decoded and tagged once: the folded hits, pair summary
-    and membership are checkpointed (see :func:`topiclens.plans.jobs.folded_parts`)
+    and membership are checkpointed (see :func:`topiclens.plans.jobs.membership_parts`)
     before the report's branches read them.
     """
     hits = tagged_records(spark, tables_dir).select("source", "word", "topics")
-    _, summary, membership = folded_parts(hits, A.DEFAULT_THRESHOLD)
+    summary, membership = membership_parts(hits, A.DEFAULT_THRESHOLD)
     return A.keyword_relevance(summary, membership)
 
 
@@ -214,3 +230,10 @@ def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataF
     out = scratch_dir(spark, "quarantine")
     quarantine_job(queue_table(spark, tables_dir, "word_queue"), f"{out}/clean", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def membership_versus_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, how many sources belong to it, name it, and do both, from the routed queues."""
+    hits = R.decode_records(queue_table(spark, tables_dir, "hit_queue"), HIT_MESSAGE, keep=[])
+    mentions = R.decode_records(queue_table(spark, tables_dir, "mention_queue"), MENTION_MESSAGE, keep=[])
+    return I.membership_versus_mentions(A.membership_from_hits(hits), mentions)

@@ -22,9 +22,6 @@ from topiclens.sources.queues import FolderQueues
 from topiclens.streaming import archive, counts, route
 from topiclens.streaming.batches import read_batches, start_record_batches, write_batch
 
-#: Bound on how long one entry point waits for its streaming run.
-RUN_TIMEOUT_S = 1800
-
 SUBSCRIBED_WORDS = T.StructType([
     T.StructField("partition_id", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
     T.StructField("source", T.StringType()), T.StructField("word", T.StringType())])
@@ -93,7 +90,7 @@ def _route_into(spark: SparkSession, tables_dir: str, out: str):
     queries = route.start_route(spark, exported_queues(tables_dir), lexicon(spark, tables_dir),
                                 f"{out}/checkpoints", starting_offsets="earliest",
                                 available_now=True, sink_transport=sink)
-    route.await_all(queries, RUN_TIMEOUT_S)
+    route.await_all(queries)
     return sink
 
 
@@ -108,7 +105,7 @@ def subscribe_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     q = start_record_batches(stream, transport, keep, f"{out}/checkpoints/words", "subscribe_words",
                              available_now=True)
-    route.await_all([q], RUN_TIMEOUT_S)
+    route.await_all([q])
     return read_batches(spark, f"{out}/words", SUBSCRIBED_WORDS)
 
 
@@ -133,7 +130,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _archive_into(spark: SparkSession, tables_dir: str, out: str, queues) -> None:
     archive.run_archive(spark, exported_queues(tables_dir), f"{out}/base", f"{out}/checkpoints",
-                        queues=queues, timeout_s=RUN_TIMEOUT_S)
+                        queues=queues)
 
 
 def archive_topic_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +151,7 @@ def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the word_topics queue into Parquet and end by itself; return what it wrote."""
     out = scratch_dir(spark, "drain")
     archive.drain_queue(spark, exported_queues(tables_dir), HITS_QUEUE, HIT_MESSAGE, f"{out}/{HITS_QUEUE}",
-                        f"{out}/checkpoints/{HITS_QUEUE}", timeout_s=RUN_TIMEOUT_S)
+                        f"{out}/checkpoints/{HITS_QUEUE}")
     return read_batches(spark, f"{out}/{HITS_QUEUE}", HIT_MESSAGE)
 
 
@@ -186,7 +183,7 @@ def stream_keyword_occurrences(spark: SparkSession, tables_dir: str) -> DataFram
     out = scratch_dir(spark, "occurrences")
     q = counts.start_keyword_occurrence_counts(spark, exported_queues(tables_dir), lexicon(spark, tables_dir),
                                                f"{out}/counts", f"{out}/checkpoint", available_now=True)
-    route.await_all([q], RUN_TIMEOUT_S)
+    route.await_all([q])
     return counts.current_counts(spark, f"{out}/counts", ["source", "word"], "nbr_occurrences",
                                  counts.OCCURRENCE_PARTIALS)
 
@@ -196,7 +193,7 @@ def stream_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "mentions")
     q = counts.start_mention_counts(spark, exported_queues(tables_dir), f"{out}/counts",
                                     f"{out}/checkpoint", available_now=True)
-    route.await_all([q], RUN_TIMEOUT_S)
+    route.await_all([q])
     return counts.current_counts(spark, f"{out}/counts", ["source", "topic"], "nbr_mentions",
                                  counts.MENTION_PARTIALS)
 
@@ -206,7 +203,7 @@ def hourly_topic_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "hourly")
     q = counts.start_hourly_topic_hits(spark, exported_queues(tables_dir), lexicon(spark, tables_dir),
                                        f"{out}/counts", f"{out}/checkpoint", available_now=True)
-    route.await_all([q], RUN_TIMEOUT_S)
+    route.await_all([q])
     return counts.current_counts(spark, f"{out}/counts", ["window_start", "topic"], "nbr_hits",
                                  counts.HOURLY_PARTIALS)
 

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.schemas import HITS
-from topiclens.sources.paths import path_exists
 
 
 def load_hits(spark: SparkSession, path: str) -> DataFrame:
     """Archived hits ``(source, word, topics)`` with their declared schema.
 
-    Columns bind by name.  A missing folder, or one without data files, gives
-    an empty DataFrame of the same schema instead of an error.
+    Columns bind by name.  ``path`` may be a glob, and folders are read with
+    their subfolders.  A missing folder, or one without data files, gives an
+    empty DataFrame of the same schema instead of an error.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], HITS)
     try:
-        return spark.read.schema(HITS).parquet(path).select(*HITS.fieldNames())
+        return spark.read.schema(HITS).option("recursiveFileLookup", True).parquet(path)
     except Exception as err:  # an existing folder holding no data files yet
         if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], HITS)

@@ -12,7 +12,8 @@ shape:
 
 from __future__ import annotations
 
-import time
+import hashlib
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ class KafkaQueues:
          .option("kafka.bootstrap.servers", self.bootstrap_servers).option("topic", queue)
          .options(**self.options).save())
 
-    def write_batch_once(self, messages: DataFrame, queue: str, batch_id: int) -> None:
+    def write_batch_once(self, messages: DataFrame, queue: str, batch_id: int, writer: str) -> None:
         """Publish one micro-batch (Kafka writes are at-least-once)."""
         self.write_batch(messages, queue)
 
@@ -71,15 +72,11 @@ class FolderQueues:
     """Queues kept as folders of Parquet records under ``root``.
 
     ``locations`` maps a queue name to another path (absolute, or relative to
-    ``root``), for instance an exported table file.  The writers here give
-    every record its own ``(partition_id, msg_offset)`` and never write a
-    record twice, so by default nothing is collapsed.  Set ``replays`` for data
-    that holds re-read copies of records, such as a broker export: streams then
-    collapse copies within a micro-batch and drop records at or below their
-    partition's high-water offset from earlier micro-batches.  That requires
-    each queue partition's records to arrive in offset order across
-    micro-batches, as from a broker: write such data one file per queue
-    partition, in offset order (see :func:`offset_ordered`).
+    ``root``), for instance an exported table file.  Every writer has a subfolder
+    of its own, so any number of jobs can publish into one queue, and every
+    record gets an id of its own.  Nothing is written twice, so by default
+    nothing is collapsed; set ``replays`` for data that holds re-read copies of
+    records, such as a broker export.
     """
 
     root: str
@@ -93,7 +90,7 @@ class FolderQueues:
         return loc if loc.startswith("/") or "://" in loc else f"{self.root.rstrip('/')}/{loc}"
 
     def read_batch(self, spark: SparkSession, queue: str) -> DataFrame:
-        return spark.read.schema(QUEUE_RECORD).parquet(self.location(queue)).select(*QUEUE_RECORD.fieldNames())
+        return spark.read.schema(QUEUE_RECORD).option("recursiveFileLookup", True).parquet(self.location(queue))
 
     def read_stream(self, spark: SparkSession, queue: str, starting: str = "earliest") -> DataFrame:
         """Stream the queue from its first record (folders keep no offsets to skip to)."""
@@ -101,40 +98,25 @@ class FolderQueues:
         if is_file(spark, loc):
             parent, _, name = loc.rpartition("/")
             loc = f"{parent}/{{{name}}}"  # a file source needs a folder or a glob
-        reader = spark.readStream.schema(QUEUE_RECORD)
+        reader = spark.readStream.schema(QUEUE_RECORD).option("recursiveFileLookup", True)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(loc).select(*QUEUE_RECORD.fieldNames())
+        return reader.parquet(loc)
 
     @staticmethod
-    def _batch_records(messages: DataFrame) -> DataFrame:
-        # Offsets unique per writer run: a run stamp above the position in the partition.
-        stamp = int(time.time()) - 1_700_000_000
-        in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    def _records(messages: DataFrame, writer: str) -> DataFrame:
+        place = F.xxhash64(F.lit(writer), F.monotonically_increasing_id())
         return messages.select(
             F.spark_partition_id().alias("partition_id"),
-            (F.lit(stamp).cast("bigint") * F.lit(1 << 33) + in_partition).alias("msg_offset"),
+            place.bitwiseAND(F.lit((1 << 63) - 1)).alias("msg_offset"),
             F.col("value").cast("binary").alias("value"),
             F.current_timestamp().alias("published_at"))
 
     def write_batch(self, messages: DataFrame, queue: str) -> None:
-        self._batch_records(messages).write.mode("append").parquet(self.location(queue))
+        writer = f"publish-{uuid.uuid4().hex}"
+        self._records(messages, writer).write.parquet(f"{self.location(queue)}/{writer}")
 
-    def write_batch_once(self, messages: DataFrame, queue: str, batch_id: int) -> None:
-        """Write one micro-batch of messages carrying ``partition_id, msg_offset``.
-
-        The record ids of the input are kept, and the batch's folder is
-        overwritten, so a replayed batch does not publish twice.
-        """
-        from topiclens.streaming.batches import write_batch
-
-        records = messages.select(
-            F.col("partition_id").cast("int"), F.col("msg_offset").cast("bigint"),
-            F.col("value").cast("binary"), F.current_timestamp().alias("published_at"))
-        write_batch(records, self.location(queue), batch_id)
-
-
-
-def offset_ordered(records: DataFrame) -> DataFrame:
-    """Queue records arranged one output file per queue partition, in offset order."""
-    return records.repartition("partition_id").sortWithinPartitions("msg_offset")
+    def write_batch_once(self, messages: DataFrame, queue: str, batch_id: int, writer: str) -> None:
+        """Publish one micro-batch of the job that ``writer`` names, replacing an earlier attempt at it."""
+        own = f"stream-{hashlib.sha256(writer.encode()).hexdigest()[:32]}/{batch_id}"
+        self._records(messages, own).write.mode("overwrite").parquet(f"{self.location(queue)}/{own}")

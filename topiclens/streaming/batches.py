@@ -6,15 +6,8 @@ overwrite, so a batch replayed after a failure rewrites the same folder
 instead of adding rows: together with the checkpointed source offsets every
 record lands exactly once.
 
-Queues that can hold re-read copies of records (:attr:`replays`) are cleaned
-in two steps.  Copies inside one micro-batch are collapsed with a distributed
-aggregate on ``(partition_id, msg_offset)``.  Copies of records from
-earlier micro-batches are recognised by offset: a queue partition delivers its
-records in offset order, so a record at or below the highest offset already
-taken from its partition is a replay.  Those high-water marks, one row per
-queue partition, are written beside the checkpoint after each batch and read
-back by the next, so the state never grows with the data and a retried batch
-reads the same marks again.
+Queues that can hold re-read copies of records (:attr:`replays`) are cleaned by
+:func:`once` before they reach a batch.
 """
 
 from __future__ import annotations
@@ -74,62 +67,29 @@ def summed_partials(spark: SparkSession, folder: str, keys: list[str], count: st
             .agg(F.sum(count).cast("bigint").alias(count)))
 
 
-MARK_COLUMN = "high_offset"
-
-
-def marks_folder(checkpoint: str) -> str:
-    """Where a query keeps its per-partition high-water marks, next to its checkpoint."""
-    return f"{checkpoint}/high_water"
-
-
-def previous_marks(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The marks left by batch ``batch_id - 1``, or None before the first batch."""
-    path = batch_folder(folder, batch_id - 1)
-    if batch_id == 0 or not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
-def new_records(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Records of a micro-batch not delivered before: copies collapsed, replays dropped."""
-    from topiclens.operators.records import distinct_records
+def start_record_batches(stream: DataFrame, transport, handle: Callable[[DataFrame, int], None],
+                         checkpoint: str, name: str, available_now: bool = False) -> StreamingQuery:
+    """Like :func:`start_batches`, with every record of ``stream`` handed over once."""
+    return start_batches(once(stream, transport), handle, checkpoint, name, available_now)
 
-    rows = distinct_records(batch)
-    if marks is None:
-        return rows
-    # One row per queue partition: the broadcast is bounded by the queue's partition count.
-    seen = rows.join(F.broadcast(marks), "partition_id", "left")
-    return seen.where(F.col(MARK_COLUMN).isNull() | (F.col("msg_offset") > F.col(MARK_COLUMN))).drop(MARK_COLUMN)
 
+def once(stream: DataFrame, transport) -> DataFrame:
+    """``stream`` without re-read copies of records, in whatever order they arrive.
 
-def advance_marks(records: DataFrame, marks: DataFrame | None, folder: str, batch_id: int) -> None:
-    """Write the high-water marks after ``batch_id``: the previous ones raised by its records."""
-    taken = records.groupBy("partition_id").agg(F.max("msg_offset").alias(MARK_COLUMN))
-    if marks is not None:
-        taken = taken.unionByName(marks)
-    merged = taken.groupBy("partition_id").agg(F.max(MARK_COLUMN).alias(MARK_COLUMN))
-    merged.coalesce(1).write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+    ``stream`` must keep the record key ``partition_id, msg_offset``.  A transport
+    that never replays is passed through.  Otherwise the keys seen so far are
+    streaming state, kept for as long as the checkpoint; there is no watermark,
+    because queue partitions are far apart in time and a valid late record would
+    be lost.
+    """
+    return stream.dropDuplicates(["partition_id", "msg_offset"]) if transport.replays else stream
 
 
-def start_record_batches(stream: DataFrame, transport, handle: Callable[[DataFrame, int], None],
-                         checkpoint: str, name: str, available_now: bool = False) -> StreamingQuery:
-    """Like :func:`start_batches`, handing ``handle`` only records not delivered before.
+def check_output_pairing(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Refuse a fresh checkpoint over an output an earlier checkpoint wrote.
 
-    ``stream`` must keep the record key ``partition_id, msg_offset``.  For a
-    transport that never replays, batches are passed through unchanged.
+    Starting over would write every record again next to the first copy, or over it.
     """
-    if not transport.replays:
-        return start_batches(stream, handle, checkpoint, name, available_now)
-    folder = marks_folder(checkpoint)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marks = previous_marks(spark, folder, batch_id)
-        records = new_records(batch, marks).persist()
-        try:
-            handle(records, batch_id)
-            advance_marks(records, marks, folder, batch_id)
-        finally:
-            records.unpersist()
-
-    return start_batches(stream, run, checkpoint, name, available_now)
+    if path_exists(spark, output) and not path_exists(spark, f"{checkpoint}/offsets"):
+        raise RuntimeError(f"{output} was written under another checkpoint; "
+                           f"retire the output together with its checkpoint")

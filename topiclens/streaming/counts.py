@@ -3,10 +3,8 @@
 Each micro-batch takes only records not delivered before (see
 :mod:`topiclens.streaming.batches`), counts its own rows per key and writes
 those partial counts as its ``batch_id=N`` partition.  The
-current table sums the partials per key (:func:`current_counts`).  No state
-store is involved, so a record counts in its own key (its own hour, for the
-hourly view) however late it arrives, and nothing is held in memory between
-batches.  A periodic batch job can compact the partials by summing them.
+current table sums the partials per key (:func:`current_counts`).  A record counts in its own key (its own hour, for the
+hourly view) however late it arrives.  A periodic batch job can compact the partials by summing them.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from topiclens.operators import records as R
 from topiclens.schemas import MENTION_MESSAGE, MENTIONS_QUEUE, WORDS_QUEUE
 from topiclens.streaming.batches import (
     BATCH_COLUMN,
+    check_output_pairing,
     read_batches_with_id,
     start_record_batches,
     summed_partials,
@@ -71,6 +70,7 @@ def start_keyword_occurrence_counts(spark: SparkSession, transport, lexicon: Dat
                                     checkpoint: str, queue: str = WORDS_QUEUE,
                                     available_now: bool = False) -> StreamingQuery:
     """Keep keyword counts per source from the words stream."""
+    check_output_pairing(spark, folder, checkpoint)
     index = L.broadcast_if_small(L.keyword_index(lexicon))
     hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
     return start_record_batches(hits, transport, _partials(keyword_occurrence_counts, folder), checkpoint,
@@ -80,6 +80,7 @@ def start_keyword_occurrence_counts(spark: SparkSession, transport, lexicon: Dat
 def start_mention_counts(spark: SparkSession, transport, folder: str, checkpoint: str,
                          queue: str = MENTIONS_QUEUE, available_now: bool = False) -> StreamingQuery:
     """Keep mention counts per source and topic from the file_topic stream."""
+    check_output_pairing(spark, folder, checkpoint)
     records = transport.read_stream(spark, queue, "earliest")
 
     def count(batch: DataFrame) -> DataFrame:
@@ -93,6 +94,7 @@ def start_hourly_topic_hits(spark: SparkSession, transport, lexicon: DataFrame,
                             checkpoint: str, queue: str = WORDS_QUEUE,
                             available_now: bool = False) -> StreamingQuery:
     """Keep hourly hit counts per topic from the words stream, late records included."""
+    check_output_pairing(spark, folder, checkpoint)
     index = L.broadcast_if_small(L.keyword_index(lexicon))
     hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
     return start_record_batches(hits, transport, _partials(hourly_topic_counts, folder), checkpoint,
@@ -110,7 +112,7 @@ def current_counts(spark: SparkSession, folder: str, keys: list[str], count: str
     if snapshot is None:
         return summed_partials(spark, folder, keys, count, schema)
     snap = spark.read.parquet(snapshot)
-    covered = snap.agg(F.max(BATCH_COLUMN)).first()[0]
+    covered = _last_batch(snap)
     later = read_batches_with_id(spark, folder, schema).where(F.col(BATCH_COLUMN) > F.lit(covered))
     both = snap.select(*schema.fieldNames()).unionByName(later.select(*schema.fieldNames()))
     return both.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
@@ -124,9 +126,15 @@ def snapshot_counts(spark: SparkSession, folder: str, keys: list[str], count: st
     partial folder stays as written, and readers skip the covered batches.
     """
     partials = read_batches_with_id(spark, folder, schema)
-    covered = partials.agg(F.max(BATCH_COLUMN)).first()[0]
+    covered = _last_batch(partials)
     totals = (partials.where(F.col(BATCH_COLUMN) <= F.lit(covered)).groupBy(*keys)
               .agg(F.sum(count).cast("bigint").alias(count))
               .withColumn(BATCH_COLUMN, F.lit(covered).cast("bigint")))
     totals.write.mode("errorifexists").parquet(snapshot)
-    return int(covered)
+    return covered
+
+
+def _last_batch(partials: DataFrame) -> int:
+    """The last batch with counts; -1 if there are none yet, which leaves every batch to come."""
+    last = partials.agg(F.max(BATCH_COLUMN)).first()[0]
+    return -1 if last is None else int(last)

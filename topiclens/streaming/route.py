@@ -9,6 +9,8 @@ copies of a record are collapsed, so only hits and mentions are shuffled.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,10 +28,9 @@ def word_stream(spark: SparkSession, transport, queue: str = WORDS_QUEUE,
     return R.decode_records(records, WORD_MESSAGE, keep=["partition_id", "msg_offset", "published_at"])
 
 
-def _publisher(sink, queue: str, fields: list[str]):
+def _publisher(sink, queue: str, fields: list[str], checkpoint: str):
     def publish(records: DataFrame, batch_id: int) -> None:
-        messages = records.select("partition_id", "msg_offset", encode(*fields).alias("value"))
-        sink.write_batch_once(messages, queue, batch_id)
+        sink.write_batch_once(records.select(encode(*fields).alias("value")), queue, batch_id, checkpoint)
     return publish
 
 
@@ -54,24 +55,30 @@ def start_route(spark: SparkSession, transport, lexicon: DataFrame, checkpoint_r
     hits = L.tag_keywords(words, index)
     mentions = L.topic_mentions(words, names)
     return [
-        start_record_batches(hits, transport, _publisher(sink, hits_queue, ["source", "word", "topics"]),
+        start_record_batches(hits, transport, _publisher(sink, hits_queue, ["source", "word", "topics"],
+                                                     f"{checkpoint_root}/{hits_queue}"),
                              f"{checkpoint_root}/{hits_queue}", f"route_{hits_queue}", available_now),
-        start_record_batches(mentions, transport, _publisher(sink, mentions_queue, ["source", "topic"]),
+        start_record_batches(mentions, transport, _publisher(sink, mentions_queue, ["source", "topic"],
+                                                         f"{checkpoint_root}/{mentions_queue}"),
                              f"{checkpoint_root}/{mentions_queue}", f"route_{mentions_queue}", available_now),
     ]
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait until every query has ended; raise the first failure, if any."""
-    failures = []
-    for q in queries:
-        try:
-            if timeout_s is None:
-                q.awaitTermination()
-            elif not q.awaitTermination(timeout_s):
+    """Wait until every query has ended; on the first failure of any, stop the others and raise it."""
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    try:
+        while True:
+            running = [q for q in queries if q.isActive]
+            for q in queries:
+                if not q.isActive and q.exception() is not None:
+                    raise q.exception()
+            if not running:
+                return
+            if deadline is not None and time.monotonic() > deadline:
+                raise TimeoutError(f"query {running[0].name} did not finish in {timeout_s}s")
+            running[0].awaitTermination(0.2)
+    finally:
+        for q in queries:
+            if q.isActive:
                 q.stop()
-                failures.append(TimeoutError(f"query {q.name} did not finish in {timeout_s}s"))
-        except Exception as err:
-            failures.append(err)
-    if failures:
-        raise failures[0]
