@@ -54,6 +54,7 @@ class LineIndex:
         self.spark = spark
         self.min_docs = min_docs
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.folder = scratch_dir(spark, "line-runs")
         self.levels: dict[int, list[str]] = {}
 
     def add(self, lines: DataFrame) -> None:
@@ -90,14 +91,17 @@ class LineIndex:
         return [name for names in self.levels.values() for name in names]
 
     def _merge(self, names: list[str]) -> DataFrame:
-        runs = reduce(DataFrame.unionByName, [self.spark.table(name) for name in names])
+        # Read as plain files: Spark takes a union of bucketed tables for bucketed even where it
+        # scans them otherwise, and would then add up only part of a line's entries.
+        schema = self.spark.table(names[0]).schema
+        runs = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in names))
         return runs.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
     def _write(self, entries: DataFrame, level: int) -> None:
         name = f"line_run_{uuid.uuid4().hex}"
         (entries.repartition(self.buckets, "key").write.format("parquet")
          .bucketBy(self.buckets, "key").sortBy("key")
-         .option("path", scratch_dir(self.spark, name)).saveAsTable(name))
+         .option("path", f"{self.folder}/{name}").saveAsTable(name))
         self.levels.setdefault(level, []).append(name)
 
     def _drop(self, names: list[str]) -> None:
@@ -149,7 +153,10 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     index = LineIndex(spark, min_docs)
     for number in range(batches):
         index.add(lines.where(F.col("part") == number).select("key", "id"))
-    losers = (lines.join(index.common(), "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    # Read back without its buckets, so that a line in very many documents can be joined in parts.
+    found, path = index.common(), scratch_dir(spark, "common-lines")
+    found.write.parquet(path)
+    losers = (lines.join(spark.read.schema(found.schema).parquet(path), "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
               .groupBy("id").agg(F.collect_set("key").alias("common")).checkpoint())
     index.close()
 

@@ -100,9 +100,12 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
 
     share = min(1.0, partitions * SAMPLE_PER_PARTITION / max(1, docs.count()))
     sampled = texts.sample(share, seed=1).mapInArrow(
-        lambda batches: (_places_only(batch, ranks_path) for batch in batches), "place long")
-    places = np.sort([row.place for row in sampled.collect()])
-    cuts = places[[len(places) * k // partitions for k in range(1, partitions)]] if len(places) else places
+        lambda batches: (_places_only(batch, ranks_path) for batch in batches), "place long, tokens long")
+    places = np.array(sorted(map(tuple, sampled.collect())), np.int64).reshape(-1, 2)
+    # Every partition gets about as many tokens; long documents lie close together on the curve.
+    before = np.cumsum(places[:, 1]) * partitions
+    shares = np.arange(1, partitions) * (before[-1] // partitions) if len(places) else []
+    cuts = places[np.searchsorted(before, shares).astype(int), 0]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,5 +187,7 @@ def _place(tokens: list[np.ndarray], salt: pa.Array) -> np.ndarray:
 
 
 def _places_only(batch: pa.RecordBatch, ranks_path: str) -> pa.RecordBatch:
-    place = _place(_encode(batch, ranks_path), batch.column(1)) if batch.num_rows else []
-    return pa.RecordBatch.from_arrays([pa.array(place, pa.int64())], ["place"])
+    tokens = _encode(batch, ranks_path)
+    place = _place(tokens, batch.column(1)) if tokens else []
+    return pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), pa.array(map(len, tokens), pa.int64())],
+                                      ["place", "tokens"])
