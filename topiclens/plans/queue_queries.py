@@ -208,7 +208,7 @@ def words_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reports_from_word_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword relevance report computed straight from the words queue.
 
-    The words queue is decoded and tagged once: the folded hits, pair summary
+    The words queue is decoded and tagged once: the pair summary
     and membership are checkpointed (see :func:`topiclens.plans.jobs.membership_parts`)
     before the report's branches read them.
     """
