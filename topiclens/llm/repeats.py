@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.llm.arrow import texts_of, utf8
-from topiclens.session import checkpoint_root
+from topiclens.session import scratch_dir
 
 #: Bytes of the shortest repeat, and of the grams that anchor it (a power of two).
 MIN_BYTES, GRAM = 50, 16
@@ -179,26 +179,26 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     documents.  Ids are whole numbers, one for each document; a row without one
     is returned whole and compared with nothing.  A null text counts as empty.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), utf8(text_col).alias("body"))
     rows = texts.where("id is not null").mapInArrow(
         _contexts, "anchor long, context long, id long, span long, known boolean")
     same_context, same_anchor = Window.partitionBy("anchor", "context"), Window.partitionBy("anchor")
-    marks = (rows.withColumn("first", F.min("id").over(same_context))
+    marks = _saved(rows.withColumn("first", F.min("id").over(same_context))
              .withColumn("least", F.min("context").over(same_anchor))
              .withColumn("most", F.max("context").over(same_anchor))
              .withColumn("repeat", F.col("known") | (F.col("id") > F.col("first")))
-             .where("repeat or least < most").select("id", "span", "repeat").checkpoint())
+             .where("repeat or least < most").select("id", "span", "repeat"))
 
     _release_shuffles(docs)
 
     listed = marks.where("not repeat").groupBy("id").agg(F.collect_list("span").alias("spans"))
-    ends = texts.join(listed, "id").mapInArrow(_ends, "key long, id long, span long, body binary").checkpoint()
+    ends = _saved(texts.join(listed, "id").mapInArrow(_ends, "key long, id long, span long, body binary"))
     close = ends.join(_shared(ends, "key"), "key", "left_semi").select("id", "span", "body").distinct()
     strings = close.mapInArrow(_strings, "string long, id long, span long")
     repeated = strings.join(_shared(strings, "string"), "string").where("id > first").select("id", "span")
-    spans = (marks.where("repeat").select("id", "span").unionByName(repeated)
-             .groupBy("id").agg(F.collect_list("span").alias("spans")).checkpoint())
+    _release_shuffles(docs)
+    spans = _saved(marks.where("repeat").select("id", "span").unionByName(repeated)
+                   .groupBy("id").agg(F.collect_list("span").alias("spans")))
     _release_shuffles(docs)
     cut = texts.join(spans, "id", "left").mapInArrow(
         _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
@@ -211,11 +211,18 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
             .where("first < last").drop("last"))
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` written to shared storage and read back, so that nothing refers to the steps before it."""
+    path = scratch_dir(df.sparkSession, "repeats")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _release_shuffles(df: DataFrame) -> None:
     """Free the disk that finished steps hold.
 
     Spark deletes shuffle files once the plans that made them are collected as
-    garbage, which may otherwise be long after a checkpoint has replaced them.
+    garbage, which may otherwise be long after their result was saved.
     """
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
