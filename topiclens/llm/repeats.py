@@ -5,141 +5,162 @@ document with a smaller id.  Comparing all such strings would shuffle many times
 the text, so they are grouped by anchor: the ``GRAM``-byte string with the
 smallest hash inside each.  Equal strings have equal anchors, and the strings of
 one anchor overlap in a short context.  Contexts that occur in an earlier
-document are repeats as a whole; only where one anchor has several contexts,
-which is at the ends of repeated passages, are single strings compared.
+document are repeats as a whole.  Single strings are compared only where
+contexts agree in the anchor and the ``GRAM`` bytes on one side of it, which is
+mostly at the ends of repeated passages.
 """
 
 from __future__ import annotations
 
 import gc
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.llm.arrow import texts_of, utf8
 from topiclens.session import scratch_dir
 
-#: Bytes of the shortest repeat, and of the grams that anchor it (a power of two).
+#: Bytes of the shortest repeat, and of the grams that anchor it.  Of the bytes
+#: beyond the anchor, at least ``GRAM`` must lie on one side.
 MIN_BYTES, GRAM = 50, 16
-#: Bytes by which a repeat exceeds its anchor on one side at least.
-REACH = (MIN_BYTES - GRAM + 1) // 2
 #: A span is one number: its first byte times SPAN plus its length in strings.
 SPAN = 64
+#: In place of the bytes beside an anchor, where a string holds the anchor twice.
+SEVERAL = -1
 
 _FACTOR = 0x9E3779B97F4A7C15
+_LOW = np.uint64(SPAN - 1)
 
 
-def string_hashes(text: bytes, length: int) -> np.ndarray:
-    """The hash of the ``length`` bytes from each position; equal strings have equal hashes."""
-    whole, done = None, 0
-    part, size = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    if len(part) < length:
-        return part[:0]
-    while done < length:
-        if length & size:
-            if whole is None:
-                whole = part
-            else:
-                shifted = part[done:]
-                whole = whole[:len(shifted)] * np.uint64(pow(_FACTOR, size, 1 << 64)) + shifted
-            done += size
-        if done < length:
-            part = part[:-size] * np.uint64(pow(_FACTOR, size, 1 << 64)) + part[size:]
-            size *= 2
-    mixed = whole ^ (whole >> np.uint64(31))
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each run of strings that share one, and the run's span."""
-    grams = string_hashes(text, GRAM)
-    width = MIN_BYTES - GRAM + 1
-    if len(grams) < width:
-        return grams[:0], np.zeros(0, np.int64)
-    least, step = grams, 1
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Hashes whose high bits depend on all bits."""
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+_CODES = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
+
+
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the hash factor and of its inverse."""
+    factors = np.full((2, size), _FACTOR, np.uint64)
+    factors[1] = pow(_FACTOR, -1, 1 << 64)
+    factors[:, 0] = 1
+    return tuple(np.multiply.accumulate(factors, axis=1))
+
+
+class Hashes:
+    """Hashes of any strings of one text; equal strings have equal hashes."""
+
+    def __init__(self, text: bytes):
+        self.up, down = _powers(1 << len(text).bit_length())
+        self.sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(_CODES[np.frombuffer(text, np.uint8)] * down[:len(text)], out=self.sums[1:])
+
+    def every(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from each position."""
+        n = max(len(self.sums) - length, 0)
+        return _mixed((self.sums[length:] - self.sums[:n]) * self.up[:n])
+
+    def of(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The hash of each listed string."""
+        return _mixed((self.sums[starts + lengths] - self.sums[starts]) * self.up[starts])
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values from each position."""
+    step = 1
     while 2 * step <= width:
-        least, step = np.minimum(least[:-step], least[step:]), 2 * step
+        values, step = np.minimum(values[:-step], values[step:]), 2 * step
     rest = width - step
-    least = np.minimum(least[:len(least) - rest], least[rest:])
-    starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    # A run is cut where its span would not fit; equal texts are cut alike.
-    lengths = np.diff(np.append(starts, len(least)))
-    pieces = -(-lengths // (SPAN - 1))
-    firsts = np.repeat(starts, pieces)
-    order = np.arange(len(firsts)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    own = np.minimum(np.repeat(lengths, pieces) - order * (SPAN - 1), SPAN - 1)
-    firsts = firsts + order * (SPAN - 1)
-    return least[firsts], firsts * SPAN + own
+    return np.minimum(values[:len(values) - rest], values[rest:])
 
 
-def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``anchor, context, id, span, known`` for every anchor of every text.
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``anchor, context, span, sides`` of each run of strings that share an anchor.
 
-    Of equal contexts in a batch, only that of the smallest id has to meet other
-    batches.  The others are known to be repeats; they get keys of their own, so
-    that a passage that many documents share does not pile up under one key.
+    ``sides`` joins 16 bits for the ``GRAM`` bytes before the anchor and 16 for
+    those after it, each 0 where the context ends earlier.
     """
-    digest = xxhash.xxh3_64_intdigest
-    for batch in batches:
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for doc, text in zip(batch.column(0).to_pylist(), texts_of(batch, 1)):
-            keys, spans = anchors(text)
-            at, size = (spans // SPAN).tolist(), (spans % SPAN + MIN_BYTES - 1).tolist()
-            found.append((keys, np.array([digest(text[a:a + n]) for a, n in zip(at, size)], np.uint64),
-                          np.full(len(keys), doc, np.int64), spans))
-        anchor, context, doc, span = map(np.concatenate, zip(*found))
-        order = np.lexsort((doc, context, anchor))
-        anchor, context, doc, span = anchor[order], context[order], doc[order], span[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
-        first = doc[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else doc
-        known = doc > first
-        anchor[known] ^= (doc[known] * SPAN + span[known]).astype(np.uint64) * np.uint64(_FACTOR)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), pa.array(doc), pa.array(span),
-             pa.array(known)], ["anchor", "context", "id", "span", "known"])
-
+    width = MIN_BYTES - GRAM + 1
+    if len(text) < MIN_BYTES:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = Hashes(text)
+    grams = hashes.every(GRAM)
+    # The low bits tell where the anchor lies, counted upwards and downwards: the
+    # two differ if a string holds its anchor twice.
+    place = np.arange(len(grams), dtype=np.uint64) & _LOW
+    least, other = _least(grams & ~_LOW | place, width), _least(grams & ~_LOW | (place ^ _LOW), width)
+    anchor = least >> np.uint64(6)
+    new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+    several = (least ^ other) != _LOW
+    several[1:] |= (least[1:] != least[:-1]) & ~new[1:]
+    starts = np.flatnonzero(new)
+    several = np.logical_or.reduceat(several, starts)
+    # A run is cut where its span would not fit.
+    lengths = np.diff(np.append(starts, len(least)))
+    pieces = -(-lengths // (SPAN - 1))
+    order = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * (SPAN - 1)
+    firsts = np.repeat(starts, pieces) + order
+    own = np.minimum(np.repeat(lengths, pieces) - order, SPAN - 1)
+    ends = firsts + own + MIN_BYTES - 1
+    at = firsts + (((least[firsts] & _LOW).astype(np.int64) - firsts) & (SPAN - 1))
+    part = (grams >> np.uint64(48)).astype(np.int64) | 1
+    before = np.where(at - GRAM >= firsts, part[np.maximum(at - GRAM, 0)], 0)
+    after = np.where(at + 2 * GRAM <= ends, part[np.minimum(at + GRAM, len(part) - 1)], 0)
+    sides = np.where(np.repeat(several, pieces), SEVERAL, before << 16 | after)
+    return anchor[firsts], hashes.of(firsts, ends - firsts), firsts * SPAN + own, sides
+
+
+def _first_of_batch(doc: np.ndarray, span: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have equal keys in a smaller document of the batch, and the first key for all rows.
+
+    Only the smallest document has to meet other batches.  The others are known
+    to be repeats; they get keys of their own, so that a passage that many
+    documents share does not pile up under one key.
+    """
+    order = np.lexsort((doc, *keys))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    known = np.zeros(len(order), bool)
+    if len(order):
+        known[order] = doc[order] > doc[order[np.flatnonzero(new)[np.cumsum(new) - 1]]]
+    own = _mixed((doc * SPAN + span).astype(np.uint64) * np.uint64(_FACTOR))
+    return known, np.where(known, keys[0] ^ own, keys[0]).view(np.int64)
 
-def _ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, id, span, body``: the listed contexts of each text under longer strings than the anchor.
 
-    A repeat reaches ``REACH`` bytes beyond the anchor on one side at least, so
-    contexts have a repeat in common only if they share the anchor with that many
-    bytes before it or after it.
-    """
+def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``anchor, context, id, span, sides, known`` for every anchor of every text."""
     for batch in batches:
-        found = []
-        for doc, text, spans in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2).to_pylist()):
-            grams, longer = string_hashes(text, GRAM), string_hashes(text, GRAM + REACH)
-            for span in spans:
-                at, end = span // SPAN, span // SPAN + span % SPAN + MIN_BYTES - 1
-                anchor = grams[at:at + MIN_BYTES - GRAM + 1].min()
-                places = at + np.flatnonzero(grams[at:end - GRAM + 1] == anchor)
-                before = places[places - REACH >= at] - REACH
-                after = places[places + GRAM + REACH <= end]
-                found += [(key, doc, span, text[at:end]) for key in
-                          set(longer[before].view(np.int64).tolist()) | set(longer[after].view(np.int64).tolist())]
-        key, doc, span, body = zip(*found) if found else ((), (), (), ())
+        found = [(*anchors(b""), np.zeros(0, np.int64))]
+        for doc, text in zip(batch.column(0).to_pylist(), texts_of(batch, 1)):
+            runs = anchors(text)
+            found.append((*runs, np.full(len(runs[0]), doc, np.int64)))
+        anchor, context, span, sides, doc = map(np.concatenate, zip(*found))
+        known, anchor = _first_of_batch(doc, span, anchor, context)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(span, pa.int64()), pa.array(body, pa.binary())],
-            ["key", "id", "span", "body"])
+            [pa.array(x) for x in (anchor, context.view(np.int64), doc, span, sides, known)],
+            ["anchor", "context", "id", "span", "sides", "known"])
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``string, id, span``: the single strings of each context."""
+    """``string, id, span, known``: the single strings of the listed contexts of each text."""
     for batch in batches:
-        hashes = [string_hashes(body, MIN_BYTES) for body in texts_of(batch, 2)]
-        sizes = np.array([len(own) for own in hashes], np.int64)
-        string = np.concatenate([np.zeros(0, np.uint64), *hashes])
-        at = _positions(batch.column(1).to_numpy() // SPAN * SPAN + sizes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(string.view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-             pa.array(at * SPAN + 1)], ["string", "id", "span"])
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for doc, text, spans in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2)):
+            at = _positions(spans.values.to_numpy())
+            found.append((Hashes(text).of(at, np.int64(MIN_BYTES)), np.full(len(at), doc, np.int64), at * SPAN + 1))
+        string, doc, span = map(np.concatenate, zip(*found))
+        known, string = _first_of_batch(doc, span, string)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (string, doc, span, known)],
+                                         ["string", "id", "span", "known"])
 
 
 def _positions(spans: np.ndarray) -> np.ndarray:
@@ -178,25 +199,33 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     break a character.  Repeats are judged on the texts as given and never cross
     documents.  Ids are whole numbers, one for each document; a row without one
     is returned whole and compared with nothing.  A null text counts as empty.
+    Strings are compared by 64-bit hashes.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), utf8(text_col).alias("body"))
     rows = texts.where("id is not null").mapInArrow(
-        _contexts, "anchor long, context long, id long, span long, known boolean")
-    same_context, same_anchor = Window.partitionBy("anchor", "context"), Window.partitionBy("anchor")
-    marks = _saved(rows.withColumn("first", F.min("id").over(same_context))
-             .withColumn("least", F.min("context").over(same_anchor))
-             .withColumn("most", F.max("context").over(same_anchor))
-             .withColumn("repeat", F.col("known") | (F.col("id") > F.col("first")))
-             .where("repeat or least < most").select("id", "span", "repeat"))
-
+        _contexts, "anchor long, context long, id long, span long, sides long, known boolean")
+    ordered = Window.partitionBy("anchor").orderBy("context")
+    equal = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = _saved(rows.select("id", "span", "anchor", "sides",
+                               (F.col("known") | (F.col("id") > F.min("id").over(equal))).alias("repeat"),
+                               (F.min("context").over(every) < F.max("context").over(every)).alias("differ"),
+                               F.min("sides").over(every).alias("least"))
+                   .where("repeat or differ")
+                   .select("id", "span", "repeat", F.expr("if(repeat, null, anchor)").alias("anchor"),
+                           F.expr(f"if(least = {SEVERAL}, least, sides)").alias("sides")))
     _release_shuffles(docs)
 
-    listed = marks.where("not repeat").groupBy("id").agg(F.collect_list("span").alias("spans"))
-    ends = _saved(texts.join(listed, "id").mapInArrow(_ends, "key long, id long, span long, body binary"))
-    close = ends.join(_shared(ends, "key"), "key", "left_semi").select("id", "span", "body").distinct()
-    strings = close.mapInArrow(_strings, "string long, id long, span long")
-    repeated = strings.join(_shared(strings, "string"), "string").where("id > first").select("id", "span")
-    _release_shuffles(docs)
+    before, after = F.shiftright("sides", 16), F.col("sides").bitwiseAND(0xFFFF)
+    keys = F.when(F.col("sides") == SEVERAL, F.array(F.xxhash64("anchor"))).otherwise(F.array_compact(F.array(
+        F.when(before != 0, F.xxhash64("anchor", before, F.lit("before"))),
+        F.when(after != 0, F.xxhash64("anchor", after, F.lit("after"))))))
+    sided = marks.where("not repeat").select("id", "span", F.explode(keys).alias("key"))
+    close = (sided.join(_shared(sided, "key"), "key", "left_semi")
+             .groupBy("id").agg(F.collect_set("span").alias("spans")))
+    strings = texts.join(close, "id").mapInArrow(_strings, "string long, id long, span long, known boolean")
+    repeated = (strings.withColumn("first", F.min("id").over(Window.partitionBy("string")))
+                .where("known or id > first").select("id", "span"))
     spans = _saved(marks.where("repeat").select("id", "span").unionByName(repeated)
                    .groupBy("id").agg(F.collect_list("span").alias("spans")))
     _release_shuffles(docs)
