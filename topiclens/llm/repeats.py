@@ -12,7 +12,6 @@ mostly at the ends of repeated passages.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,6 +30,8 @@ MIN_BYTES, GRAM = 50, 16
 SPAN = 64
 #: In place of the bytes beside an anchor, where a string holds the anchor twice.
 SEVERAL = -1
+#: Spark's setting that removes the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _FACTOR = 0x9E3779B97F4A7C15
 _LOW = np.uint64(SPAN - 1)
@@ -214,7 +215,6 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                    .where("repeat or differ")
                    .select("id", "span", "repeat", F.expr("if(repeat, null, anchor)").alias("anchor"),
                            F.expr(f"if(least = {SEVERAL}, least, sides)").alias("sides")))
-    _release_shuffles(docs)
 
     before, after = F.shiftright("sides", 16), F.col("sides").bitwiseAND(0xFFFF)
     keys = F.when(F.col("sides") == SEVERAL, F.array(F.xxhash64("anchor"))).otherwise(F.array_compact(F.array(
@@ -228,7 +228,6 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 .where("known or id > first").select("id", "span"))
     spans = _saved(marks.where("repeat").select("id", "span").unionByName(repeated)
                    .groupBy("id").agg(F.collect_list("span").alias("spans")))
-    _release_shuffles(docs)
     cut = texts.join(spans, "id", "left").mapInArrow(
         _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return cut.withColumnRenamed("id", id_col)
@@ -241,17 +240,16 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _saved(df: DataFrame) -> DataFrame:
-    """``df`` written to shared storage and read back, so that nothing refers to the steps before it."""
-    path = scratch_dir(df.sparkSession, "repeats")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written to shared storage and read back, so that nothing refers to the steps before it.
 
-
-def _release_shuffles(df: DataFrame) -> None:
-    """Free the disk that finished steps hold.
-
-    Spark deletes shuffle files once the plans that made them are collected as
-    garbage, which may otherwise be long after their result was saved.
+    The steps' shuffle files go as soon as the table is written; Spark otherwise
+    keeps them until it collects their plans as garbage.
     """
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    path, kept = scratch_dir(spark, "repeats"), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, kept)
+    return spark.read.schema(df.schema).parquet(path)
