@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclens.operators.analytics import DEFAULT_THRESHOLD, topic_share
+from topiclens.functions.text import default_stop_words
+from topiclens.operators.analytics import DEFAULT_THRESHOLD, relevance_rates, topic_share
 from topiclens.operators.lexicon import broadcast_if_small
 
 #: Thresholds tried by :func:`membership_threshold_sweep` by default.
@@ -204,3 +205,26 @@ def membership_versus_mentions(membership: DataFrame, mentions: DataFrame) -> Da
     return per_source.groupBy("topic").agg(
         total(F.col("belongs"), "nbr_belonged_sources"), total(F.col("names"), "nbr_naming_sources"),
         total(F.col("belongs") * F.col("names"), "nbr_both"))
+
+
+def suggest_keywords(pairs: DataFrame, membership: DataFrame, keywords: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` words per topic that its lexicon entry could gain.
+
+    ``pairs`` holds the distinct ``(source, word)`` of all sources, ``keywords``
+    the words of any topic.  Suggested are words, other than these and stop
+    words, that are present in a larger share of the topic's members than of the
+    other sources, by the difference of the two shares.  A topic to which every
+    source belongs gets none.
+    """
+    p, g, b, n = (F.col(c) for c in ("nbr_presence_in_belonged_sources", "global_nbr_presence",
+                                     "nbr_belonged_sources", "nbr_sources"))
+    # The difference times b * (n - b), which is the same for all words of a topic.
+    lead = p * (n - b) - (g - p) * b
+    order = Window.partitionBy("topic").orderBy(F.col("lead").desc(), F.col("word").asc())
+    return (relevance_rates(pairs, membership)
+            .where(~F.lower("word").isin(*default_stop_words()))
+            .join(broadcast_if_small(keywords.select("word")), "word", "left_anti")
+            .withColumn("lead", lead).where("lead > 0")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("topic", F.col("rank").cast("int"), "word",
+                    "presence_rate_in_belonged_sources", "presence_rate_in_non_belonged_sources"))

@@ -20,7 +20,7 @@ from topiclens.operators import records as R
 from topiclens.plans.jobs import membership_parts
 from topiclens.plans.tables import archived_hits, lexicon, queue_table
 from topiclens.schemas import HIT_MESSAGE, MENTION_MESSAGE, WORD_MESSAGE
-from topiclens.session import scratch_dir
+from topiclens.session import checkpoint_root, scratch_dir
 
 # --- reference SQL ---------------------------------------------------------
 
@@ -237,3 +237,13 @@ def membership_versus_mentions(spark: SparkSession, tables_dir: str) -> DataFram
     hits = R.decode_records(queue_table(spark, tables_dir, "hit_queue"), HIT_MESSAGE, keep=[])
     mentions = R.decode_records(queue_table(spark, tables_dir, "mention_queue"), MENTION_MESSAGE, keep=[])
     return I.membership_versus_mentions(A.membership_from_hits(hits), mentions)
+
+
+def suggest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten new keywords per topic, found among the words of the words queue."""
+    checkpoint_root(spark)
+    pairs = (decoded_words(spark, tables_dir, keep=())
+             .where(F.col("source").isNotNull() & (F.col("word") != "")).distinct().checkpoint())
+    index = L.keyword_index(lexicon(spark, tables_dir))
+    membership = A.membership_from_hits(L.tag_keywords(pairs, L.broadcast_if_small(index))).checkpoint()
+    return I.suggest_keywords(pairs, membership, index)
