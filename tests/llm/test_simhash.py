@@ -56,3 +56,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(kept.columns) == sorted(documents(spark).columns)
     assert {r.doc_id for r in kept.collect()} == set(classes(prints).values())
     assert simhash.near_duplicates(documents(spark).limit(0)).count() == 0
+
+
+def test_one_row_stays_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{word}{k}" for k in range(30)) for word in ("moss", "river", "stone"))
+    rows = [(None, one, 0), (None, two, 1), (7, two, 2), (7, two, 3), (9, two, 4), (7, three, 5), (None, three, 6),
+            (None, "", 7), (None, None, 8)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, row int")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(0, one), (7, two), (7, three), (0, "")])

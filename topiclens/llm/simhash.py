@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from topiclens.llm.arrow import map_batches, texts_of, utf8
 from topiclens.llm.components import connected_components
-from topiclens.session import checkpoint_root
+from topiclens.session import checkpoint_root, scratch_dir
 
 #: Words in a shingle, unless stated otherwise.
 SHINGLE_WORDS = 5
@@ -109,7 +109,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate group."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words)
-    kept = groups.where(F.col(f"`{id_col}`") == F.col("component_id")).select(f"`{id_col}`")
-    return docs.join(kept.distinct(), id_col, "left_semi")
+    """One row of each near-duplicate group of ``docs``: one with the smallest id.
+
+    A null id comes after all others, and of rows that share an id one stays.
+    """
+    path = scratch_dir(docs.sparkSession, "numbered-documents")
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.parquet(path)
+    numbered = docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    own_id = F.col("doc")[id_col]
+    keys = numbered.select(F.struct(own_id.isNull().alias("missing"), own_id.alias("id"), "row").alias("key"),
+                           F.col("doc")[text_col].alias("text"))
+    groups = near_duplicates(keys, "key", "text", shingle_words)
+    kept = groups.where("key.row = component_id.row").select("key.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
