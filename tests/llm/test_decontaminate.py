@@ -14,17 +14,17 @@ def expected(made, items):
     windows = {}
     for item, text in items:
         own = words(text)
-        if item is None or not own:
+        if not own:
             continue
         size = min(10, len(own))
         for k in range(len(own) - size + 1):
-            windows.setdefault(tuple(own[k:k + size]), set()).add(str(item))
+            windows.setdefault(tuple(own[k:k + size]), set()).update([] if item is None else [str(item)])
     result = {}
     for doc, text in made.items():
         own, hit, found = words(text), set(), set()
         for size in {len(w) for w in windows}:
             for k in range(len(own) - size + 1):
-                if holders := windows.get(tuple(own[k:k + size])):
+                if (holders := windows.get(tuple(own[k:k + size]))) is not None:
                     hit |= set(range(k, k + size))
                     found |= holders
         result[doc] = (len(own), len(hit), sorted(found))
@@ -63,3 +63,11 @@ def test_clean_documents_stay(spark):
     assert {r.doc_id for r in kept.collect()} == clean and len(clean) < len(made)
     assert decontaminate.find_passages(documents(spark), benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert decontaminate.find_passages(documents(spark).limit(0), benchmark).count() == 0
+
+
+def test_items_without_id_count(spark):
+    made = texts()
+    benchmark = spark.createDataFrame([(None, made[2])], "item_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.find_passages(documents(spark), benchmark).collect()}
+    assert found[2].n_hit == found[2].n_words > 0 and found[2]["items"] == []
+    assert 2 not in {r.doc_id for r in decontaminate.drop_contaminated(documents(spark), benchmark).collect()}

@@ -69,13 +69,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``n_hit`` counts the words inside any occurrence of ``window`` consecutive
     words of an item, or of a whole item that is shorter; ``items`` lists the
     items found, as sorted strings.  Rows that share an id count as copies of
-    one document, a null text has no words, and items without words or id are
-    never found.
+    one document, and a null text has no words.  Items without words are never
+    found; the words of items without an id count, but ``items`` leaves them out.
     """
     checkpoint_root(docs.sparkSession)
     items = (benchmark.select(F.col(f"`{item_col}`").cast("string").alias("item"),
                               words_of(F.col(f"`{item_text_col}`")).alias("words"))
-             .where(F.col("item").isNotNull() & (F.size("words") > 0))
+             .where(F.size("words") > 0)
              .withColumn("window", F.least(F.size("words"), F.lit(window))).checkpoint())
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), words_of(F.col(f"`{text_col}`")).alias("words"))
     texts = texts.withColumn("n_words", F.size("words").cast("long"))
