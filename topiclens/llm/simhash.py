@@ -3,9 +3,9 @@
 A fingerprint has 64 bits; bit ``i`` is set when more than half of the text's
 shingle hashes have it.  Two fingerprints link when they differ in at most two
 bits.  They do so exactly when some 64-bit value lies within one bit of both,
-so each fingerprint is filed, segment by segment, under itself with each single
-bit of the segment flipped, and under itself.  Fingerprints that meet in an
-index entry are linked.  An entry can hold no more than 65 fingerprints,
+so each fingerprint is filed under itself and under itself with each single bit
+flipped.  There is no index by segments of the fingerprint: entries are whole
+64-bit values.  Fingerprints that meet in an entry are linked.  An entry can hold no more than 65 fingerprints,
 whatever the data, and equal fingerprints are filed once, so neither large
 groups of copies nor common fingerprints build up anywhere.
 """
@@ -26,8 +26,6 @@ from topiclens.session import checkpoint_root, scratch_dir
 SHINGLE_WORDS = 5
 HASH_SEED = 42
 BITS = 64
-#: Bits of a segment of the index.
-SEGMENT_BITS = 32
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -78,8 +76,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """
     one = F.lit(1).cast("long")
     balls = F.array(F.col("fingerprint"), *(
-        F.col("fingerprint").bitwiseXOR(F.shiftleft(one, segment + bit))
-        for segment in range(0, BITS, SEGMENT_BITS) for bit in range(SEGMENT_BITS)))
+        F.col("fingerprint").bitwiseXOR(F.shiftleft(one, bit)) for bit in range(BITS)))
     filed = prints.select("fingerprint").distinct().select("fingerprint",
                                                            F.explode(balls).alias("entry"))
     least = F.min("fingerprint").over(Window.partitionBy("entry"))
