@@ -7,13 +7,14 @@ that results stay small enough to compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.llm import (chat, decontaminate, html, lines, packing, quality, repeats, simhash, tokens,
-                           urls)
+from topiclens.llm import (centroids, chat, decontaminate, html, lines, packing, pieces, quality, repeats, simhash,
+                           tokens, urls, whitening)
 from topiclens.plans.tables import read_table
 
 
@@ -89,3 +90,38 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many bytes of each document repeat earlier documents, and a digest of the rest."""
     cut = repeats.cut_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    back = pieces.decode(pieces.encode(read_table(spark, tables_dir, "documents"), model), model)
+    return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four main components of the distinct ones, scaled to unit variance."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    fitted = whitening.fit(vectors, components=4)
+    explained = F.array(*(F.lit(float(variance / fitted.total)) for variance in fitted.variances)).cast("array<double>")
+    return (whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector, after three rounds, and how tight the clusters are."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found, final = centroids.cluster(vectors, clusters=16, rounds=3, components=64)
+    sums = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("own"))
+    digests = spark.createDataFrame(
+        [(k, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()) for k, centroid in enumerate(final)],
+        "cluster int, centroid_sha256 string")
+    clusters = (sums.crossJoin(sums.agg(F.sum("own").alias("every"))).join(digests, "cluster")
+                .select("cluster", F.col("own").try_cast("long").alias("cluster_inertia"),
+                        F.col("every").try_cast("long").alias("inertia"), "centroid_sha256"))
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
