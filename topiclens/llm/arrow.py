@@ -19,13 +19,23 @@ def utf8(name: str):
     return F.col(f"`{name}`").cast("binary")
 
 
+def parts_of(batch: pa.RecordBatch, part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``part_bytes``, one row at least."""
+    rows = max(1, batch.num_rows * part_bytes // max(batch.nbytes, 1))
+    for start in range(0, batch.num_rows, rows):
+        part = batch.slice(start, rows)
+        if part.num_rows > 1 and part.nbytes > 2 * part_bytes:
+            yield from parts_of(part, part_bytes)
+        else:
+            yield part
+
+
 def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], pa.RecordBatch],
-                schema: str) -> DataFrame:
-    """Apply ``each`` to every Arrow batch; nothing is kept between batches."""
+                schema: str, part_bytes: int = 1 << 40) -> DataFrame:
+    """Apply ``each`` to every Arrow batch, or to its parts; nothing is kept between them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield each(batch)
+            yield from map(each, parts_of(batch, part_bytes))
 
     return df.mapInArrow(run, schema)

@@ -2,7 +2,7 @@
 
 No piece of the model reaches over the start of a run of spaces, so a text can be
 cut there and its chunks encoded one by one.  Chunks repeat a lot: those of a
-batch of texts are collected in a table of distinct chunks, each of which is
+few megabytes of text are collected in a table of distinct chunks, each of which is
 encoded once, and the ids return to the places where their chunk stood.
 """
 
@@ -21,6 +21,8 @@ from topiclens.llm.arrow import map_batches
 
 #: What SentencePiece writes for a space, also for the one it puts before every text.
 MARKER = "▁"
+#: Bytes of text, or of ids, that a task works on at once.
+PART_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=2)
@@ -81,7 +83,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     text = F.col(f"`{text_col}`")
     spaced = F.when(text != "", F.concat(F.lit(" "), F.replace(text, F.lit(MARKER), F.lit(" ")))).otherwise("")
     return map_batches(docs.select(F.col(f"`{id_col}`"), spaced.cast("binary")), each,
-                       f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
+                       f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>", PART_BYTES)
 
 
 def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -92,8 +94,10 @@ def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids", text_col:
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         model = load_model(model_path)
         lists = batch.column(columns.index(ids_col)).fill_null([])
+        # A part of a batch has its own offsets, into the values of the whole batch.
         bounds, ids = lists.offsets.to_pylist(), lists.values.to_numpy(zero_copy_only=False)
         texts = [model.decode(ids[start:end].tolist()) for start, end in zip(bounds, bounds[1:])]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, text_col])
 
-    return map_batches(encoded.select(*(F.col(f"`{name}`") for name in columns)), each, f"{kinds}, `{text_col}` string")
+    return map_batches(encoded.select(*(F.col(f"`{name}`") for name in columns)), each,
+                       f"{kinds}, `{text_col}` string", PART_BYTES)
