@@ -36,3 +36,20 @@ def test_no_rows_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, line), (1, line), (2, line), (None, line)], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.n_removed) for r in repeats.cut_repeats(docs).collect())
     assert found == [(0, 0), (0, 0), (1, 0), (2, len(line))]
+
+
+def test_rows_that_share_an_id(spark):
+    made = texts(n=40)
+    rows = [(doc % 25, text or "") for doc, text in made.items() if doc != 5004]
+    first = {}
+    for doc, text in sorted(rows):
+        data = text.encode()
+        for k in range(len(data) - 49):
+            first.setdefault(data[k:k + 50], doc)
+    want = []
+    for doc, text in rows:
+        data = text.encode()
+        gone = {at for k in range(len(data) - 49) if first[data[k:k + 50]] < doc for at in range(k, k + 50)}
+        want.append((doc, bytes(b for k, b in enumerate(data) if k not in gone), len(gone)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, bytes(r.kept), r.n_removed) for r in repeats.cut_repeats(docs).collect()) == sorted(want)

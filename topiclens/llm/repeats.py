@@ -21,17 +21,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.llm.arrow import texts_of, utf8
-from topiclens.session import scratch_dir
+from topiclens.llm.storage import SavedTable
 
 #: Bytes of the shortest repeat, and of the grams that anchor it.  Of the bytes
 #: beyond the anchor, at least ``GRAM`` must lie on one side.
 MIN_BYTES, GRAM = 50, 16
 #: A span is one number: its first byte times SPAN plus its length in strings.
 SPAN = 64
+#: Low bits of a span's number; those above tell apart texts that share an id.
+SPAN_BITS = 37
+#: Bits of an anchor's hash.  Anchors only bring strings together, which are then compared by longer hashes.
+ANCHOR_BITS = 48
 #: In place of the bytes beside an anchor, where a string holds the anchor twice.
 SEVERAL = -1
-#: Spark's setting that removes the shuffle files of a query when it ends.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _FACTOR = 0x9E3779B97F4A7C15
 _LOW = np.uint64(SPAN - 1)
@@ -97,7 +99,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     # two differ if a string holds its anchor twice.
     place = np.arange(len(grams), dtype=np.uint64) & _LOW
     least, other = _least(grams & ~_LOW | place, width), _least(grams & ~_LOW | (place ^ _LOW), width)
-    anchor = least >> np.uint64(6)
+    anchor = least >> np.uint64(64 - ANCHOR_BITS)
     new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
     several = (least ^ other) != _LOW
     several[1:] |= (least[1:] != least[:-1]) & ~new[1:]
@@ -141,9 +143,9 @@ def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``anchor, context, id, span, sides, known`` for every anchor of every text."""
     for batch in batches:
         found = [(*anchors(b""), np.zeros(0, np.int64))]
-        for doc, text in zip(batch.column(0).to_pylist(), texts_of(batch, 1)):
-            runs = anchors(text)
-            found.append((*runs, np.full(len(runs[0]), doc, np.int64)))
+        for doc, text, tag in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2).to_pylist()):
+            anchor, context, span, sides = anchors(text)
+            found.append((anchor, context, span | tag << SPAN_BITS, sides, np.full(len(span), doc, np.int64)))
         anchor, context, span, sides, doc = map(np.concatenate, zip(*found))
         known, anchor = _first_of_batch(doc, span, anchor, context)
         yield pa.RecordBatch.from_arrays(
@@ -155,9 +157,11 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``string, id, span, known``: the single strings of the listed contexts of each text."""
     for batch in batches:
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for doc, text, spans in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2)):
+        for doc, text, tag, spans in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2).to_pylist(),
+                                         batch.column(3)):
             at = _positions(spans.values.to_numpy())
-            found.append((Hashes(text).of(at, np.int64(MIN_BYTES)), np.full(len(at), doc, np.int64), at * SPAN + 1))
+            found.append((Hashes(text).of(at, np.int64(MIN_BYTES)), np.full(len(at), doc, np.int64),
+                          at * SPAN + 1 | tag << SPAN_BITS))
         string, doc, span = map(np.concatenate, zip(*found))
         known, string = _first_of_batch(doc, span, string)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (string, doc, span, known)],
@@ -174,7 +178,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's remaining bytes, with its size and what was removed."""
     for batch in batches:
         rows = []
-        for text, spans in zip(texts_of(batch, 1), batch.column(2).to_pylist()):
+        for text, spans in zip(texts_of(batch, 1), batch.column(3).to_pylist()):
             if not spans:
                 rows.append((text, len(text), 0, 0))
                 continue
@@ -198,58 +202,60 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``kept`` is the UTF-8 text without the bytes that lie in a string of
     ``MIN_BYTES`` bytes that also starts in a document with a smaller id; it may
     break a character.  Repeats are judged on the texts as given and never cross
-    documents.  Ids are whole numbers, one for each document; a row without one
-    is returned whole and compared with nothing.  A null text counts as empty.
-    Strings are compared by 64-bit hashes.
+    documents.  Ids are whole numbers; rows that share one take nothing from each
+    other, and a row without one is returned whole and compared with nothing.  A
+    null text counts as empty.  Strings are compared by 64-bit hashes.
     """
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), utf8(text_col).alias("body"))
+    texts = _tagged(docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), utf8(text_col).alias("body")))
     rows = texts.where("id is not null").mapInArrow(
         _contexts, "anchor long, context long, id long, span long, sides long, known boolean")
     ordered = Window.partitionBy("anchor").orderBy("context")
     equal = ordered.rangeBetween(Window.currentRow, Window.currentRow)
     every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = _saved(rows.select("id", "span", "anchor", "sides",
-                               (F.col("known") | (F.col("id") > F.min("id").over(equal))).alias("repeat"),
-                               (F.min("context").over(every) < F.max("context").over(every)).alias("differ"),
-                               F.min("sides").over(every).alias("least"))
-                   .where("repeat or differ")
-                   .select("id", "span", "repeat", F.expr("if(repeat, null, anchor)").alias("anchor"),
-                           F.expr(f"if(least = {SEVERAL}, least, sides)").alias("sides")))
+    # Sorted by text, the spans take much less room on disk.
+    marks = SavedTable(rows.select("id", "span", "anchor", "sides",
+                                   (F.col("known") | (F.col("id") > F.min("id").over(equal))).alias("repeat"),
+                                   (F.min("context").over(every) < F.max("context").over(every)).alias("differ"),
+                                   F.min("sides").over(every).alias("least"))
+                       .where("repeat or differ")
+                       .select("id", "span", "repeat", F.expr("if(repeat, null, anchor)").alias("anchor"),
+                               F.expr(f"if(repeat, null, if(least = {SEVERAL}, least, sides))").alias("sides"))
+                       .sortWithinPartitions("repeat", "id", "span"), "repeats")
 
     before, after = F.shiftright("sides", 16), F.col("sides").bitwiseAND(0xFFFF)
     keys = F.when(F.col("sides") == SEVERAL, F.array(F.xxhash64("anchor"))).otherwise(F.array_compact(F.array(
         F.when(before != 0, F.xxhash64("anchor", before, F.lit("before"))),
         F.when(after != 0, F.xxhash64("anchor", after, F.lit("after"))))))
-    sided = marks.where("not repeat").select("id", "span", F.explode(keys).alias("key"))
-    close = (sided.join(_shared(sided, "key"), "key", "left_semi")
-             .groupBy("id").agg(F.collect_set("span").alias("spans")))
-    strings = texts.join(close, "id").mapInArrow(_strings, "string long, id long, span long, known boolean")
+    sided = marks.rows.where("not repeat").select("id", "span", F.explode(keys).alias("key"))
+    close = _by_text(sided.join(_shared(sided, "key"), "key", "left_semi"), F.collect_set)
+    strings = texts.join(close, ["id", "tag"]).select("id", "body", "tag", "spans").mapInArrow(
+        _strings, "string long, id long, span long, known boolean")
     repeated = (strings.withColumn("first", F.min("id").over(Window.partitionBy("string")))
                 .where("known or id > first").select("id", "span"))
-    spans = _saved(marks.where("repeat").select("id", "span").unionByName(repeated)
-                   .groupBy("id").agg(F.collect_list("span").alias("spans")))
-    cut = texts.join(spans, "id", "left").mapInArrow(
+    spans = SavedTable(_by_text(marks.rows.where("repeat").select("id", "span").unionByName(repeated), F.collect_list),
+                       "repeats")
+    marks.remove()
+    cut = texts.join(spans.rows, ["id", "tag"], "left").select("id", "body", "tag", "spans").mapInArrow(
         _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return cut.withColumnRenamed("id", id_col)
 
 
+def _tagged(texts: DataFrame) -> DataFrame:
+    """``id, body, tag``: the tag tells texts that share an id apart, and is 0 for all others."""
+    # Saved, so that Spark knows its size, which is mostly nothing, and need not shuffle the texts.
+    shared = SavedTable(texts.where("id is not null").groupBy("id").agg(F.count("*").alias("texts"))
+                        .where("texts > 1").select("id", F.lit(True).alias("shared")), "shared-ids").rows
+    tag = F.xxhash64("body").bitwiseAND((1 << (63 - SPAN_BITS)) - 1)
+    return texts.join(shared, "id", "left").select("id", "body", F.when(F.col("shared"), tag).otherwise(0).alias("tag"))
+
+
+def _by_text(spans: DataFrame, collect) -> DataFrame:
+    """``id, tag, spans``: the spans of each text, without their tags."""
+    span = F.col("span").bitwiseAND((1 << SPAN_BITS) - 1)
+    return spans.groupBy("id", F.shiftright("span", SPAN_BITS).alias("tag")).agg(collect(span).alias("spans"))
+
+
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """``key, first``: the keys that several documents have, with the smallest id."""
     return (rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
             .where("first < last").drop("last"))
-
-
-def _saved(df: DataFrame) -> DataFrame:
-    """``df`` written to shared storage and read back, so that nothing refers to the steps before it.
-
-    The steps' shuffle files go as soon as the table is written; Spark otherwise
-    keeps them until it collects their plans as garbage.
-    """
-    spark = df.sparkSession
-    path, kept = scratch_dir(spark, "repeats"), spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, kept)
-    return spark.read.schema(df.schema).parquet(path)
