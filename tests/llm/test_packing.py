@@ -16,12 +16,14 @@ def folder():
 
 def test_pieces_hold_every_token_once(spark, folder):
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    pieces = packing.pack(documents(spark), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    # Texts made up for the test: special tokens, and white space that tiktoken gives up on.
+    made = texts() | {9000: "a<|endoftext|> <|endoftext|>\n", 9001: " " * 2_000_000 + "x", 9002: "x" + "\n" * 2_000_000}
+    pieces = packing.pack(documents(spark, made), os.path.join(folder, "byte_bpe_50k.json")).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
         by_sequence[p.sequence_id].append(p)
-    for doc, text in texts().items():
+    for doc, text in made.items():
         own = sorted(by_doc[doc], key=lambda p: p.start)
         assert sum((p.content for p in own), []) == reference.encode(text or "", add_special_tokens=False).ids + [0]
         assert [p.start for p in own] == np.cumsum([0, *(p.length for p in own)])[:-1].tolist()
@@ -44,5 +46,5 @@ def test_curve_visits_every_cell_by_single_steps():
 
 
 def test_no_documents(spark, folder):
-    path = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    path = os.path.join(folder, "byte_bpe_50k.json")
     assert packing.pack(documents(spark).limit(0), path).count() == 0

@@ -10,7 +10,7 @@ partition is padded and a sequence holds related documents.
 
 from __future__ import annotations
 
-import base64
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 #: Token that ends every document.
@@ -37,13 +38,39 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 
+#: A run of white space that is too long for tiktoken.
+LONG_SPACE, LONG_SPACE_CHARS = re.compile(r"\s{200000}"), 200_000
+
+
+class ByteTokenizer:
+    """A byte-level BPE tokenizer from a file of the tokenizers library.
+
+    tiktoken encodes several times as fast with the same result, but gives up on
+    very long runs of white space, which are left to the tokenizers library.
+    Special tokens that stand in a text are recognised.
+    """
+
+    def __init__(self, path: str):
+        self.exact = Tokenizer.from_file(path)
+        special = {token.content: number for number, token in self.exact.get_added_tokens_decoder().items()}
+        # The file writes each byte as a character: itself if that is visible, else one from 256 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [byte for byte in range(256) if byte not in visible]
+        byte_of = {chr(byte): byte for byte in visible} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): number
+                 for token, number in self.exact.get_vocab().items() if token not in special}
+        self.quick = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.id_type = np.uint16 if self.quick.n_vocab <= 1 << 16 else np.uint32
+
+    def ids(self, text: str) -> list[int]:
+        if len(text) >= LONG_SPACE_CHARS and LONG_SPACE.search(text):
+            return self.exact.encode(text, add_special_tokens=False).ids
+        return self.quick.encode(text, allowed_special="all")
+
+
 @lru_cache(maxsize=2)
-def load_tokenizer(ranks_path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a file of base64 tokens and their ranks."""
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+def load_tokenizer(path: str) -> ByteTokenizer:
+    return ByteTokenizer(path)
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -80,7 +107,7 @@ def token_checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
          content: Callable[[np.ndarray], Any] = token_ids, content_type: str = "array<int>",
          sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every document's tokens, cut into pieces that lie in sequences.
@@ -100,7 +127,7 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
 
     share = min(1.0, partitions * SAMPLE_PER_PARTITION / max(1, docs.count()))
     sampled = texts.sample(share, seed=1).mapInArrow(
-        lambda batches: (_places_only(batch, ranks_path) for batch in batches), "place long, tokens long")
+        lambda batches: (_places_only(batch, tokenizer_path) for batch in batches), "place long, tokens long")
     places = np.array(sorted(map(tuple, sampled.collect())), np.int64).reshape(-1, 2)
     # Every partition gets about as many tokens; long documents lie close together on the curve.
     before = np.cumsum(places[:, 1]) * partitions
@@ -109,7 +136,7 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = _encode(batch, ranks_path)
+            tokens = _encode(batch, tokenizer_path)
             place = _place(tokens, batch.column(1))
             whole = [len(ids) // sequence_tokens * sequence_tokens for ids in tokens]
             blocks = [[content(ids[at:at + sequence_tokens]) for at in range(0, end, sequence_tokens)]
@@ -130,7 +157,7 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
                     part, filled = own_part, 0
                     # Sequence numbers of a partition never reach those of the next.
                     sequence, last = part << 40, part << 40
-                ids = np.frombuffer(rest, _token_type(ranks_path))
+                ids = np.frombuffer(rest, load_tokenizer(tokenizer_path).id_type)
                 total = len(blocks) * sequence_tokens + len(ids)
                 for k, block in enumerate(blocks):
                     last += 1
@@ -162,13 +189,9 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
                              "doc_tokens long, sequence_id long, offset long"))
 
 
-def _token_type(ranks_path: str) -> type:
-    return np.uint16 if load_tokenizer(ranks_path).n_vocab <= 1 << 16 else np.uint32
-
-
-def _encode(batch: pa.RecordBatch, ranks_path: str) -> list[np.ndarray]:
-    encode, kind = load_tokenizer(ranks_path).encode_ordinary, _token_type(ranks_path)
-    return [np.array(encode(text) + [END_TOKEN], kind) for text in batch.column(2).to_pylist()]
+def _encode(batch: pa.RecordBatch, tokenizer_path: str) -> list[np.ndarray]:
+    tokenizer = load_tokenizer(tokenizer_path)
+    return [np.array(tokenizer.ids(text) + [END_TOKEN], tokenizer.id_type) for text in batch.column(2).to_pylist()]
 
 
 @lru_cache(maxsize=1)
@@ -186,8 +209,8 @@ def _place(tokens: list[np.ndarray], salt: pa.Array) -> np.ndarray:
     return ((hilbert_index(cells, CURVE_BITS) << np.uint64(SPREAD_BITS)) | spread).astype(np.int64)
 
 
-def _places_only(batch: pa.RecordBatch, ranks_path: str) -> pa.RecordBatch:
-    tokens = _encode(batch, ranks_path)
+def _places_only(batch: pa.RecordBatch, tokenizer_path: str) -> pa.RecordBatch:
+    tokens = _encode(batch, tokenizer_path)
     place = _place(tokens, batch.column(1)) if tokens else []
     return pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), pa.array(map(len, tokens), pa.int64())],
                                       ["place", "tokens"])

@@ -31,7 +31,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of all documents packed into sequences of 1,024 tokens."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"),
-                          tokenizer_file("byte_bpe_50k.tiktoken"),
+                          tokenizer_file("byte_bpe_50k.json"),
                           content=packing.token_checksum, content_type="bigint")
     return pieces.withColumnRenamed("content", "ids_crc32")
 
