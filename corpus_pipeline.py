@@ -39,7 +39,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The tokens of all documents, packed into sequences."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
