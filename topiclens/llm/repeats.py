@@ -28,12 +28,13 @@ from topiclens.llm.storage import SavedTable
 MIN_BYTES, GRAM = 50, 16
 #: A span is one number: its first byte times SPAN plus its length in strings.
 SPAN = 64
-#: Low bits of a span's number; those above tell apart texts that share an id.
-SPAN_BITS = 37
-#: Bits of an anchor's hash.  Anchors only bring strings together, which are then compared by longer hashes.
-ANCHOR_BITS = 48
-#: In place of the bytes beside an anchor, where a string holds the anchor twice.
-SEVERAL = -1
+#: Bits of a span's number, and of the hash of the bytes on each side of an anchor.  What is known of a
+#: context is shuffled as one number: the span, whether it is known to repeat, and the sides.
+SPAN_BITS, SIDE_BITS = 37, 12
+#: In place of the bytes beside an anchor, where a string holds the anchor twice; no sides are larger.
+SEVERAL = (1 << 2 * SIDE_BITS) - 1
+#: The span of a shuffled number, and the bit that says that it is known to repeat.
+SPAN_MASK, KNOWN = (1 << SPAN_BITS) - 1, 1 << SPAN_BITS
 
 _FACTOR = 0x9E3779B97F4A7C15
 _LOW = np.uint64(SPAN - 1)
@@ -87,8 +88,8 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``anchor, context, span, sides`` of each run of strings that share an anchor.
 
-    ``sides`` joins 16 bits for the ``GRAM`` bytes before the anchor and 16 for
-    those after it, each 0 where the context ends earlier.
+    ``sides`` joins ``SIDE_BITS`` bits for the ``GRAM`` bytes before the anchor and
+    as many for those after it, each 0 where the context ends earlier.
     """
     width = MIN_BYTES - GRAM + 1
     if len(text) < MIN_BYTES:
@@ -99,7 +100,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     # two differ if a string holds its anchor twice.
     place = np.arange(len(grams), dtype=np.uint64) & _LOW
     least, other = _least(grams & ~_LOW | place, width), _least(grams & ~_LOW | (place ^ _LOW), width)
-    anchor = least >> np.uint64(64 - ANCHOR_BITS)
+    anchor = least >> np.uint64(6)
     new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
     several = (least ^ other) != _LOW
     several[1:] |= (least[1:] != least[:-1]) & ~new[1:]
@@ -113,10 +114,11 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     own = np.minimum(np.repeat(lengths, pieces) - order, SPAN - 1)
     ends = firsts + own + MIN_BYTES - 1
     at = firsts + (((least[firsts] & _LOW).astype(np.int64) - firsts) & (SPAN - 1))
-    part = (grams >> np.uint64(48)).astype(np.int64) | 1
+    # Even numbers, so that two sides are never SEVERAL.
+    part = np.maximum((grams >> np.uint64(64 - SIDE_BITS)).astype(np.int64) & ~1, 2)
     before = np.where(at - GRAM >= firsts, part[np.maximum(at - GRAM, 0)], 0)
     after = np.where(at + 2 * GRAM <= ends, part[np.minimum(at + GRAM, len(part) - 1)], 0)
-    sides = np.where(np.repeat(several, pieces), SEVERAL, before << 16 | after)
+    sides = np.where(np.repeat(several, pieces), SEVERAL, before << SIDE_BITS | after)
     return anchor[firsts], hashes.of(firsts, ends - firsts), firsts * SPAN + own, sides
 
 
@@ -140,32 +142,33 @@ def _first_of_batch(doc: np.ndarray, span: np.ndarray, *keys: np.ndarray) -> tup
 
 
 def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``anchor, context, id, span, sides, known`` for every anchor of every text."""
+    """``anchor, context, id, tag, info`` for every anchor of every text."""
     for batch in batches:
-        found = [(*anchors(b""), np.zeros(0, np.int64))]
+        found = [(*anchors(b""), *np.zeros((2, 0), np.int64))]
         for doc, text, tag in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2).to_pylist()):
             anchor, context, span, sides = anchors(text)
-            found.append((anchor, context, span | tag << SPAN_BITS, sides, np.full(len(span), doc, np.int64)))
-        anchor, context, span, sides, doc = map(np.concatenate, zip(*found))
+            found.append((anchor, context, span, sides, *np.full((2, len(span)), [[doc], [tag]], np.int64)))
+        anchor, context, span, sides, doc, tag = map(np.concatenate, zip(*found))
         known, anchor = _first_of_batch(doc, span, anchor, context)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (anchor, context.view(np.int64), doc, span, sides, known)],
-            ["anchor", "context", "id", "span", "sides", "known"])
+            [pa.array(x) for x in (anchor, context.view(np.int64), doc, tag,
+                                   span | known * KNOWN | sides << (SPAN_BITS + 1))],
+            ["anchor", "context", "id", "tag", "info"])
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``string, id, span, known``: the single strings of the listed contexts of each text."""
+    """``string, id, tag, info``: the single strings of the listed contexts of each text."""
     for batch in batches:
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        found = [(np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64))]
         for doc, text, tag, spans in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2).to_pylist(),
                                          batch.column(3)):
             at = _positions(spans.values.to_numpy())
-            found.append((Hashes(text).of(at, np.int64(MIN_BYTES)), np.full(len(at), doc, np.int64),
-                          at * SPAN + 1 | tag << SPAN_BITS))
-        string, doc, span = map(np.concatenate, zip(*found))
+            found.append((Hashes(text).of(at, np.int64(MIN_BYTES)), at * SPAN + 1,
+                          *np.full((2, len(at)), [[doc], [tag]], np.int64)))
+        string, span, doc, tag = map(np.concatenate, zip(*found))
         known, string = _first_of_batch(doc, span, string)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (string, doc, span, known)],
-                                         ["string", "id", "span", "known"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (string, doc, tag, span | known * KNOWN)],
+                                         ["string", "id", "tag", "info"])
 
 
 def _positions(spans: np.ndarray) -> np.ndarray:
@@ -207,34 +210,40 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     null text counts as empty.  Strings are compared by 64-bit hashes.
     """
     texts = _tagged(docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), utf8(text_col).alias("body")))
-    rows = texts.where("id is not null").mapInArrow(
-        _contexts, "anchor long, context long, id long, span long, sides long, known boolean")
+    contexts = texts.where("id is not null").mapInArrow(
+        _contexts, "anchor long, context long, id long, tag long, info long")
+    span, known = F.col("info").bitwiseAND(SPAN_MASK).alias("span"), F.col("info").bitwiseAND(KNOWN) != 0
     ordered = Window.partitionBy("anchor").orderBy("context")
     equal = ordered.rangeBetween(Window.currentRow, Window.currentRow)
     every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Sorted by text, the spans take much less room on disk.
-    marks = SavedTable(rows.select("id", "span", "anchor", "sides",
+    # Shuffled before the numbers are taken apart.
+    rows = contexts.repartition("anchor").select(
+        "anchor", "context", "id", "tag", span, known.alias("known"), F.shiftright("info", SPAN_BITS + 1).alias("sides"))
+    marks = SavedTable(rows.select("id", "tag", "span", "anchor", "sides",
                                    (F.col("known") | (F.col("id") > F.min("id").over(equal))).alias("repeat"),
                                    (F.min("context").over(every) < F.max("context").over(every)).alias("differ"),
-                                   F.min("sides").over(every).alias("least"))
+                                   F.max("sides").over(every).alias("most"))
                        .where("repeat or differ")
-                       .select("id", "span", "repeat", F.expr("if(repeat, null, anchor)").alias("anchor"),
-                               F.expr(f"if(repeat, null, if(least = {SEVERAL}, least, sides))").alias("sides"))
+                       .select("id", "tag", "span", "repeat", F.expr("if(repeat, null, anchor)").alias("anchor"),
+                               F.expr(f"if(repeat, null, if(most = {SEVERAL}, most, sides))").alias("sides"))
                        .sortWithinPartitions("repeat", "id", "span"), "repeats")
 
-    before, after = F.shiftright("sides", 16), F.col("sides").bitwiseAND(0xFFFF)
+    before, after = F.shiftright("sides", SIDE_BITS), F.col("sides").bitwiseAND((1 << SIDE_BITS) - 1)
     keys = F.when(F.col("sides") == SEVERAL, F.array(F.xxhash64("anchor"))).otherwise(F.array_compact(F.array(
         F.when(before != 0, F.xxhash64("anchor", before, F.lit("before"))),
         F.when(after != 0, F.xxhash64("anchor", after, F.lit("after"))))))
-    sided = marks.rows.where("not repeat").select("id", "span", F.explode(keys).alias("key"))
-    close = _by_text(sided.join(_shared(sided, "key"), "key", "left_semi"), F.collect_set)
-    strings = texts.join(close, ["id", "tag"]).select("id", "body", "tag", "spans").mapInArrow(
-        _strings, "string long, id long, span long, known boolean")
-    repeated = (strings.withColumn("first", F.min("id").over(Window.partitionBy("string")))
-                .where("known or id > first").select("id", "span"))
-    spans = SavedTable(_by_text(marks.rows.where("repeat").select("id", "span").unionByName(repeated), F.collect_list),
-                       "repeats")
+    sided = marks.rows.where("not repeat").select("id", "tag", "span", F.explode(keys).alias("key"))
+    close = SavedTable(sided.join(_shared(sided, "key"), "key", "left_semi")
+                       .groupBy("id", "tag").agg(F.collect_set("span").alias("spans")), "close-contexts")
+    strings = texts.join(close.rows, ["id", "tag"]).select("id", "body", "tag", "spans").mapInArrow(
+        _strings, "string long, id long, tag long, info long")
+    repeated = SavedTable(strings.withColumn("first", F.min("id").over(Window.partitionBy("string")))
+                          .where(known | (F.col("id") > F.col("first"))).select("id", "tag", span), "repeated-strings")
+    close.remove()
+    spans = SavedTable(marks.rows.where("repeat").select("id", "tag", "span").unionByName(repeated.rows)
+                       .groupBy("id", "tag").agg(F.collect_list("span").alias("spans")), "repeats")
     marks.remove()
+    repeated.remove()
     cut = texts.join(spans.rows, ["id", "tag"], "left").select("id", "body", "tag", "spans").mapInArrow(
         _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return cut.withColumnRenamed("id", id_col)
@@ -245,14 +254,8 @@ def _tagged(texts: DataFrame) -> DataFrame:
     # Saved, so that Spark knows its size, which is mostly nothing, and need not shuffle the texts.
     shared = SavedTable(texts.where("id is not null").groupBy("id").agg(F.count("*").alias("texts"))
                         .where("texts > 1").select("id", F.lit(True).alias("shared")), "shared-ids").rows
-    tag = F.xxhash64("body").bitwiseAND((1 << (63 - SPAN_BITS)) - 1)
-    return texts.join(shared, "id", "left").select("id", "body", F.when(F.col("shared"), tag).otherwise(0).alias("tag"))
-
-
-def _by_text(spans: DataFrame, collect) -> DataFrame:
-    """``id, tag, spans``: the spans of each text, without their tags."""
-    span = F.col("span").bitwiseAND((1 << SPAN_BITS) - 1)
-    return spans.groupBy("id", F.shiftright("span", SPAN_BITS).alias("tag")).agg(collect(span).alias("spans"))
+    return texts.join(shared, "id", "left").select(
+        "id", "body", F.when(F.col("shared"), F.xxhash64("body")).otherwise(0).alias("tag"))
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
