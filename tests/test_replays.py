@@ -79,7 +79,7 @@ def test_writers_share_a_queue(spark):
     queues.write_batch(message("quay"), "words")
     for job in ("one", "two"):
         route.await_all(route.start_route(spark, queues, lexicon, f"{out}/{job}", starting_offsets="earliest",
-                                          available_now=True), 600)
+                                          available_now=True, share_outputs=True), 600)
     queues.write_batch(message("quay"), "word_topics")
     queues.write_batch(message("quay"), "word_topics")
     hits = queues.read_batch(spark, "word_topics")

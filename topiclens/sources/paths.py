@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def matches(spark: SparkSession, glob: str) -> list[str]:
+    """The names of the files and folders that match ``glob``, sorted."""
+    fs, hpath = _fs_and_path(spark, glob)
+    return sorted(found.getPath().getName() for found in fs.globStatus(hpath) or [])
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one left by an earlier attempt)."""
     fs, hpath = _fs_and_path(spark, path)

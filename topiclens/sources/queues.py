@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.schemas import QUEUE_RECORD
-from topiclens.sources.paths import is_file
+from topiclens.sources.paths import is_file, matches, path_exists
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,9 @@ class KafkaQueues:
         opts = self._reader_options(queue, "earliest")
         return self._records(spark.read.format("kafka").options(**opts).load())
 
-    def read_stream(self, spark: SparkSession, queue: str, starting: str = "earliest") -> DataFrame:
+    def read_stream(self, spark: SparkSession, queue: str, starting: str = "earliest",
+                    job: str | None = None) -> DataFrame:
+        """Stream the queue; a restarted query goes on from its checkpoint, wherever ``starting`` points."""
         opts = self._reader_options(queue, starting)
         return self._records(spark.readStream.format("kafka").options(**opts).load())
 
@@ -66,6 +68,14 @@ class KafkaQueues:
         """Publish one micro-batch (Kafka writes are at-least-once)."""
         self.write_batch(messages, queue)
 
+    def holds_batch(self, spark: SparkSession, queue: str, batch_id: int, writer: str) -> bool:
+        """Whether a batch has arrived in full; a broker can't tell."""
+        return False
+
+    def holds_streams(self, spark: SparkSession, queue: str) -> bool:
+        """Whether streaming jobs have written to the queue; a broker can't tell."""
+        return False
+
 
 @dataclass(frozen=True)
 class FolderQueues:
@@ -82,6 +92,8 @@ class FolderQueues:
     root: str
     locations: dict = field(default_factory=dict)
     replays: bool = False
+    #: Whether records that expired before a copying job read them fail the job, or only raise a warning.
+    fail_on_data_loss: bool = True
     #: Upper bound on files per micro-batch (all new files when None).
     max_files_per_trigger: int | None = None
 
@@ -92,8 +104,29 @@ class FolderQueues:
     def read_batch(self, spark: SparkSession, queue: str) -> DataFrame:
         return spark.read.schema(QUEUE_RECORD).option("recursiveFileLookup", True).parquet(self.location(queue))
 
-    def read_stream(self, spark: SparkSession, queue: str, starting: str = "earliest") -> DataFrame:
-        """Stream the queue from its first record (folders keep no offsets to skip to)."""
+    def read_stream(self, spark: SparkSession, queue: str, starting: str = "earliest",
+                    job: str | None = None) -> DataFrame:
+        """Stream the queue from its first record, or with ``latest`` from its present end.
+
+        ``job`` is a folder that the reading job keeps.  Its first start records
+        there where each partition begins for it, and later starts use that again,
+        wherever ``starting`` points by then.
+        """
+        if job is None:
+            if starting != "earliest":
+                raise ValueError("to start anywhere but at the first record, a job needs a folder to remember where")
+            return self._stream(spark, queue)
+        path = f"{job}/first-offsets"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            held = self.read_batch(spark, queue).where(F.lit(starting == "latest"))
+            (held.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("first_offset"))
+             .write.mode("overwrite").parquet(path))
+        first = spark.read.schema("partition_id int, first_offset long").parquet(path)
+        stream = self._stream(spark, queue).join(first, "partition_id", "left")
+        return (stream.where(F.col("first_offset").isNull() | (F.col("msg_offset") >= F.col("first_offset")))
+                .select(*QUEUE_RECORD.fieldNames()))
+
+    def _stream(self, spark: SparkSession, queue: str) -> DataFrame:
         loc = self.location(queue)
         if is_file(spark, loc):
             parent, _, name = loc.rpartition("/")
@@ -105,10 +138,16 @@ class FolderQueues:
 
     @staticmethod
     def _records(messages: DataFrame, writer: str) -> DataFrame:
-        place = F.xxhash64(F.lit(writer), F.monotonically_increasing_id())
+        """Records with places of their own.
+
+        Each task of a writer fills a partition.  Offsets start with the second of
+        writing, so that they only grow even if two writers share a partition.
+        """
+        partition = F.hash(F.lit(writer)).bitwiseXOR(F.spark_partition_id()).bitwiseAND((1 << 31) - 1)
+        row = F.monotonically_increasing_id().bitwiseAND((1 << 31) - 1)
         return messages.select(
-            F.spark_partition_id().alias("partition_id"),
-            place.bitwiseAND(F.lit((1 << 63) - 1)).alias("msg_offset"),
+            partition.cast("int").alias("partition_id"),
+            F.shiftleft(F.unix_seconds(F.current_timestamp()), 31).bitwiseOR(row).alias("msg_offset"),
             F.col("value").cast("binary").alias("value"),
             F.current_timestamp().alias("published_at"))
 
@@ -118,5 +157,21 @@ class FolderQueues:
 
     def write_batch_once(self, messages: DataFrame, queue: str, batch_id: int, writer: str) -> None:
         """Publish one micro-batch of the job that ``writer`` names, replacing an earlier attempt at it."""
-        own = f"stream-{hashlib.sha256(writer.encode()).hexdigest()[:32]}/{batch_id}"
+        own = self._batch(batch_id, writer)
         self._records(messages, own).write.mode("overwrite").parquet(f"{self.location(queue)}/{own}")
+
+    @staticmethod
+    def _batch(batch_id: int, writer: str) -> str:
+        return f"stream-{hashlib.sha256(writer.encode()).hexdigest()[:32]}/{batch_id}"
+
+    def holds_batch(self, spark: SparkSession, queue: str, batch_id: int, writer: str) -> bool:
+        """Whether a batch of :meth:`write_batch_once` has arrived in full."""
+        return path_exists(spark, f"{self.location(queue)}/{self._batch(batch_id, writer)}/_SUCCESS")
+
+    def read_batch_of(self, spark: SparkSession, queue: str, batch_id: int, writer: str) -> DataFrame:
+        """The records of one batch of :meth:`write_batch_once`."""
+        return spark.read.schema(QUEUE_RECORD).parquet(f"{self.location(queue)}/{self._batch(batch_id, writer)}")
+
+    def holds_streams(self, spark: SparkSession, queue: str) -> bool:
+        """Whether streaming jobs have written to the queue."""
+        return bool(matches(spark, f"{self.location(queue)}/stream-*"))

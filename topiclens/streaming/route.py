@@ -18,13 +18,14 @@ from topiclens.functions.messages import encode
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
 from topiclens.schemas import HITS_QUEUE, MENTIONS_QUEUE, WORD_MESSAGE, WORDS_QUEUE
+from topiclens.sources.paths import path_exists
 from topiclens.streaming.batches import start_record_batches
 
 
 def word_stream(spark: SparkSession, transport, queue: str = WORDS_QUEUE,
-                starting_offsets: str = "earliest") -> DataFrame:
+                starting_offsets: str = "earliest", job: str | None = None) -> DataFrame:
     """The words queue decoded: ``partition_id, msg_offset, published_at, source, word``."""
-    records = transport.read_stream(spark, queue, starting_offsets)
+    records = transport.read_stream(spark, queue, starting_offsets, job)
     return R.decode_records(records, WORD_MESSAGE, keep=["partition_id", "msg_offset", "published_at"])
 
 
@@ -37,7 +38,7 @@ def _publisher(sink, queue: str, fields: list[str], checkpoint: str):
 def start_route(spark: SparkSession, transport, lexicon: DataFrame, checkpoint_root: str, *,
                 words_queue: str = WORDS_QUEUE, hits_queue: str = HITS_QUEUE,
                 mentions_queue: str = MENTIONS_QUEUE, starting_offsets: str = "latest",
-                available_now: bool = False, sink_transport=None) -> list[StreamingQuery]:
+                available_now: bool = False, sink_transport=None, share_outputs: bool = False) -> list[StreamingQuery]:
     """Start the routing job and return its two running queries.
 
     Hits go to ``hits_queue`` as JSON ``{source, word, topics}`` and mentions
@@ -47,11 +48,22 @@ def start_route(spark: SparkSession, transport, lexicon: DataFrame, checkpoint_r
     Records lost from a Kafka queue fail the queries unless the transport
     was built with ``fail_on_data_loss=False``.  ``sink_transport`` writes
     the two output queues elsewhere than the input (the same by default).
+
+    ``starting_offsets`` counts at the first start only: ``latest`` passes over
+    the records that the queue holds then, for both outputs alike, and a restart
+    goes on from the checkpoints.  New checkpoints are refused over queues that a
+    streaming job has written to, since they would route every record again;
+    ``share_outputs`` allows it, for a job that adds to the queues of others.
     """
     sink = sink_transport or transport
+    for queue in (hits_queue, mentions_queue):
+        fresh = not path_exists(spark, f"{checkpoint_root}/{queue}/offsets")
+        if fresh and not share_outputs and sink.holds_streams(spark, queue):
+            raise RuntimeError(f"queue {queue!r} was written under another checkpoint; "
+                               f"retire the output together with its checkpoint")
     index = L.broadcast_if_small(L.keyword_index(lexicon))
     names = L.broadcast_if_small(L.topic_names(lexicon))
-    words = word_stream(spark, transport, words_queue, starting_offsets)
+    words = word_stream(spark, transport, words_queue, starting_offsets, f"{checkpoint_root}/start-{words_queue}")
     hits = L.tag_keywords(words, index)
     mentions = L.topic_mentions(words, names)
     return [
