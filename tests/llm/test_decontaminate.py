@@ -71,3 +71,13 @@ def test_items_without_id_count(spark):
     found = {r.doc_id: r for r in decontaminate.find_passages(documents(spark), benchmark).collect()}
     assert found[2].n_hit == found[2].n_words > 0 and found[2]["items"] == []
     assert 2 not in {r.doc_id for r in decontaminate.drop_contaminated(documents(spark), benchmark).collect()}
+
+
+def test_rows_without_an_id_or_with_a_shared_one(spark):
+    passage = " ".join(f"word{k}" for k in range(12))
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    rows = [(None, passage, "x"), (None, "clean", "x"), (1, passage, "x"), (1, "also clean", "x"), (2, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4]}

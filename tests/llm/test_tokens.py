@@ -25,5 +25,6 @@ def test_ties_spaces_and_unknown_characters():
     vocabulary = [("<unk>", 0.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0), ("ba", -2.0), ("aba", -3.0), ("▁", -1.0),
                   ("▁a", -2.0), ("bb", -1.5)]
     count, counter = reference(vocabulary), tokens.TokenCounter(vocabulary)
-    for text in ["aba", "abab ba", " a", "  a", "a ", "a  b", "zz", "azzb zé", "bbb", "", " ", "\n", "a\nb", "baab abba"]:
+    for text in ["aba", "abab ba", " a", "  a", "a ", "a  b", "zz", "azzb zé", "bbb", "", " ", "\n", "a\nb", "baab abba",
+                 "▁a", "a ▁ b", "▁", "a▁▁b▁"]:
         assert counter.count_text(text) == count(text), text

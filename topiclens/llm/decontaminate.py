@@ -138,6 +138,13 @@ def _candidates(texts: DataFrame, prints: DataFrame, length: int) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark passage occurs."""
-    found = find_passages(docs, benchmark, id_col, text_col).where("n_hit > 0")
-    return docs.join(found.select(F.col(f"`{id_col}`")), id_col, "left_anti")
+    """The rows of ``docs`` in which no benchmark passage occurs, whatever their ids.
+
+    Each row is judged by its own text, also if it has no id or shares one.
+    """
+    rows = docs.select(F.struct("*").alias("doc"))
+    own_id, text = F.col("doc")[id_col], F.col("doc")[text_col]
+    keyed = rows.select(F.struct(own_id.alias("id"), F.xxhash64(text).alias("text")).alias("key"), text.alias("text"))
+    found = find_passages(keyed, benchmark, "key", "text").where("n_hit > 0").select("key.*").toDF("leaked", "digest")
+    same = own_id.eqNullSafe(F.col("leaked")) & (F.xxhash64(text) == F.col("digest"))
+    return rows.join(found, same, "left_anti").select("doc.*")

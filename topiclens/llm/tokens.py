@@ -80,10 +80,10 @@ class TokenCounter(dict):
         return counts[-1]
 
     def count_text(self, text: str) -> int:
-        """The number of tokens of a text; each space begins a new word."""
+        """The number of tokens of a text; each space begins a new word, and so does the mark for one."""
         if not text:
             return 0
-        return sum(map(self.__getitem__, text.removeprefix(" ").split(" ")))
+        return sum(map(self.__getitem__, text.replace(SPACE, " ").removeprefix(" ").split(" ")))
 
 
 @lru_cache(maxsize=2)
