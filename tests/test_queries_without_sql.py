@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from topiclens.functions.messages import decode
+from topiclens.operators import analytics as A
 from topiclens.operators import insights as I
 from topiclens.plans import archive_queries as aq
 from topiclens.plans import queue_queries as qq
+from topiclens.plans.jobs import membership_parts
 from topiclens.plans.tables import archived_hits, queue_table
 from topiclens.schemas import HITS, MENTION_MESSAGE, WORD_MESSAGE
 
@@ -95,3 +97,23 @@ def test_merged_sketches_estimate_the_whole_archive(spark, sf_small):
     assert set(approx) == set(exact)
     for word, g in exact.items():
         assert abs(approx[word] - g) <= 0.1 * g
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("lg_k", [I.THETA_LG_K, 6])
+def test_approx_topic_word_presence(spark, request, which, lg_k):
+    hits = archived_hits(spark, request.getfixturevalue(which))
+    summary, membership = membership_parts(hits, 0.6)
+    exact = {(r.topic, r.word): r.nbr_presence_in_belonged_sources
+             for r in A.topic_word_presence(summary.where("word is not null"), membership).collect()}
+    found = {(r.topic, r.word): r.approx_sources
+             for r in I.approx_topic_word_presence(hits.unionAll(hits), membership, lg_k).collect()}
+    if lg_k == I.THETA_LG_K:  # All sets fit into their sketches.
+        assert found == exact
+    members = {r.topic: r.nbr_belonged_sources for r in A.sources_per_topic(membership).collect()}
+    holders = {r.word: r.global_nbr_presence for r in A.word_presence(summary).collect()}
+    # The standard error falls with the root of the sketch's size.
+    allowed = 0.05 * 2 ** ((I.THETA_LG_K - lg_k) / 2)
+    for topic, word in exact.keys() | found.keys():
+        gap = abs(found.get((topic, word), 0) - exact.get((topic, word), 0))
+        assert gap <= allowed * max(members[topic], holders[word])

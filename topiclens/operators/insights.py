@@ -63,6 +63,10 @@ def top_relevant_keywords(relevance: DataFrame, k: int = 3) -> DataFrame:
                     "presence_rate_in_belonged_sources", "presence_rate_in_non_belonged_sources"))
 
 
+#: Size of theta sketches, of up to 8 bytes times two to this power, and how many of them are broadcast at most.
+THETA_LG_K, THETA_BROADCAST_ROWS = 14, 1000
+
+
 def _sketched(name: str) -> Column:
     """A column as sketches count it: hashed, because they skip empty strings; nulls stay null."""
     return F.when(F.col(name).isNotNull(), F.xxhash64(name))
@@ -99,6 +103,24 @@ def merge_word_presence_sketches(*sketch_tables: DataFrame) -> DataFrame:
                  .alias("approx_sources")))
 
 
+def approx_topic_word_presence(hits: DataFrame, membership: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """Estimated ``p(t,w)``, the member sources of each topic that contain each word, where it is not 0.
+
+    Columns ``topic, word, approx_sources``.  One theta sketch holds the members of
+    a topic and one the sources of a word, and their intersection is estimated, so
+    hits are never joined to the membership.  Sketches of fewer than ``2**lg_k``
+    sources are exact; beyond that the error stays, with the default, within 5 % of
+    the larger of the two sets (four standard deviations).
+    """
+    sketch = F.theta_sketch_agg(_sketched("source"), lg_k).alias("sources")
+    words = hits.where(F.col("source").isNotNull() & F.col("word").isNotNull()).groupBy("word").agg(sketch)
+    members = membership.groupBy("topic").agg(sketch).withColumnRenamed("sources", "members")
+    shared = F.theta_sketch_estimate(F.theta_intersection("sources", "members")).cast("double")
+    # Every word meets every topic, which is the size of the result at most.
+    return (words.crossJoin(broadcast_if_small(members, THETA_BROADCAST_ROWS))
+            .select("topic", "word", shared.alias("approx_sources")).where("approx_sources > 0"))
+
+
 def approx_keywords_per_source(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated ``n(s)`` per non-null source from mergeable HLL sketches."""
     return (hits.where(F.col("source").isNotNull())

@@ -336,6 +336,13 @@ def approx_word_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.approx_word_presence(archived_hits(spark, tables_dir))
 
 
+def approx_topic_word_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated ``p(t,w)`` from theta sketches."""
+    hits = archived_hits(spark, tables_dir)
+    _, membership = membership_parts(hits, THRESHOLD)
+    return I.approx_topic_word_presence(hits, membership)
+
+
 def approx_keywords_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated ``n(s)`` from HLL sketches."""
     return I.approx_keywords_per_source(archived_hits(spark, tables_dir))
