@@ -20,6 +20,7 @@ SQL_CASES = [
     (Q.publish_word_messages, Q.PUBLISH_WORD_MESSAGES_SQL),
     (Q.published_count, Q.PUBLISHED_COUNT_SQL),
     (Q.batch_reports_from_files, Q.BATCH_REPORTS_FROM_FILES_SQL),
+    (Q.false_positives_in_context, Q.FALSE_POSITIVES_IN_CONTEXT_SQL),
 ]
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import remove_stop_words as drop_stop, strip_punctuation as strip_marks
+from topiclens.operators import review
 from topiclens.operators import words as W
+from topiclens.operators.lexicon import keyword_index
 from topiclens.plans import jobs
 from topiclens.plans.tables import corpus_files, lexicon
 from topiclens.schemas import RELEVANCE_REPORT, WORD_MESSAGE
@@ -72,6 +74,21 @@ SELECT topic, word, p::DOUBLE / b AS presence_rate_in_belonged_sources,
        (g - p)::DOUBLE / nullif(nn - b, 0) AS presence_rate_in_non_belonged_sources
 FROM p JOIN g USING (word) JOIN b USING (topic), nn"""
 
+FALSE_POSITIVES_IN_CONTEXT_SQL = "WITH" + _LINES_CTE + r""",
+named AS (SELECT file_id, line_no, regexp_extract(path, '([^/]*)$', 1) AS source,
+            list_filter(words, lambda w: w <> '') AS words FROM pieces),
+placed AS (SELECT *, generate_subscripts(words, 1) AS word_no, unnest(words) AS word FROM named
+           WHERE NOT (starts_with(source, '_') OR starts_with(source, '.'))),
+idx AS (SELECT word, list(topic) AS topics FROM (SELECT topic, unnest(keywords) AS word FROM lexicon) GROUP BY word),
+hits AS (SELECT * FROM placed JOIN idx USING (word)),
+n AS (SELECT source, count(DISTINCT word) AS n FROM hits GROUP BY source),
+k AS (SELECT source, topic, count(DISTINCT word) AS k
+      FROM (SELECT source, word, unnest(topics) AS topic FROM hits) GROUP BY source, topic),
+membership AS (SELECT source, topic FROM k JOIN n USING (source) WHERE k::DOUBLE / n > 0.6)
+SELECT file_id, line_no::INTEGER AS line_no, word_no::INTEGER AS word_no, source, word, topic,
+       array_to_string(words[greatest(word_no - 5, 1):word_no + 5], ' ') AS context
+FROM hits JOIN membership USING (source) WHERE NOT list_contains(topics, topic)"""
+
 # --- entry points ----------------------------------------------------------
 
 
@@ -166,3 +183,8 @@ def batch_reports_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "reports")
     jobs.batch_reports_from_files(corpus_files(spark, tables_dir), lexicon(spark, tables_dir), out)
     return jobs.read_report(spark, out, RELEVANCE_REPORT)
+
+
+def false_positives_in_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every false positive of the landed files, with its place and the words around it."""
+    return review.false_positives_in_context(corpus_files(spark, tables_dir), keyword_index(lexicon(spark, tables_dir)))

@@ -17,8 +17,10 @@ from topiclens.operators import analytics as A
 from topiclens.operators import insights as I
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
+from topiclens.operators import review
 from topiclens.plans.jobs import membership_parts
-from topiclens.plans.tables import archived_hits, lexicon, queue_table
+from topiclens.plans.archive_versions import read_archive, replace_sources
+from topiclens.plans.tables import archived_hits, lexicon, queue_table, table_path
 from topiclens.schemas import HIT_MESSAGE, MENTION_MESSAGE, WORD_MESSAGE
 from topiclens.session import checkpoint_root, scratch_dir
 
@@ -97,6 +99,11 @@ SELECT topic, word, p::DOUBLE / b AS presence_rate_in_belonged_sources,
        (g - p)::DOUBLE / nullif(nn - b, 0) AS presence_rate_in_non_belonged_sources
 FROM p JOIN g USING (word) JOIN b USING (topic), nn"""
 
+REPLACE_REINGESTED_SOURCES_SQL = "WITH" + _WORDS_CTE + """
+SELECT source, word, topics FROM hit_archive h WHERE NOT EXISTS (SELECT 1 FROM words w WHERE w.source = h.source)
+UNION ALL
+SELECT source, word, topics FROM words JOIN idx USING (word) WHERE source IS NOT NULL"""
+
 # --- shared steps ----------------------------------------------------------
 
 
@@ -247,3 +254,21 @@ def suggest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = L.keyword_index(lexicon(spark, tables_dir))
     membership = A.membership_from_hits(L.tag_keywords(pairs, L.broadcast_if_small(index))).checkpoint()
     return I.suggest_keywords(pairs, membership, index)
+
+
+def missed_keyword_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings in the words queue that miss a keyword by case, punctuation or white space."""
+    keywords = L.lexicon_entries(lexicon(spark, tables_dir)).select("keyword")
+    return review.missed_spellings(decoded_words(spark, tables_dir), keywords)
+
+
+def replace_reingested_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive once the hits in the words queue have replaced all earlier ones of their sources.
+
+    The archive's own files stay as they are; the new version goes to a scratch folder.
+    """
+    versions = scratch_dir(spark, "archive-versions")
+    archive = table_path(tables_dir, "hit_archive")
+    hits = tagged_records(spark, tables_dir).where(F.col("source").isNotNull())
+    replace_sources(spark, archive, versions, decoded_words(spark, tables_dir, keep=()), hits)
+    return read_archive(spark, archive, versions)
