@@ -1,5 +1,7 @@
+import random
 import re
 
+import pytest
 import xxhash
 
 from topiclens.llm import simhash
@@ -44,6 +46,25 @@ def test_links_chain_across_segments(spark):
     assert all(same(a, b) == (expected[a] == expected[b]) for a in prints for b in prints)
 
 
+@pytest.mark.parametrize("limit", [1, 3, 64])
+def test_links_among_fingerprints_that_share_halves(spark, monkeypatch, limit):
+    monkeypatch.setattr(simhash, "ENTRY_LIMIT", limit)
+    pick = random.Random(limit)
+    centres = [pick.getrandbits(64) for _ in range(12)] + [0, (1 << 64) - 1]
+    flipped = lambda x: x ^ sum({1 << pick.randrange(64) for _ in range(pick.randrange(5))})
+    prints = dict(enumerate(sorted({flipped(pick.choice(centres)) for _ in range(260)})))
+    rows = [(x - (1 << 64) if x >> 63 else x,) for x in prints.values()]
+    links = simhash.linked_fingerprints(spark.createDataFrame(rows, "fingerprint long").repartition(3)).collect()
+    assert all((x.a ^ x.b) % (1 << 64) in {1 << p | 1 << q for p in range(64) for q in range(64)} for x in links)
+    groups = {r.node % (1 << 64): r.component
+              for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    by_class, by_group = {}, {}
+    for doc, least in classes(prints).items():
+        by_class.setdefault(least, set()).add(prints[doc])
+        by_group.setdefault(groups.get(prints[doc], (prints[doc],)), set()).add(prints[doc])
+    assert sorted(map(sorted, by_class.values())) == sorted(map(sorted, by_group.values()))
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(chain).collect()}

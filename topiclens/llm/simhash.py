@@ -2,12 +2,16 @@
 
 A fingerprint has 64 bits; bit ``i`` is set when more than half of the text's
 shingle hashes have it.  Two fingerprints link when they differ in at most two
-bits.  They do so exactly when some 64-bit value lies within one bit of both,
-so each fingerprint is filed under itself and under itself with each single bit
-flipped.  There is no index by segments of the fingerprint: entries are whole
-64-bit values.  Fingerprints that meet in an entry are linked.  An entry can hold no more than 65 fingerprints,
-whatever the data, and equal fingerprints are filed once, so neither large
-groups of copies nor common fingerprints build up anywhere.
+bits.  There is a table of fingerprints for each half, by its 32 bits.  Of two
+linked fingerprints either the lower halves are equal, or the upper ones differ in
+at most one bit, so each fingerprint is looked up under its own halves and under
+its upper half with each single set bit cleared; the other one of the pair finds
+those that have a bit more.  The whole distance is checked for what is found.
+
+Fingerprints that share a half are few, unless near copies of one text are very
+many.  Table entries of more than ``ENTRY_LIMIT`` fingerprints are not compared
+pair by pair: all that look there are linked through values one bit away from two
+of them, of which none can have more than 65.
 """
 
 from __future__ import annotations
@@ -20,12 +24,15 @@ from pyspark.sql import functions as F
 
 from topiclens.llm.arrow import map_batches, texts_of, utf8
 from topiclens.llm.components import connected_components
+from topiclens.llm.storage import SavedTable
 from topiclens.session import checkpoint_root, scratch_dir
 
 #: Words in a shingle, unless stated otherwise.
 SHINGLE_WORDS = 5
 HASH_SEED = 42
 BITS = 64
+#: Fingerprints in a table entry that are compared one by one.
+ENTRY_LIMIT = 64
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -70,19 +77,37 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """``a, b``: enough links within two bits to connect all that are that close.
 
-    ``prints`` has a column ``fingerprint``.  The fingerprints of an index entry
-    are each linked to the smallest of them, from which they differ in at most
-    two bits.
+    ``prints`` has a column ``fingerprint``.
     """
-    one = F.lit(1).cast("long")
-    balls = F.array(F.col("fingerprint"), *(
-        F.col("fingerprint").bitwiseXOR(F.shiftleft(one, bit)) for bit in range(BITS)))
-    filed = prints.select("fingerprint").distinct().select("fingerprint",
-                                                           F.explode(balls).alias("entry"))
+    prints = prints.select("fingerprint").distinct()
+    upper = F.shiftrightunsigned("fingerprint", BITS // 2)
+    # Entries of the lower halves' table have a bit of their own.
+    lower = F.col("fingerprint").bitwiseAND((1 << BITS // 2) - 1).bitwiseOR(F.lit(1 << BITS // 2))
+    cleared = [F.when(upper.bitwiseAND(1 << bit) != 0, upper.bitwiseXOR(F.lit(1 << bit))) for bit in range(BITS // 2)]
+    filed = prints.select("fingerprint", F.explode(F.array(upper, lower)).alias("entry"))
+    looked_up = prints.select("fingerprint", F.explode(F.array(upper, lower, *cleared)).alias("entry")).where("entry is not null")
+    crowded = SavedTable(filed.groupBy("entry").agg(F.count("*").alias("n")).where(F.col("n") > ENTRY_LIMIT)
+                         .select("entry"), "crowded-entries").rows
+
+    a, b = F.col("fingerprint"), F.col("other")
+    table = filed.join(crowded, "entry", "left_anti").withColumnRenamed("fingerprint", "other")
+    found = (looked_up.join(table, "entry").where((a != b) & (F.bit_count(a.bitwiseXOR(b)) <= 2))
+             .select(a.alias("a"), b.alias("b")))
+    rest = looked_up.join(crowded, "entry", "left_semi").select("fingerprint").distinct()
+    return found.unionByName(_linked_by_neighbours(rest)).distinct()
+
+
+def _linked_by_neighbours(prints: DataFrame) -> DataFrame:
+    """The same for distinct fingerprints of which very many may share a half.
+
+    Two differ in at most two bits exactly when some value lies within one bit of
+    both.  Those around a value are each linked to the smallest of them.
+    """
+    balls = F.array(F.col("fingerprint"), *(F.col("fingerprint").bitwiseXOR(F.lit(1 << bit if bit < BITS - 1 else -1 << bit))
+                                            for bit in range(BITS)))
+    filed = prints.select("fingerprint", F.explode(balls).alias("entry"))
     least = F.min("fingerprint").over(Window.partitionBy("entry"))
-    return (filed.select(F.col("fingerprint").alias("a"), least.alias("b"))
-            .where((F.col("a") != F.col("b"))
-                   & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).distinct())
+    return filed.select(F.col("fingerprint").alias("a"), least.alias("b")).where("a != b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
