@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.functions.messages import encode
+from topiclens.functions.text import strip_punctuation_word
 from topiclens.operators import analytics as A
 from topiclens.operators import insights as I
 from topiclens.operators import lexicon as L
 from topiclens.operators import records as R
 from topiclens.operators import review
+from topiclens.operators.themes import discover_themes
 from topiclens.plans.jobs import membership_parts
 from topiclens.plans.archive_versions import read_archive, replace_sources
 from topiclens.plans.tables import archived_hits, lexicon, queue_table, table_path
@@ -272,3 +274,17 @@ def replace_reingested_sources(spark: SparkSession, tables_dir: str) -> DataFram
     hits = tagged_records(spark, tables_dir).where(F.col("source").isNotNull())
     replace_sources(spark, archive, versions, decoded_words(spark, tables_dir, keep=()), hits)
     return read_archive(spark, archive, versions)
+
+
+def discover_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten themes that the lexicon lacks, each with its ten leading words, from the words queue.
+
+    Words are lower-cased and stripped of punctuation first.
+    """
+    checkpoint_root(spark)
+    entries, names = L.lexicon_entries(lexicon(spark, tables_dir)), L.topic_names(lexicon(spark, tables_dir))
+    pairs = decoded_words(spark, tables_dir, keep=()).dropna().distinct().checkpoint()
+    tagged = L.tag_keywords(pairs, L.broadcast_if_small(L.keyword_index(lexicon(spark, tables_dir))))
+    clean = lambda word: strip_punctuation_word(F.lower(word)).alias("word")
+    known = entries.select(clean(F.col("keyword"))).union(names.select(clean(F.col("topic"))))
+    return discover_themes(pairs.select("source", clean(F.col("word"))).distinct(), A.membership_from_hits(tagged), known)
