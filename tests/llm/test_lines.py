@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import pytest
+
 from topiclens.llm import lines
 from tests.llm.samples import documents, texts
 
@@ -37,3 +39,15 @@ def test_no_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(None, line), (1, line), (2, line), (2, line)], "doc_id long, text string")
     found = sorted((row.doc_id or 0, row.text) for row in lines.drop_common_lines(docs).collect())
     assert found == [(0, ""), (1, ""), (2, line), (2, line)]
+
+
+def test_text_ids_and_a_failure_half_way(spark, monkeypatch):
+    line = "a line that several documents hold"
+    docs = spark.createDataFrame([(name, line) for name in "abcde"] + [(None, line)], "doc_id string, text string")
+    found = {row.doc_id: row.text for row in lines.drop_common_lines(docs).collect()}
+    assert found == {**dict.fromkeys("abcd", ""), "e": line, None: ""}
+    tables = len(spark.catalog.listTables())
+    monkeypatch.setattr(lines.LineIndex, "common", lambda index: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        lines.drop_common_lines(docs)
+    assert len(spark.catalog.listTables()) == tables

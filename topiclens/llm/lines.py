@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from topiclens.llm.arrow import texts_of, utf8
 from topiclens.session import checkpoint_root, scratch_dir
@@ -137,28 +138,34 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents hold stays only in the one with the largest id, each time it
     occurs there.  The other lines stay in order, joined by a line feed.  A null
     text counts as one empty line.  A row is a document; rows that share an id
-    keep and lose lines together, and a null id is smaller than any other.  The
+    keep and lose lines together, and a null id is smaller than any other.  Ids are
+    numbers or texts.  The
     other columns stay, but for any named ``n_lines`` or ``n_dropped`` before.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     lines = lines_of(docs, id_col, text_col, min_chars)
-    cuts = docs.where(F.col(f"`{id_col}`").isNotNull()).agg(
-        F.percentile_approx(f"`{id_col}`", [k / batches for k in range(1, batches)])).first()[0]
-    part = reduce(lambda total, cut: total + F.when(F.col("id") <= cut, 1).otherwise(0),
-                  cuts or [], F.lit(0))
+    if isinstance(docs.schema[id_col].dataType, NumericType):
+        cuts = docs.where(F.col(f"`{id_col}`").isNotNull()).agg(
+            F.percentile_approx(f"`{id_col}`", [k / batches for k in range(1, batches)])).first()[0]
+        part = reduce(lambda total, cut: total + F.when(F.col("id") <= cut, 1).otherwise(0),
+                      cuts or [], F.lit(0))
+    else:
+        part = F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int")
     staged = scratch_dir(spark, "lines")
     lines.withColumn("part", part).write.partitionBy("part").parquet(staged)
     lines = spark.read.schema(f"{_ddl(lines)}, part int").parquet(staged)
     index = LineIndex(spark, min_docs)
-    for number in range(batches):
-        index.add(lines.where(F.col("part") == number).select("key", "id"))
-    # Read back without its buckets, so that a line in very many documents can be joined in parts.
-    found, path = index.common(), scratch_dir(spark, "common-lines")
-    found.write.parquet(path)
+    try:
+        for number in range(batches):
+            index.add(lines.where(F.col("part") == number).select("key", "id"))
+        # Read back without its buckets, so that a line in very many documents can be joined in parts.
+        found, path = index.common(), scratch_dir(spark, "common-lines")
+        found.write.parquet(path)
+    finally:
+        index.close()
     losers = (lines.join(spark.read.schema(found.schema).parquet(path), "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
               .groupBy("id").agg(F.collect_set("key").alias("common")).checkpoint())
-    index.close()
 
     columns = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
     body = columns.index(text_col)
