@@ -61,3 +61,25 @@ def test_broadcast_hint_only_below_the_row_bound(spark):
     unhinted = other.join(broadcast_if_small(big, max_rows=10), other["k"] == F.col("id"))
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in unhinted._jdf.queryExecution().logical().toString().lower()
+
+
+def test_large_table_is_not_broadcast_for_its_few_rows(spark):
+    from topiclens.operators.lexicon import is_small
+
+    wide = spark.range(5).select(F.repeat(F.lit("w"), 1000).alias("text"))
+    assert is_small(wide) and not is_small(wide, max_bytes=4000) and is_small(wide.limit(0), max_rows=0)
+
+
+def test_bitmap_of_a_large_lexicon_drops_words_before_the_shuffle(spark):
+    from topiclens.operators.lexicon import likely_keywords, tag_keywords
+
+    index = spark.range(2000).select(F.concat(F.lit("k"), "id").alias("word"), F.array(F.lit("t")).alias("topics"))
+    words = spark.range(40000).select("id", F.concat(F.lit("k"), F.col("id") % 20000).alias("word"), F.lit(1).alias("cell"))
+    words = words.union(spark.createDataFrame([(-1, None, 1), (-2, "", 1)], words.schema))
+    small, large = tag_keywords(words, index), tag_keywords(words, index, max_rows=10)
+    assert large.columns == small.columns
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect())) and large.count() == 4000
+    likely = likely_keywords(words, index, bits=1 << 14)
+    assert likely.join(index, "word").count() == 4000 and likely.count() < 10000
+    plan = plan_of(likely)
+    assert "BroadcastHashJoin" in plan and shuffles(plan) == 1  # That of the bitmap's own rows.

@@ -7,23 +7,31 @@ null word never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows a lexicon-derived table may have to be broadcast.
+#: Largest number of rows, and of bytes as JSON text, that a table may have to be broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 1 << 27
+#: Bits of the bitmap that stands for a lexicon too large to broadcast, as rows of 64: at most a million.
+BITMAP_BITS = 1 << 26
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` is within both bounds; at most ``max_rows + 1`` of its rows are measured."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    count, measured = df.limit(max_rows + 1).agg(F.count("*"), size).first()
+    return count <= max_rows and (measured or 0) <= max_bytes
 
-    Runs a bounded count (at most ``max_rows + 1`` rows are read), so the hint
-    is only ever placed on a side of proven size; a larger side is left to a
-    shuffle join.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The hint is only ever placed on a side of proven size; a larger side is left
+    to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
@@ -47,9 +55,34 @@ def topic_names(lexicon: DataFrame) -> DataFrame:
     return lexicon.select("topic").distinct()
 
 
-def tag_keywords(words: DataFrame, index: DataFrame) -> DataFrame:
-    """Keep words equal to a keyword and attach its ``topics``; other words are dropped."""
-    return words.join(index, "word")
+def likely_keywords(words: DataFrame, index: DataFrame, bits: int = BITMAP_BITS) -> DataFrame:
+    """All words that are keywords of ``index``, and the few others that share a hash with one.
+
+    The keywords' hashes are marked in a bitmap of fixed size, which is broadcast
+    however large the lexicon is.  With a keyword for every eight bits about one
+    other word in eight is kept.
+    """
+    def place(word: Column) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(word), F.lit(bits))
+        return F.shiftright(at, 6), F.pmod(at, F.lit(64)).cast("int")
+
+    cell, bit = place(F.col("word"))
+    bitmap = (index.select(cell.alias("cell"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+              .groupBy("cell").agg(F.bit_or("mark").alias("marks")))
+    cell, bit = place(words["word"])
+    return (words.join(F.broadcast(bitmap), (cell == bitmap["cell"]) & (F.getbit(bitmap["marks"], bit) == 1))
+            .select(*[words[c] for c in words.columns]))
+
+
+def tag_keywords(words: DataFrame, index: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Keep words equal to a keyword and attach its ``topics``; other words are dropped.
+
+    The index is broadcast if it is small.  Otherwise words and index are
+    shuffled, after :func:`likely_keywords` has dropped most of the other words.
+    """
+    if is_small(index, max_rows):
+        return words.join(F.broadcast(index), "word")
+    return likely_keywords(words, index).join(index, "word")
 
 
 def topic_mentions(words: DataFrame, names: DataFrame) -> DataFrame:

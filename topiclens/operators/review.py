@@ -66,7 +66,7 @@ def false_positives_in_context(files: DataFrame, index: DataFrame, threshold: fl
     placed = (words.select("*", F.posexplode("words").alias("pos", "word"))
               .select("file_id", "source", "line_no", (F.col("pos") + 1).alias("word_no"), "word",
                       F.slice("words", first + 1, F.col("pos") - first + 1 + CONTEXT_WORDS).alias("near")))
-    hits = tag_keywords(placed, broadcast_if_small(index)).checkpoint()
+    hits = tag_keywords(placed, index).checkpoint()
     return (hits.join(A.membership_from_hits(hits, threshold), "source")
             .where(~F.array_contains("topics", F.col("topic")))
             .select("file_id", "line_no", "word_no", "source", "word", "topic", F.array_join("near", " ").alias("context")))

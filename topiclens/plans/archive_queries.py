@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.operators import analytics as A
 from topiclens.operators import insights as I
-from topiclens.operators.lexicon import broadcast_if_small, keyword_index, lexicon_entries, tag_keywords
+from topiclens.operators.lexicon import keyword_index, lexicon_entries, tag_keywords
 from topiclens.operators.records import decode_records, distinct_records
 from topiclens.plans import jobs
 from topiclens.plans.jobs import membership_parts
@@ -391,7 +391,7 @@ def membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retag_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive re-tagged with the current lexicon, written as a new table and read back."""
     path = f"{scratch_dir(spark, 'retag')}/archive"
-    index = broadcast_if_small(keyword_index(lexicon(spark, tables_dir)))
+    index = keyword_index(lexicon(spark, tables_dir))
     words = A.source_words(archived_hits(spark, tables_dir))
     tag_keywords(words, index).select("source", "word", "topics").write.parquet(path)
     return load_hits(spark, path)

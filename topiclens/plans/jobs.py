@@ -86,8 +86,7 @@ def analytics_job(spark: SparkSession, hits_path: str, output_path: str,
 
 def hits_from_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Keyword hits ``(source, word, topics)`` of ``(source, word)`` rows."""
-    index = L.broadcast_if_small(L.keyword_index(lexicon))
-    return L.tag_keywords(words, index).select("source", "word", "topics")
+    return L.tag_keywords(words, L.keyword_index(lexicon)).select("source", "word", "topics")
 
 
 def batch_reports_from_files(files: DataFrame, lexicon: DataFrame, output_path: str,

@@ -114,13 +114,9 @@ def decoded_words(spark: SparkSession, tables_dir: str, keep=("partition_id", "m
     return R.decode_records(queue_table(spark, tables_dir, "word_queue"), WORD_MESSAGE, list(keep))
 
 
-def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.broadcast_if_small(L.keyword_index(lexicon(spark, tables_dir)))
-
-
 def tagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword hits of the words queue, one row per record."""
-    tagged = L.tag_keywords(decoded_words(spark, tables_dir), _index(spark, tables_dir))
+    tagged = L.tag_keywords(decoded_words(spark, tables_dir), L.keyword_index(lexicon(spark, tables_dir)))
     return R.distinct_records(tagged).select("partition_id", "msg_offset", "source", "word", "topics")
 
 
@@ -254,7 +250,7 @@ def suggest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = (decoded_words(spark, tables_dir, keep=())
              .where(F.col("source").isNotNull() & (F.col("word") != "")).distinct().checkpoint())
     index = L.keyword_index(lexicon(spark, tables_dir))
-    membership = A.membership_from_hits(L.tag_keywords(pairs, L.broadcast_if_small(index))).checkpoint()
+    membership = A.membership_from_hits(L.tag_keywords(pairs, index)).checkpoint()
     return I.suggest_keywords(pairs, membership, index)
 
 
@@ -284,7 +280,7 @@ def discover_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     entries, names = L.lexicon_entries(lexicon(spark, tables_dir)), L.topic_names(lexicon(spark, tables_dir))
     pairs = decoded_words(spark, tables_dir, keep=()).dropna().distinct().checkpoint()
-    tagged = L.tag_keywords(pairs, L.broadcast_if_small(L.keyword_index(lexicon(spark, tables_dir))))
+    tagged = L.tag_keywords(pairs, L.keyword_index(lexicon(spark, tables_dir)))
     clean = lambda word: strip_punctuation_word(F.lower(word)).alias("word")
     known = entries.select(clean(F.col("keyword"))).union(names.select(clean(F.col("topic"))))
     return discover_themes(pairs.select("source", clean(F.col("word"))).distinct(), A.membership_from_hits(tagged), known)

@@ -71,8 +71,7 @@ def start_keyword_occurrence_counts(spark: SparkSession, transport, lexicon: Dat
                                     available_now: bool = False) -> StreamingQuery:
     """Keep keyword counts per source from the words stream."""
     check_output_pairing(spark, folder, checkpoint)
-    index = L.broadcast_if_small(L.keyword_index(lexicon))
-    hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
+    hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), L.keyword_index(lexicon))
     return start_record_batches(hits, transport, _partials(keyword_occurrence_counts, folder), checkpoint,
                                 "keyword_occurrence_counts", available_now)
 
@@ -95,8 +94,7 @@ def start_hourly_topic_hits(spark: SparkSession, transport, lexicon: DataFrame,
                             available_now: bool = False) -> StreamingQuery:
     """Keep hourly hit counts per topic from the words stream, late records included."""
     check_output_pairing(spark, folder, checkpoint)
-    index = L.broadcast_if_small(L.keyword_index(lexicon))
-    hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), index)
+    hits = L.tag_keywords(word_stream(spark, transport, queue, "earliest"), L.keyword_index(lexicon))
     return start_record_batches(hits, transport, _partials(hourly_topic_counts, folder), checkpoint,
                                 "hourly_topic_hits", available_now)
 

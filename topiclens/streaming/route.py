@@ -3,7 +3,7 @@
 One definition of the words stream feeds two independent queries, each with
 its own checkpoint next to its output, so either can restart from its own
 saved offsets.  The lexicon is a static table joined to every micro-batch;
-its index is broadcast only after a bounded size check.  Matching runs before
+its index is broadcast if it is small.  Matching runs before
 copies of a record are collapsed, so only hits and mentions are shuffled.
 """
 
@@ -61,7 +61,7 @@ def start_route(spark: SparkSession, transport, lexicon: DataFrame, checkpoint_r
         if fresh and not share_outputs and sink.holds_streams(spark, queue):
             raise RuntimeError(f"queue {queue!r} was written under another checkpoint; "
                                f"retire the output together with its checkpoint")
-    index = L.broadcast_if_small(L.keyword_index(lexicon))
+    index = L.keyword_index(lexicon)
     names = L.broadcast_if_small(L.topic_names(lexicon))
     words = word_stream(spark, transport, words_queue, starting_offsets, f"{checkpoint_root}/start-{words_queue}")
     hits = L.tag_keywords(words, index)
