@@ -7,13 +7,15 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from topiclens.schemas import HIT_MESSAGE, QUEUE_RECORD
 from topiclens.session import scratch_dir
 from topiclens.sources.queues import FolderQueues
 from topiclens.sources.archive import load_hits
 from topiclens.streaming import archive, counts, route
-from topiclens.streaming.batches import read_batches, write_batch
+from topiclens.streaming.batches import read_batches, start_record_batches, write_batch
+from topiclens.streaming.replays import BLOCK_OFFSETS
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -120,3 +122,43 @@ def test_snapshot_without_counts_hides_nothing(spark):
     write_batch(spark.createDataFrame([("s", "w", 1)], schema), f"{out}/counts", 1)
     now = counts.current_counts(spark, f"{out}/counts", keys, "nbr_occurrences", schema, f"{out}/snapshot")
     assert [tuple(r) for r in now.collect()] == [("s", "w", 1)]
+
+
+def test_seen_records_are_kept_as_ranges(spark):
+    out = scratch_dir(spark, "ranges")
+    queues = FolderQueues(f"{out}/queues", replays=True, max_files_per_trigger=1)
+    total, gap = 3 * BLOCK_OFFSETS, BLOCK_OFFSETS + 7
+    value = F.lit('{"source": "s", "word": "w", "topics": []}').cast("binary")  # Made up for the test.
+    held = (spark.range(total).where(F.col("id") != gap)
+            .select(F.lit(0).alias("partition_id"), F.col("id").alias("msg_offset"), value.alias("value"),
+                    F.timestamp_seconds("id").alias("published_at")))
+    for part in (held.where("msg_offset % 2 = 0"), held.where("msg_offset % 3 > 0"), held):
+        part.coalesce(1).write.mode("append").parquet(queues.location("word_topics"))
+    archive.run_archive(spark, queues, f"{out}/base", f"{out}/ck", queues=("word_topics",), timeout_s=600)
+    assert spark.read.parquet(f"{out}/base/word_topics").count() == total - 1
+    state = spark.read.format("statestore").load(f"{out}/ck/word_topics").orderBy("key.block").collect()
+    assert [list(zip(r.value.groupState.starts, r.value.groupState.ends)) for r in state] == [
+        [(0, BLOCK_OFFSETS)], [(0, 7), (8, BLOCK_OFFSETS)], [(0, BLOCK_OFFSETS)]]
+
+
+def test_times_of_records_stay_in_any_time_zone(spark):
+    out = scratch_dir(spark, "times")
+    queues = FolderQueues(f"{out}/queues", replays=True)
+    # An hour that happens twice where clocks are set back, and a time far outside of nanosecond range.
+    seconds = [1761438600, 1761442200, -20000000000, None]
+    rows = spark.createDataFrame(list(enumerate(seconds)), "msg_offset long, s long")
+    rows.select(F.lit(0).alias("partition_id"), "msg_offset", F.lit(None).cast("binary").alias("value"),
+                F.timestamp_seconds("s").alias("published_at")).write.parquet(queues.location("words"))
+    found = []
+
+    def keep(batch, batch_id):
+        found.extend(batch.select("msg_offset", F.unix_seconds("published_at")).collect())
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        stream = queues.read_stream(spark, "words")
+        route.await_all([start_record_batches(stream, queues, keep, f"{out}/ck", "times", available_now=True)], 600)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(tuple(r) for r in found) == list(enumerate(seconds))

@@ -7,14 +7,12 @@ instead of adding rows: together with the checkpointed source offsets every
 record lands exactly once.
 
 Queues that can hold re-read copies of records (:attr:`replays`) are cleaned by
-:func:`once` before they reach a batch.
+:func:`~topiclens.streaming.replays.once` before they reach a batch.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
-import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topiclens.sources.paths import path_exists
-
-log = logging.getLogger(__name__)
+from topiclens.streaming.replays import once
 
 BATCH_COLUMN = "batch_id"
 
@@ -77,41 +74,6 @@ def start_record_batches(stream: DataFrame, transport, handle: Callable[[DataFra
     return start_batches(once(stream, transport), handle, checkpoint, name, available_now)
 
 
-def once(stream: DataFrame, transport) -> DataFrame:
-    """``stream`` without re-read copies of records, in whatever order they arrive.
-
-    ``stream`` must keep the record key ``partition_id, msg_offset``.  A transport
-    that never replays is passed through.  Otherwise the keys seen so far are
-    streaming state, kept for as long as the checkpoint; there is no watermark,
-    because queue partitions are far apart in time and a valid late record would
-    be lost.
-    """
-    return stream.dropDuplicates(["partition_id", "msg_offset"]) if transport.replays else stream
-
-
-def check_losses(spark: SparkSession, transport, queue: str, checkpoint: str) -> None:
-    """Raise, or warn, if records have left the queue before the job under ``checkpoint`` read them.
-
-    Compares, for each partition that the job has read from, the offset that it
-    wants next with the lowest one still held.  A transport that never replays
-    keeps no offsets to compare: a broker's source checks for itself, and nothing
-    expires from a folder that only this library writes.
-    """
-    if not transport.replays or not path_exists(spark, f"{checkpoint}/commits/0"):
-        return
-    read = (spark.read.format("statestore").load(checkpoint).groupBy("key.partition_id")
-            .agg((F.max("key.msg_offset") + 1).alias("wanted")))
-    held = transport.read_batch(spark, queue).groupBy("partition_id").agg(F.min("msg_offset").alias("lowest"))
-    lost = held.join(read, "partition_id").where("lowest > wanted")
-    count, records = lost.agg(F.count("*"), F.sum(F.col("lowest") - F.col("wanted"))).first()
-    if count:
-        message = f"up to {records} records of {count} partitions of queue {queue!r} were lost before they were read"
-        if transport.fail_on_data_loss:
-            raise RuntimeError(message)
-        log.warning(message)
-        warnings.warn(message, stacklevel=2)
-
-
 def check_output_pairing(spark: SparkSession, output: str, checkpoint: str) -> None:
     """Refuse a fresh checkpoint over an output an earlier checkpoint wrote.
 
