@@ -1,7 +1,9 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from topiclens.llm import repeats
 from tests.llm.samples import documents, texts
+from tests.test_plans import plan_of, shuffles
 
 
 def expected(made, size=50):
@@ -53,3 +55,16 @@ def test_rows_that_share_an_id(spark):
         want.append((doc, bytes(b for k, b in enumerate(data) if k not in gone), len(gone)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((r.doc_id, bytes(r.kept), r.n_removed) for r in repeats.cut_repeats(docs).collect()) == sorted(want)
+
+
+def test_contexts_are_compared_in_one_shuffle(spark):
+    passage = "a passage of text, longer than fifty bytes, that is held by several of these made-up rows"
+    rows = [(1, f"one start {passage}"), (2, f"another {passage} and an end"), (2, passage), (None, passage), (3, None),
+            (4, "some text that no other row holds, neither as a whole nor in part")]
+    docs = (spark.createDataFrame(rows, "id long, text string").where("id is not null")
+            .select("id", F.col("text").cast("binary").alias("body"), F.xxhash64("text").alias("tag")))
+    contexts = docs.mapInArrow(repeats._contexts, "anchor long, context long, id long, tag long, info long")
+    marks = repeats._marked(contexts.repartition("anchor"))
+    assert shuffles(plan_of(marks)) == 1
+    assert {r.id for r in marks.where("repeat").collect()} == {2}
+    assert {r.id for r in marks.where("not repeat").collect()} == {1, 2}
