@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from topiclens.functions.text import default_stop_words
+from topiclens.operators import insights as I
 from topiclens.plans import queue_queries as Q
 from topiclens.plans.tables import lexicon
 
@@ -44,3 +45,20 @@ def test_suggested_keywords(spark, request, which):
              for r in Q.suggest_keywords(spark, tables_dir).collect()]
     assert found and len(found) == len(set(found))
     assert set(found) == expected(pairs, topics)
+
+
+def test_stop_words_leave_one_row_for_each_source(spark):
+    words = spark.createDataFrame(
+        [("a", "the"), ("a", "The"), ("a", "of"), ("a", "and"), ("a", "harbour"), ("a", "quay"), ("a", "quay"), ("b", "the"),
+         ("b", "is"), ("c", "of"), ("c", "OF"), ("c", None), ("d", "river"), ("d", "quay"), ("e", "harbour"), ("e", "quay")],
+        "source string, word string")
+    keywords = spark.createDataFrame([("of", ["grammar"]), ("harbour", ["sea"]), ("river", ["land"])],
+                                     "word string, topics array<string>")
+    pairs = I.blank_stop_words(words, keywords).distinct()
+    assert {tuple(r) for r in pairs.collect()} == {
+        ("a", None), ("a", "of"), ("a", "harbour"), ("a", "quay"), ("b", None), ("c", "of"), ("c", None),
+        ("d", "river"), ("d", "quay"), ("e", "harbour"), ("e", "quay")}
+    membership = spark.createDataFrame([("e", "sea"), ("c", "grammar"), ("d", "land")], "source string, topic string")
+    found, unblanked = ({tuple(r) for r in I.suggest_keywords(p, membership, keywords).collect()}
+                        for p in (pairs, words.distinct()))
+    assert found == unblanked == {("sea", 1, "quay", 1.0, 0.5), ("land", 1, "quay", 1.0, 0.5)}

@@ -229,11 +229,24 @@ def membership_versus_mentions(membership: DataFrame, mentions: DataFrame) -> Da
         total(F.col("belongs") * F.col("names"), "nbr_both"))
 
 
+def blank_stop_words(words: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``source, word`` with null for every stop word that is no keyword.
+
+    Such words say nothing about topics, but their rows still show that a source
+    exists.  Made null, they leave one distinct row for each source.
+    """
+    stop = F.lower("word").isin(*default_stop_words())
+    # At most the spellings of the stop words, however large the lexicon is.
+    kept = keywords.where(stop).select("word", F.lit(True).alias("kept"))
+    return (words.join(F.broadcast(kept), "word", "left")
+            .select("source", F.when(~stop | F.col("kept"), F.col("word")).alias("word")))
+
+
 def suggest_keywords(pairs: DataFrame, membership: DataFrame, keywords: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` words per topic that its lexicon entry could gain.
 
     ``pairs`` holds the distinct ``(source, word)`` of all sources, ``keywords``
-    the words of any topic.  Suggested are words, other than these and stop
+    the words of any topic.  A null word only counts its source.  Suggested are words, other than these and stop
     words, that are present in a larger share of the topic's members than of the
     other sources, by the difference of the two shares.  A topic to which every
     source belongs gets none.
