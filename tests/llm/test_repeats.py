@@ -68,3 +68,30 @@ def test_contexts_are_compared_in_one_shuffle(spark):
     assert shuffles(plan_of(marks)) == 1
     assert {r.id for r in marks.where("repeat").collect()} == {2}
     assert {r.id for r in marks.where("not repeat").collect()} == {1, 2}
+
+
+def test_only_strings_that_hold_bytes_shared_beside_the_anchor_are_compared(spark):
+    text = b"0123456789 made-up bytes without any repeat: the quick brown fox jumps over a lazy dog, then sleeps"
+    _, _, spans, sides = repeats.anchors(text)
+    hashes, none = repeats.Hashes(text), np.zeros(0, np.int64)
+    every = repeats._positions(spans)
+    assert every.tolist() == list(range(len(text) - 49))
+    before = spans[(sides >> repeats.SIDE_BITS > 0) & (sides < repeats.SEVERAL)]
+    after = spans[(sides & ((1 << repeats.SIDE_BITS) - 1) > 0) & (sides < repeats.SEVERAL)]
+    left, right = repeats._starts(hashes, before, none).tolist(), repeats._starts(hashes, none, after).tolist()
+    assert set(left) | set(right) == set(every.tolist())
+    assert len(left) < len(every) and len(right) < len(every)
+    assert repeats._starts(hashes, spans, spans).tolist() == every.tolist()
+    assert repeats._starts(hashes, none, none).tolist() == []
+
+
+def test_edits_near_shared_passages(spark):
+    pick, alphabet = np.random.default_rng(5), np.array(list("ab cd"))
+    passage = "".join(pick.choice(alphabet, 400))
+    made = {}
+    for doc in range(60):
+        start, size = int(pick.integers(0, 300)), int(pick.integers(45, 100))
+        own = ["".join(pick.choice(alphabet, int(pick.integers(0, 40)))) for _ in range(2)]
+        made[doc] = own[0] + passage[start:start + size] + own[1]
+    found = {r[0]: (bytes(r[1]), *r[2:]) for r in repeats.cut_repeats(documents(spark, made)).collect()}
+    assert found == expected(made)
